@@ -22,15 +22,21 @@ from qaflow.session import new_work_dir
 from qaflow.sources import tables
 
 
-def _scan(spark: SparkSession, sf_dir: str) -> snap.SnapshotScan:
+def snapshot_scan(spark: SparkSession, sf_dir: str) -> snap.SnapshotScan:
     return snap.scan_snapshots(tables.read_snapshot_files(spark, sf_dir),
                                tables.read_snapshot_records(spark, sf_dir))
 
 
-def dataset(spark: SparkSession, sf_dir: str, order: str = "first") -> tuple[cons.Dataset, snap.SnapshotScan]:
-    """The consolidated dataset rows (checkpointed, since jobs reuse them several times)."""
-    scan = _scan(spark, sf_dir)
-    copies = cons.typed_copies(scan)
+def dataset(spark: SparkSession, sf_dir: str, order: str = "first",
+            text_of: str = "extra") -> tuple[cons.Dataset, snap.SnapshotScan]:
+    """The consolidated dataset rows (checkpointed, since jobs reuse them several times).
+
+    ``order`` is ``"first"`` (first copy read wins) or ``"freshest"`` (last
+    capture wins); ``text_of`` chooses which union columns also travel as cell
+    text (see ``typed_copies``).
+    """
+    scan = snapshot_scan(spark, sf_dir)
+    copies = cons.typed_copies(scan, text_of=text_of)
     if order == "freshest":
         copies.rows = cons.freshest_order(copies.rows)
         best = cons.winners(copies, cons.FRESHEST)
@@ -57,29 +63,29 @@ def discover_snapshots_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_headers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each matched file's header cells, with their 1-based place."""
-    return snap.snapshot_headers(_scan(spark, sf_dir).manifest).select("path", "ordinal", "column_name")
+    return snap.snapshot_headers(snapshot_scan(spark, sf_dir).manifest).select("path", "ordinal", "column_name")
 
 
 def read_snapshots_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every accepted data record as (path, record_no, column_name, cell_value)."""
-    return snap.long_cells(_scan(spark, sf_dir).accepted).select("path", "record_no", "column_name", "cell_value")
+    return snap.long_cells(snapshot_scan(spark, sf_dir).accepted).select("path", "record_no", "column_name", "cell_value")
 
 
 def quarantine_bad_records_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records with more cells than their header, written to their own table and read back."""
     out = new_work_dir(spark, "quarantine") + "/quarantined_records"
-    snap.quarantine_rows(_scan(spark, sf_dir)).write.mode("overwrite").parquet(out)
+    snap.quarantine_rows(snapshot_scan(spark, sf_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def infer_types_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type each union column's values support: bigint, double, boolean or string."""
-    return snap.infer_types(snap.long_cells(_scan(spark, sf_dir).accepted))
+    return snap.infer_types(snap.long_cells(snapshot_scan(spark, sf_dir).accepted))
 
 
 def union_snapshots_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The union's columns in first-seen order, with the files and rows that carry each."""
-    scan = _scan(spark, sf_dir)
+    scan = snapshot_scan(spark, sf_dir)
     cols = snap.union_columns(scan.manifest)
     per_file = scan.accepted.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     having = snap.snapshot_headers(scan.manifest).select("path", "column_name").distinct()
@@ -92,12 +98,12 @@ def union_snapshots_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rows_per_file_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files found and the rows read from each, empty files included."""
-    return snap.rows_per_file(_scan(spark, sf_dir))
+    return snap.rows_per_file(snapshot_scan(spark, sf_dir))
 
 
 def missing_id_rows_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted records whose question_id is null; the first one becomes the null-id dataset row."""
-    scan = _scan(spark, sf_dir)
+    scan = snapshot_scan(spark, sf_dir)
     copies = cons.typed_copies(scan, text_of="none")
     missing = (copies.rows.where(F.col("question_id").isNull()).select("file_no", "path", "record_no")
                .join(scan.accepted.select("path", "record_no", "cells"), ["path", "record_no"]))
@@ -112,14 +118,14 @@ def missing_id_rows_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dedup_first_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each question_id (nulls as one key) the first copy's path and record, and the copy count."""
-    copies = cons.typed_copies(_scan(spark, sf_dir), text_of="none").rows
+    copies = cons.typed_copies(snapshot_scan(spark, sf_dir), text_of="none").rows
     return (first_copies(copies, "question_id", cons.FIRST_READ, ["path"], count_as="copies")
             .select("question_id", "path", "record_no", "copies"))
 
 
 def dataset_shape_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records read, unique questions kept, union width and duplicates dropped."""
-    scan = _scan(spark, sf_dir)
+    scan = snapshot_scan(spark, sf_dir)
     copies = cons.typed_copies(scan, text_of="none")
     shape = copies.rows.agg(F.count(F.lit(1)).alias("records"),
                             F.count_distinct("question_id").alias("ids"),

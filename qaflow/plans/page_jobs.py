@@ -74,9 +74,9 @@ def write_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summary.select("run_id", "file_name", "n_rows", "n_columns")
 
 
-def run_items_typed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Typed accepted items with their run, page and order, for analyses over API copies."""
-    flow = _flow(spark, sf_dir)
+def accepted_item_rows(spark: SparkSession, sf_dir: str, max_records: int = pg.DEFAULT_MAX_RECORDS) -> DataFrame:
+    """The typed records ingestion keeps, without writing snapshots, with each page's request time."""
+    flow = _flow(spark, sf_dir, max_records)
     typed = pg.typed_items(flow.items)
-    first_req = flow.deduped.select("run_id", "page", "requested_at")
-    return typed.join(first_req, ["run_id", "page"]).withColumn("pos", F.col("pos"))
+    requested = flow.deduped.select("run_id", "page", "requested_at")
+    return typed.join(requested, ["run_id", "page"])

@@ -1,0 +1,49 @@
+"""A stored table kept as numbered versions, so updates are atomic and restart-safe.
+
+Each update writes a complete new version folder ``<root>/version=<n>``;
+Spark's commit protocol leaves ``_SUCCESS`` in it only when every task has
+committed.  Readers take the highest version holding ``_SUCCESS``, so a job
+stopped halfway leaves the previous version current and a rerun simply
+writes the update again.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from qaflow import fs
+
+_VERSION = re.compile(r"^version=(\d+)$")
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending."""
+    out = []
+    for st in fs.list_dir(spark, root):
+        m = _VERSION.match(st.name)
+        if st.is_dir and m and fs.exists(spark, f"{st.path}/_SUCCESS"):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def version_path(root: str, n: int) -> str:
+    return f"{root.rstrip('/')}/version={n:08d}"
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The current version, or None when the table has none yet."""
+    done = versions(spark, root)
+    if not done:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(root, done[-1]))
+
+
+def commit(spark: SparkSession, root: str, rows: DataFrame) -> str:
+    """Write ``rows`` as the next version and return its path."""
+    done = versions(spark, root)
+    target = version_path(root, (done[-1] + 1) if done else 1)
+    rows.write.mode("overwrite").parquet(target)
+    return target
