@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One cell per match: it starts at the beginning of the record or after a comma
-# and is either a quoted field (doubled quotes inside) or unquoted text up to
-# the next comma.  Possessive quantifiers keep the Java matcher iterative on
-# fields tens of thousands of characters long.
-CELL_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One cell per match, applied to the record with a comma put in front: every
+# cell follows a comma and is either a quoted field (doubled quotes inside) or
+# unquoted text up to the next comma.  Each match consumes its comma, so an
+# empty first cell is never skipped.  Possessive quantifiers keep the Java
+# matcher iterative on fields tens of thousands of characters long.
+CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # Cell texts read as missing, the default missing-value spellings of the
 # reference's CSV reader: the empty string plus these 18 tokens.
@@ -32,7 +33,7 @@ def strip_record_end(text: Column) -> Column:
 
 def raw_cells(text: Column) -> Column:
     """The record's cells as written, quotes still on (array<string>)."""
-    return F.regexp_extract_all(strip_record_end(text), F.lit(CELL_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), strip_record_end(text)), F.lit(CELL_PATTERN), 1)
 
 
 def unquote(cell: Column) -> Column:
