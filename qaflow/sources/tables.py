@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qaflow import schemas
+from qaflow import fs, schemas
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,3 +33,21 @@ def read_snapshot_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.ANSWERS).parquet(table_path(folder, "answers"))
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream under its declared schema.
+
+    A table stored as a folder of Parquet files streams that folder, new files
+    being picked up as they land.  A table stored as one file streams its
+    parent folder restricted to that file name, since a file stream source
+    watches folders.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
