@@ -62,29 +62,34 @@ def title_keywords(rows: DataFrame, top: int = 10) -> DataFrame:
 
 
 def question_features(rows: DataFrame) -> DataFrame:
-    """Numeric features known when a question is asked or soon after, plus hashed tags and title terms."""
-    ts = F.timestamp_seconds("creation_date")
+    """Features of a question as captured: traffic per day of age, score, favourites and body shape.
+
+    View counts grow with a question's age, so raw views mislead when a model
+    trained on older questions scores newer ones; views per day between
+    creation and capture (the source file's minute) travel across that shift.
+    A copy without a capture time is taken as 30 days old.
+    """
     body = F.coalesce(F.col("body"), F.lit(""))
+    age_days = F.coalesce((F.unix_seconds("captured_at") - F.col("creation_date")) / 86400.0, F.lit(30.0))
+    log_views = F.log1p(F.greatest(F.coalesce("view_count", F.lit(0)), F.lit(0)).cast("double"))
     return rows.select(
         "question_id", "creation_date", "answer_count",
-        F.log1p(F.greatest(F.coalesce("view_count", F.lit(0)), F.lit(0)).cast("double")).alias("log_views"),
+        (log_views - F.log1p(F.greatest(age_days, F.lit(1.0 / 24)))).alias("log_views_per_day"),
         F.coalesce("score", F.lit(0)).cast("double").alias("score_f"),
         F.log1p(F.greatest(F.coalesce("favorite_count", F.lit(0)), F.lit(0)).cast("double")).alias("log_favs"),
         F.log1p(F.length(body).cast("double")).alias("log_body_len"),
         body.contains("<code>").cast("double").alias("has_code"),
-        F.length(F.coalesce("title", F.lit(""))).cast("double").alias("title_len"),
-        F.coalesce(F.col("title"), F.lit("")).endswith("?").cast("double").alias("asks"),
-        F.hour(ts).cast("double").alias("hour"),
-        F.coalesce(distinct_tags(F.col("tags")), F.array().cast("array<string>")).alias("tag_list"))
+        F.coalesce(F.col("title"), F.lit("")).endswith("?").cast("double").alias("asks"))
+
+
+FEATURES = ["log_views_per_day", "score_f", "log_favs", "log_body_len", "has_code", "asks"]
 
 
 def answered_model(train: DataFrame) -> Pipeline:
-    numeric = ["log_views", "score_f", "log_favs", "log_body_len", "has_code", "title_len", "asks", "hour"]
+    """Standardised features into a lightly regularised logistic regression."""
     stages = [
-        HashingTF(inputCol="tag_list", outputCol="tag_vec", numFeatures=1 << 12),
-        VectorAssembler(inputCols=numeric, outputCol="num_vec"),
-        StandardScaler(inputCol="num_vec", outputCol="num_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["num_scaled", "tag_vec"], outputCol="features"),
+        VectorAssembler(inputCols=FEATURES, outputCol="num_vec"),
+        StandardScaler(inputCol="num_vec", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                            maxIter=100),
     ]
