@@ -71,3 +71,22 @@ def orphan_answers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def top_answerers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users ranked by answers written, then total score."""
     return an.top_answerers(current_answers(spark, sf_dir))
+
+
+# DuckDB statements over the landed tables that state what the answer jobs return;
+# the test suite compares each job with its statement.
+
+LATEST_ANSWERS_SQL = """
+SELECT DISTINCT ON (answer_id) answer_id, question_id, creation_date, score, is_accepted, owner_user_id, fetched_at
+FROM answers ORDER BY answer_id, fetched_at DESC
+"""
+
+TOP_ANSWERERS_SQL = """
+WITH l AS (""" + LATEST_ANSWERS_SQL + """),
+u AS (SELECT owner_user_id, count(*)::BIGINT AS answers, count(*) FILTER (WHERE is_accepted)::BIGINT AS accepted,
+             coalesce(sum(score), 0)::BIGINT AS total_score
+      FROM l WHERE owner_user_id IS NOT NULL GROUP BY owner_user_id)
+SELECT owner_user_id, answers, accepted, total_score,
+       row_number() OVER (ORDER BY answers DESC, total_score DESC, owner_user_id)::BIGINT AS rank
+FROM u
+"""

@@ -178,3 +178,19 @@ def parse_tags_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = dataset_rows(spark, sf_dir)
     return (rows.select("question_id", F.posexplode(parse_tags(F.col("tags"))).alias("pos", "tag"))
             .select("question_id", F.col("pos").cast("int"), "tag"))
+
+
+# DuckDB statement over the landed listing that states what discover_snapshots_job returns;
+# the test suite compares the job with it.
+
+MATCHED_FILES_SQL = """
+WITH f AS (
+  SELECT path, size_bytes,
+         CASE WHEN position('/' IN path) = 0 THEN '.'
+              WHEN starts_with(path, 'data/') AND position('/' IN substr(path, 6)) = 0 THEN 'data' END AS folder,
+         regexp_extract(path, '[^/]*$') AS name
+  FROM snapshot_files)
+SELECT (row_number() OVER (ORDER BY CASE folder WHEN '.' THEN 0 ELSE 1 END, name::BLOB, path) - 1)::INT AS file_no,
+       path, folder, name, size_bytes
+FROM f WHERE folder IS NOT NULL AND regexp_full_match(name, '.*qa_raw_.*\\.csv')
+"""

@@ -80,3 +80,59 @@ def accepted_item_rows(spark: SparkSession, sf_dir: str, max_records: int = pg.D
     typed = pg.typed_items(flow.items)
     requested = flow.deduped.select("run_id", "page", "requested_at")
     return typed.join(requested, ["run_id", "page"])
+
+
+# DuckDB statements over the landed tables that state what the page jobs return;
+# the test suite compares each job with its statement.
+
+DISTINCT_PAGES_SQL = """
+SELECT DISTINCT run_id, page, status, requested_at, landed_at, body FROM api_pages
+"""
+
+PAGE_STATES_SQL = """
+WITH p AS (SELECT DISTINCT run_id, page, status, body FROM api_pages),
+s AS (
+  SELECT run_id, page, status, body,
+         CASE WHEN status IS NULL OR status <> 200 THEN 'http_error'
+              WHEN NOT coalesce(json_valid(body), false) OR json_type(body::JSON) <> 'OBJECT' THEN 'bad_json'
+              WHEN NOT list_contains(json_keys(body::JSON), 'items') THEN 'no_items'
+              WHEN json_type(body::JSON, '$.items') <> 'ARRAY' OR json_array_length(body::JSON, '$.items') = 0
+                   THEN 'empty'
+              ELSE 'ok' END AS state
+  FROM p)
+SELECT run_id, page, status, state,
+       CASE WHEN state = 'ok' THEN json_array_length(body::JSON, '$.items')::BIGINT
+            WHEN state = 'empty' THEN 0::BIGINT END AS n_items
+FROM s
+"""
+
+ACCEPTED_PAGES_SQL = """
+WITH s AS (""" + PAGE_STATES_SQL + """),
+w AS (
+  SELECT run_id, page, n_items, state,
+         count(*) FILTER (WHERE state = 'ok' AND page >= 1)
+           OVER (PARTITION BY run_id ORDER BY page ROWS UNBOUNDED PRECEDING) AS ok_so_far,
+         coalesce(sum(n_items) OVER (PARTITION BY run_id ORDER BY page
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS items_before
+  FROM s)
+SELECT run_id, page, n_items, items_before FROM w
+WHERE state = 'ok' AND ok_so_far = page AND items_before < 20000
+"""
+
+RUN_REPORT_SQL = """
+WITH s AS (""" + PAGE_STATES_SQL + """),
+a AS (""" + ACCEPTED_PAGES_SQL + """),
+r AS (
+  SELECT s.run_id, count(DISTINCT s.page) AS pages_landed, max(s.page) AS max_page,
+         (SELECT count(*) FROM a WHERE a.run_id = s.run_id) AS pages_accepted,
+         (SELECT coalesce(sum(n_items), 0) FROM a WHERE a.run_id = s.run_id) AS records
+  FROM s GROUP BY s.run_id)
+SELECT r.run_id, r.pages_landed::BIGINT AS pages_landed, r.pages_accepted::BIGINT AS pages_accepted,
+       r.records::BIGINT AS records, (r.pages_accepted + 1)::INT AS stop_page,
+       CASE WHEN k.state IS NOT NULL AND k.state <> 'ok' THEN k.state
+            WHEN k.state = 'ok' THEN 'cap'
+            WHEN r.max_page > r.pages_accepted + 1 THEN 'gap'
+            ELSE 'end' END AS stop_reason,
+       k.status::INT AS stop_status
+FROM r LEFT JOIN s k ON k.run_id = r.run_id AND k.page = r.pages_accepted + 1
+"""
