@@ -19,8 +19,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A table landed as a few large row groups scans in a few tasks, and every
+    narrow step after it (cell splitting, JSON decoding) would run in those
+    tasks alone.  Scans of large tables already have more splits than cores
+    and are returned unchanged, so no shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(schemas.API_PAGES).parquet(table_path(folder, "api_pages"))
+    return spread(spark.read.schema(schemas.API_PAGES).parquet(table_path(folder, "api_pages")))
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,11 +42,11 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_snapshot_records(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(schemas.SNAPSHOT_RECORDS).parquet(table_path(folder, "snapshot_records"))
+    return spread(spark.read.schema(schemas.SNAPSHOT_RECORDS).parquet(table_path(folder, "snapshot_records")))
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(schemas.ANSWERS).parquet(table_path(folder, "answers"))
+    return spread(spark.read.schema(schemas.ANSWERS).parquet(table_path(folder, "answers")))
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema,

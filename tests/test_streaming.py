@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ def test_stream_ingest_equals_batch(spark, small_dir, tmp_path):
     flat = tmp_path / "flat"
     flat.mkdir()
     for i, f in enumerate(files):
-        (flat / f"part-{i:03d}.parquet").write_bytes(f.read_bytes())
+        target = flat / f"part-{i:03d}.parquet"
+        target.write_bytes(f.read_bytes())
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def stream(max_files):
@@ -57,7 +61,10 @@ def test_stream_merge_first_arrival(spark, small_dir, tmp_path):
     land = tmp_path / "land"
     land.mkdir()
     for i, f in enumerate(parts):
-        (land / f"part-{i:03d}.parquet").write_bytes(f.read_bytes())
+        target = land / f"part-{i:03d}.parquet"
+        target.write_bytes(f.read_bytes())
+        # The file source takes files oldest first; give each a distinct landing time.
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
     out = str(tmp_path / "out")
     src = (spark.readStream.schema(schemas.SNAPSHOT_RECORDS).option("maxFilesPerTrigger", "1").parquet(str(land)))
     fst.run_consolidate_stream(spark, src, listing, out, str(tmp_path / "q"), str(tmp_path / "ckpt")).awaitTermination()
