@@ -147,7 +147,7 @@ def repeated_items(typed: DataFrame) -> DataFrame:
 
 
 def snapshot_lines(items: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each item as a CSV line under its run's columns: run_id, seq, value.
+    """Each run's snapshot as CSV lines: run_id, seq, value, the header line at seq 0.
 
     ``columns`` is ``run_columns`` output (one row per run and key), which is
     gathered into one key array per run before the join.
@@ -155,7 +155,9 @@ def snapshot_lines(items: DataFrame, columns: DataFrame) -> DataFrame:
     keys = (columns.groupBy("run_id")
             .agg(F.array_sort(F.collect_list(F.struct("ordinal", "column_name"))).alias("_k"))
             .select("run_id", F.col("_k.column_name").alias("_keys")))
-    with_keys = items.join(keys, "run_id")
+    header = keys.select("run_id", F.lit(0).cast("bigint").alias("seq"),
+                         F.concat_ws(",", F.transform("_keys", csvf.csv_field)).alias("value"))
     entries = item_entries(F.col("item"))
     values = F.transform(F.col("_keys"), lambda k: csvf.csv_field(F.try_element_at(entries, k)))
-    return with_keys.select("run_id", "seq", F.concat_ws(",", values).alias("value"))
+    lines = items.join(keys, "run_id").select("run_id", "seq", F.concat_ws(",", values).alias("value"))
+    return header.unionByName(lines)
