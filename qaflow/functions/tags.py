@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 _SQ = r"'(?:[^'\\]|\\.)*+'"
 _DQ = r'"(?:[^"\\]|\\.)*+"'
 _ITEM = rf"(?:{_SQ}|{_DQ})"
+# JSON reader options that also accept Python-literal strings ('a', 'it\'s').
+LIST_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+
 # A list of quoted strings, spaces allowed around items: ['a', 'b'] or ["a","b"].
 STRING_LIST = rf"^\s*\[\s*(?:{_ITEM}\s*(?:,\s*{_ITEM}\s*)*)?\]\s*$"
 
@@ -19,7 +22,7 @@ def parse_tags(cell: Column) -> Column:
     one built-in call; the pattern check rejects anything that is not a list of
     strings (numbers, objects, trailing text).
     """
-    return F.when(cell.rlike(STRING_LIST), F.from_json(cell, "array<string>"))
+    return F.when(cell.rlike(STRING_LIST), F.from_json(cell, "array<string>", LIST_OPTIONS))
 
 
 def distinct_tags(cell: Column) -> Column:
