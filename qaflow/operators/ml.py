@@ -104,6 +104,9 @@ def answered_forecast(rows: DataFrame, split: dt.datetime = DEFAULT_SPLIT) -> Da
     cut = int(split.timestamp())
     train = feats.where(F.col("creation_date") < cut).checkpoint()
     test = feats.where(F.col("creation_date") >= cut)
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: every question is equally likely to be answered.
+        return test.select("question_id", F.lit(0.5).alias("p_answered"))
     model = answered_model(train)
     scored = model.transform(test)
     return scored.select("question_id", vector_to_array("probability")[1].alias("p_answered"))
