@@ -87,11 +87,20 @@ def item_entries(item: Column) -> Column:
     return F.from_json(item, "map<string,string>")
 
 
+def with_entries(items: DataFrame) -> DataFrame:
+    """Add ``entries`` (``item_entries`` of ``item``) so later steps parse each item once."""
+    return items if "entries" in items.columns else items.withColumn("entries", item_entries(F.col("item")))
+
+
 def run_columns(items: DataFrame) -> DataFrame:
-    """Per run, every top-level item key in first-seen order: run_id, column_name, ordinal, n_present."""
-    keyed = items.select("run_id", "seq", F.posexplode(F.json_object_keys(F.col("item"))).alias("key_pos", "key"),
-                         item_entries(F.col("item")).alias("_m"))
-    present = F.try_element_at(F.col("_m"), F.col("key")).isNotNull()
+    """Per run, every top-level item key in first-seen order: run_id, column_name, ordinal, n_present.
+
+    Keys come from the parsed entries, which keep the item's key order.
+    """
+    keyed = (with_entries(items)
+             .select("run_id", "seq", F.posexplode(F.map_entries("entries")).alias("key_pos", "e"))
+             .select("run_id", "seq", "key_pos", F.col("e.key").alias("key"), F.col("e.value").alias("value")))
+    present = F.col("value").isNotNull()
     per_key = (keyed.groupBy("run_id", F.col("key").alias("column_name"))
                .agg(F.min(F.struct("seq", "key_pos")).alias("_first"),
                     F.count(F.when(present, 1)).alias("n_present")))
@@ -157,7 +166,6 @@ def snapshot_lines(items: DataFrame, columns: DataFrame) -> DataFrame:
             .select("run_id", F.col("_k.column_name").alias("_keys")))
     header = keys.select("run_id", F.lit(0).cast("bigint").alias("seq"),
                          F.concat_ws(",", F.transform("_keys", csvf.csv_field)).alias("value"))
-    entries = item_entries(F.col("item"))
-    values = F.transform(F.col("_keys"), lambda k: csvf.csv_field(F.try_element_at(entries, k)))
-    lines = items.join(keys, "run_id").select("run_id", "seq", F.concat_ws(",", values).alias("value"))
+    values = F.transform(F.col("_keys"), lambda k: csvf.csv_field(F.try_element_at(F.col("entries"), k)))
+    lines = with_entries(items).join(keys, "run_id").select("run_id", "seq", F.concat_ws(",", values).alias("value"))
     return header.unionByName(lines)

@@ -69,7 +69,7 @@ def write_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each run's snapshot file, named after its page-1 request minute; one row per file."""
     out = new_work_dir(spark, "snapshots")
     flow = _flow(spark, sf_dir)
-    flow.items = flow.items.checkpoint()
+    flow.items = pg.with_entries(flow.items).checkpoint()
     summary = ing.write_snapshots(spark, flow, out, at=ing.FIRST_REQUEST)
     return summary.select("run_id", "file_name", "n_rows", "n_columns")
 
