@@ -101,6 +101,17 @@ class Dataset:
             out.append(F.col(name) if name in schemas.QUESTION_COLUMNS else F.col(self.extra[name]))
         return out
 
+    def typed(self, types: dict[str, str]) -> DataFrame:
+        """Every union column under its own name: the documented columns as declared, the others
+        cast to the type ``infer_types`` found for them (``types``: column name -> type name)."""
+        cols = []
+        for name in self.union_names:
+            if name in schemas.QUESTION_COLUMNS:
+                cols.append(F.col(name))
+            else:
+                cols.append(values.cast_text(F.col(self.extra[name]), types.get(name, "string")).alias(name))
+        return self.rows.select(*cols, "source_path", "source_record", "position")
+
 
 def consolidate_rows(files: DataFrame, records: DataFrame, folders=snap.DEFAULT_FOLDERS,
                      pattern: str = snap.DEFAULT_PATTERN, order: list[str] | None = None) -> tuple[Dataset, snap.SnapshotScan]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from qaflow.operators import snapshots as snap
 from qaflow.plans import jobs
 
 NINE = brute.NINE
@@ -82,3 +83,26 @@ def test_ids_unique(spark, small_dir):
     rows = jobs.dataset_rows(spark, small_dir)
     assert rows.count() == rows.select("question_id").distinct().count()
     assert rows.where(F.col("position").isNull()).count() == 0
+
+
+def test_typed_union_columns(spark, small_dir):
+    ds, scan = jobs.dataset(spark, small_dir)
+    types = {r.column_name: r.type for r in snap.infer_types(snap.long_cells(scan.accepted)).collect()}
+    typed = ds.typed(types)
+    assert typed.columns[:len(ds.union_names)] == ds.union_names
+    kinds = dict(typed.dtypes)
+    for name, kind in types.items():
+        if name not in NINE:
+            assert kinds[name] == kind
+    assert typed.count() == ds.rows.count()
+
+
+def test_every_record_read_or_quarantined(spark, folder):
+    scan = jobs.snapshot_scan(spark, folder)
+    read = {(r.path, r.record_no) for r in jobs.read_snapshots_job(spark, folder).select("path", "record_no").collect()}
+    held = {(r.path, r.record_no) for r in jobs.quarantine_bad_records_job(spark, folder).collect()}
+    data = {(r.path, r.record_no) for r in scan.records.select("path", "record_no").collect()}
+    assert not (read & held)
+    assert read | held <= data
+    empty_rows = {(r.path, r.record_no) for r in scan.accepted.where(F.size("cells") == 0).collect()}
+    assert data - held - read <= empty_rows
