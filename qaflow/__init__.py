@@ -14,4 +14,4 @@ Modules:
 * ``qaflow.streaming`` - Structured Streaming versions of ingestion and merging
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

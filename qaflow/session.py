@@ -32,18 +32,21 @@ def local_session(cores: int | str = "*", app: str = "qaflow", shuffle_partition
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the session runs
-    in local mode, a fresh local folder is created and registered; on a cluster
-    an unset value is an error, because a machine-local folder is not visible
-    to the executors.
+    Read from ``spark.checkpoint.dir`` as configured (Spark itself checkpoints
+    into a fresh subfolder of it per application; work folders that must be
+    found again after a restart live directly under the configured folder).
+    When it is unset and the session runs in local mode, a fresh local folder
+    is created and registered; on a cluster an unset value is an error,
+    because a machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
-    if current:
+    configured = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that every executor can reach")
