@@ -193,3 +193,74 @@ SELECT (row_number() OVER (ORDER BY CASE folder WHEN '.' THEN 0 ELSE 1 END, name
        path, folder, name, size_bytes
 FROM f WHERE folder IS NOT NULL AND regexp_full_match(name, '.*qa_raw_.*\\.csv')
 """
+
+# DuckDB statements that state the merge: matched files, their headers and
+# cells, typed copies, first copy per question and the newest-first place.
+COPIES_SQL = """
+WITH m AS (""" + MATCHED_FILES_SQL + """),
+h AS (
+  SELECT m.file_no, m.path,
+         list_transform(regexp_extract_all(',' || regexp_replace(r.text, '\\r$', ''),
+                                           ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+                        lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"')
+                                  THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) AS header
+  FROM m JOIN snapshot_records r ON r.path = m.path AND r.record_no = 0
+  WHERE regexp_replace(r.text, '\\r$', '') <> ''),
+c AS (
+  SELECT h.file_no, h.path, r.record_no, h.header,
+         list_transform(regexp_extract_all(',' || regexp_replace(r.text, '\\r$', ''),
+                                           ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+                        lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                  THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS raw
+  FROM h JOIN snapshot_records r ON r.path = h.path AND r.record_no >= 1),
+v AS (
+  SELECT file_no, path, record_no, header,
+         list_transform(raw, lambda x: CASE WHEN x IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN',
+                                                  '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN',
+                                                  'None', 'n/a', 'nan', 'null') THEN NULL ELSE x END) AS cells
+  FROM c WHERE len(raw) <= len(header)),
+t AS (
+  SELECT file_no, path, record_no,
+         CASE WHEN list_position(header, 'question_id') > 0 THEN cells[list_position(header, 'question_id')] END AS qid_t,
+         CASE WHEN list_position(header, 'title') > 0 THEN cells[list_position(header, 'title')] END AS title,
+         CASE WHEN list_position(header, 'body') > 0 THEN cells[list_position(header, 'body')] END AS body,
+         CASE WHEN list_position(header, 'tags') > 0 THEN cells[list_position(header, 'tags')] END AS tags,
+         CASE WHEN list_position(header, 'creation_date') > 0 THEN cells[list_position(header, 'creation_date')] END AS cd_t,
+         CASE WHEN list_position(header, 'score') > 0 THEN cells[list_position(header, 'score')] END AS sc_t,
+         CASE WHEN list_position(header, 'answer_count') > 0 THEN cells[list_position(header, 'answer_count')] END AS ac_t,
+         CASE WHEN list_position(header, 'view_count') > 0 THEN cells[list_position(header, 'view_count')] END AS vc_t,
+         CASE WHEN list_position(header, 'favorite_count') > 0 THEN cells[list_position(header, 'favorite_count')] END AS fc_t
+  FROM v)
+SELECT file_no, path, record_no, title, body, tags,
+       CASE WHEN regexp_full_match(qid_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(qid_t, '\\.0+$', '') AS BIGINT) END AS question_id,
+       CASE WHEN regexp_full_match(cd_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(cd_t, '\\.0+$', '') AS BIGINT) END AS creation_date,
+       CASE WHEN regexp_full_match(sc_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(sc_t, '\\.0+$', '') AS BIGINT) END AS score,
+       CASE WHEN regexp_full_match(ac_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(ac_t, '\\.0+$', '') AS BIGINT) END AS answer_count,
+       CASE WHEN regexp_full_match(vc_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(vc_t, '\\.0+$', '') AS BIGINT) END AS view_count,
+       CASE WHEN regexp_full_match(fc_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(fc_t, '\\.0+$', '') AS BIGINT) END AS favorite_count
+FROM t
+"""
+
+CONSOLIDATED_SQL = """
+WITH k AS (""" + COPIES_SQL + """),
+w AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY file_no, record_no) AS n FROM k)
+SELECT question_id, title, body, tags, creation_date, score, answer_count, view_count, favorite_count,
+       path AS source_path, record_no AS source_record,
+       row_number() OVER (ORDER BY creation_date DESC NULLS LAST, question_id ASC NULLS LAST)::BIGINT AS position
+FROM w WHERE n = 1
+"""
+
+DEDUP_FIRST_SQL = """
+WITH k AS (""" + COPIES_SQL + """),
+w AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY file_no, record_no) AS n,
+             count(*) OVER (PARTITION BY question_id) AS copies FROM k)
+SELECT question_id, path, record_no, copies::BIGINT AS copies FROM w WHERE n = 1
+"""
+
+NEWEST_FIRST_SQL = """
+SELECT question_id, creation_date, position FROM (""" + CONSOLIDATED_SQL + """)
+"""
+
+PREVIEW_NEWEST_SQL = """
+SELECT position, question_id, title, creation_date, score FROM (""" + CONSOLIDATED_SQL + """) WHERE position <= 5
+"""
