@@ -132,3 +132,28 @@ def tag_cooccurrence_components_job(spark: SparkSession, sf_dir: str, min_questi
     edges = (tg.tag_pairs(rows).where(F.col("questions") >= min_questions)
              .select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")))
     return connected_components(vertices, edges).select(F.col("vertex").alias("tag"), "component", "size")
+
+
+# DuckDB statements over the landed tables that state what the timing jobs return;
+# the test suite compares each job with its statement.
+
+DAILY_COUNTS_SQL = """
+WITH d AS (SELECT CAST(make_timestamp(creation_date * 1000000) AS DATE) AS created_day
+           FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE creation_date IS NOT NULL),
+c AS (SELECT created_day, count(*) AS n FROM d GROUP BY created_day),
+s AS (SELECT CAST(unnest(generate_series(min(created_day), max(created_day), INTERVAL 1 DAY)) AS DATE) AS created_day
+      FROM d)
+SELECT s.created_day, coalesce(c.n, 0)::BIGINT AS questions,
+       sum(coalesce(c.n, 0)) OVER (ORDER BY s.created_day)::BIGINT AS running_total
+FROM s LEFT JOIN c USING (created_day)
+"""
+
+WEEKDAY_HOUR_SQL = """
+WITH d AS (SELECT make_timestamp(creation_date * 1000000) AS ts
+           FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE creation_date IS NOT NULL),
+c AS (SELECT isodow(ts) AS weekday, hour(ts) AS hour_of_day, count(*) AS n FROM d GROUP BY ALL),
+g AS (SELECT (i // 24 + 1) AS weekday, (i % 24) AS hour_of_day FROM range(168) t(i))
+SELECT g.weekday::INT AS weekday, g.hour_of_day::INT AS hour_of_day, coalesce(c.n, 0)::BIGINT AS questions,
+       coalesce(c.n, 0) / (SELECT count(*) FROM d) AS share
+FROM g LEFT JOIN c ON c.weekday = g.weekday AND c.hour_of_day = g.hour_of_day
+"""

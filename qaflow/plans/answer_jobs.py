@@ -90,3 +90,41 @@ SELECT owner_user_id, answers, accepted, total_score,
        row_number() OVER (ORDER BY answers DESC, total_score DESC, owner_user_id)::BIGINT AS rank
 FROM u
 """
+
+QUESTION_ANSWER_STATS_SQL = """
+WITH q AS (SELECT question_id FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE question_id IS NOT NULL),
+a AS (""" + LATEST_ANSWERS_SQL + """),
+s AS (SELECT question_id, count(*) AS answers, min(answer_id) FILTER (WHERE is_accepted) AS accepted_answer_id,
+             max(score) AS max_answer_score, min(creation_date) AS first_answer_at
+      FROM a GROUP BY question_id)
+SELECT q.question_id, coalesce(s.answers, 0)::BIGINT AS answers, s.accepted_answer_id, s.max_answer_score,
+       s.first_answer_at
+FROM q LEFT JOIN s USING (question_id)
+"""
+
+ANSWER_DELAYS_SQL = """
+WITH q AS (SELECT question_id, creation_date FROM (""" + jobs.CONSOLIDATED_SQL + """)
+           WHERE question_id IS NOT NULL AND creation_date IS NOT NULL),
+a AS (""" + LATEST_ANSWERS_SQL + """),
+s AS (SELECT question_id, count(*) AS answers, min(creation_date) AS first_answer_at FROM a GROUP BY question_id)
+SELECT q.question_id, s.first_answer_at, (s.first_answer_at - q.creation_date)::BIGINT AS delay_seconds,
+       s.answers::BIGINT AS answers
+FROM q JOIN s USING (question_id)
+"""
+
+ACCEPTED_DELAY_SQL = """
+WITH q AS (SELECT question_id, creation_date FROM (""" + jobs.CONSOLIDATED_SQL + """)
+           WHERE question_id IS NOT NULL AND creation_date IS NOT NULL),
+a AS (""" + LATEST_ANSWERS_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY creation_date, answer_id) AS answer_rank FROM a),
+acc AS (SELECT question_id, min(answer_id) AS accepted_answer_id FROM a WHERE is_accepted GROUP BY question_id)
+SELECT q.question_id, acc.accepted_answer_id, (r.creation_date - q.creation_date)::BIGINT AS delay_seconds,
+       r.answer_rank::BIGINT AS answer_rank
+FROM q JOIN acc USING (question_id) JOIN r ON r.answer_id = acc.accepted_answer_id
+"""
+
+ORPHAN_ANSWERS_SQL = """
+WITH q AS (SELECT question_id FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE question_id IS NOT NULL),
+a AS (""" + LATEST_ANSWERS_SQL + """)
+SELECT answer_id, question_id, creation_date FROM a WHERE question_id NOT IN (SELECT question_id FROM q)
+"""

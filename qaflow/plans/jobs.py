@@ -264,3 +264,9 @@ SELECT question_id, creation_date, position FROM (""" + CONSOLIDATED_SQL + """)
 PREVIEW_NEWEST_SQL = """
 SELECT position, question_id, title, creation_date, score FROM (""" + CONSOLIDATED_SQL + """) WHERE position <= 5
 """
+
+CREATION_TIME_SQL = """
+SELECT question_id, make_timestamp(creation_date * 1000000) AS created_at,
+       strftime(make_timestamp(creation_date * 1000000), '%Y-%m-%d %H:%M:%S') AS created_text
+FROM (""" + CONSOLIDATED_SQL + """) WHERE creation_date IS NOT NULL
+"""
