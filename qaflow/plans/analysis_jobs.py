@@ -157,3 +157,63 @@ SELECT g.weekday::INT AS weekday, g.hour_of_day::INT AS hour_of_day, coalesce(c.
        coalesce(c.n, 0) / (SELECT count(*) FROM d) AS share
 FROM g LEFT JOIN c ON c.weekday = g.weekday AND c.hour_of_day = g.hour_of_day
 """
+
+# One row per dataset row and distinct tag of its tags cell (a list of quoted strings,
+# JSON or Python-literal spelling; any other text gives no tags).  The patterns
+# are written for DuckDB's regular expressions and quoted as SQL literals.
+_SQ = r"'(?:[^'\\]|\\.)*'"
+_DQ = r'"(?:[^"\\]|\\.)*"'
+_ITEM = f"(?:{_SQ}|{_DQ})"
+_LIST = rf"\s*\[\s*(?:{_ITEM}\s*(?:,\s*{_ITEM}\s*)*)?\]\s*"
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+QUESTION_TAGS_SQL = """
+WITH q AS (""" + jobs.CONSOLIDATED_SQL + """),
+l AS (SELECT row_number() OVER () AS row_id, question_id, tags, score, view_count, answer_count,
+             creation_date FROM q),
+p AS (SELECT row_id, question_id, score, view_count, answer_count, creation_date,
+             list_transform(regexp_extract_all(tags, """ + _sql_text(_ITEM) + """),
+                            lambda x: regexp_replace(x[2:length(x) - 1], """ + _sql_text(r"\\(.)") + """, '\\1', 'g'))
+               AS items
+      FROM l WHERE regexp_full_match(tags, """ + _sql_text(_LIST) + """))
+SELECT DISTINCT row_id, question_id, score, view_count, answer_count, creation_date, unnest(items) AS tag FROM p
+"""
+
+TAG_COUNTS_SQL = """
+WITH t AS (""" + QUESTION_TAGS_SQL + """),
+c AS (SELECT tag, count(*) AS questions FROM t GROUP BY tag)
+SELECT tag, questions::BIGINT AS questions,
+       questions / (SELECT count(*) FROM (""" + jobs.CONSOLIDATED_SQL + """)) AS share,
+       row_number() OVER (ORDER BY questions DESC, tag::BLOB)::BIGINT AS rank
+FROM c
+"""
+
+TAG_PAIRS_SQL = """
+WITH t AS (""" + QUESTION_TAGS_SQL + """),
+c AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS questions
+      FROM t a JOIN t b ON a.row_id = b.row_id AND a.tag::BLOB < b.tag::BLOB GROUP BY ALL)
+SELECT tag_a, tag_b, questions::BIGINT AS questions,
+       questions * (SELECT count(*) FROM (""" + jobs.CONSOLIDATED_SQL + """))::DOUBLE / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.tag = p.tag_a JOIN c cb ON cb.tag = p.tag_b
+"""
+
+SCORE_VIEW_SQL = """
+WITH t AS (""" + QUESTION_TAGS_SQL + """)
+SELECT tag, count(*)::BIGINT AS questions, avg(score) AS avg_score, avg(view_count) AS avg_views,
+       avg(CASE WHEN answer_count > 0 THEN 1.0 WHEN answer_count IS NOT NULL THEN 0.0 END) AS answered_share
+FROM t GROUP BY tag
+"""
+
+UNANSWERED_SQL = """
+WITH t AS (""" + QUESTION_TAGS_SQL + """),
+c AS (SELECT tag, count(*) AS questions, count(*) FILTER (WHERE answer_count = 0) AS unanswered
+      FROM t WHERE answer_count IS NOT NULL GROUP BY tag)
+SELECT tag, questions::BIGINT AS questions, unanswered::BIGINT AS unanswered, unanswered / questions AS share,
+       row_number() OVER (ORDER BY unanswered / questions DESC, questions DESC, tag::BLOB)::BIGINT AS rank
+FROM c
+"""
