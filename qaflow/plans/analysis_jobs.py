@@ -217,3 +217,33 @@ SELECT tag, questions::BIGINT AS questions, unanswered::BIGINT AS unanswered, un
        row_number() OVER (ORDER BY unanswered / questions DESC, questions DESC, tag::BLOB)::BIGINT AS rank
 FROM c
 """
+
+MONTHLY_TAGS_SQL = """
+WITH t AS (""" + QUESTION_TAGS_SQL + """)
+SELECT tag, date_trunc('month', CAST(make_timestamp(creation_date * 1000000) AS DATE)) AS created_month,
+       count(*) AS questions
+FROM t WHERE creation_date IS NOT NULL GROUP BY ALL
+"""
+
+TOP_TAGS_PER_MONTH_SQL = """
+WITH m AS (""" + MONTHLY_TAGS_SQL + """),
+r AS (SELECT created_month, tag, questions,
+             row_number() OVER (PARTITION BY created_month ORDER BY questions DESC, tag::BLOB) AS rank FROM m)
+SELECT CAST(created_month AS DATE) AS created_month, rank::INT AS rank, tag, questions::BIGINT AS questions
+FROM r WHERE rank <= 10
+"""
+
+TAG_TRENDS_SQL = """
+WITH m AS (""" + MONTHLY_TAGS_SQL + """),
+last AS (SELECT max(date_trunc('month', CAST(make_timestamp(creation_date * 1000000) AS DATE))) AS hi
+         FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE creation_date IS NOT NULL),
+s AS (SELECT tag, CAST(unnest(generate_series(min(created_month), (SELECT hi FROM last), INTERVAL 1 MONTH)) AS DATE)
+               AS created_month
+      FROM m GROUP BY tag),
+f AS (SELECT s.tag, s.created_month, coalesce(m.questions, 0) AS questions
+      FROM s LEFT JOIN m ON m.tag = s.tag AND CAST(m.created_month AS DATE) = s.created_month)
+SELECT tag, created_month, questions::BIGINT AS questions,
+       lag(questions) OVER (PARTITION BY tag ORDER BY created_month)::BIGINT AS prev_questions,
+       (questions - lag(questions) OVER (PARTITION BY tag ORDER BY created_month))::BIGINT AS change
+FROM f
+"""

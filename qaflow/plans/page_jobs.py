@@ -135,3 +135,17 @@ SELECT r.run_id, r.pages_landed::BIGINT AS pages_landed, r.pages_accepted::BIGIN
        k.status::INT AS stop_status
 FROM r LEFT JOIN s k ON k.run_id = r.run_id AND k.page = r.pages_accepted + 1
 """
+
+QUOTA_USAGE_SQL = """
+WITH s AS (""" + PAGE_STATES_SQL + """),
+p AS (SELECT DISTINCT run_id, page, body FROM api_pages),
+q AS (SELECT s.run_id, s.page,
+             CASE WHEN json_valid(p.body) THEN TRY_CAST(json_extract(p.body, '$.quota_remaining') AS BIGINT) END
+               AS remaining,
+             CASE WHEN json_valid(p.body) THEN TRY_CAST(json_extract(p.body, '$.quota_max') AS BIGINT) END AS qmax
+      FROM s JOIN p USING (run_id, page) WHERE s.state IN ('ok', 'empty'))
+SELECT run_id, count(*)::BIGINT AS pages, arg_min(remaining, page) AS first_remaining,
+       arg_max(remaining, page) AS last_remaining,
+       (arg_min(remaining, page) - arg_max(remaining, page))::BIGINT AS used, max(qmax)::BIGINT AS quota_max
+FROM q WHERE remaining IS NOT NULL AND qmax IS NOT NULL GROUP BY run_id
+"""
