@@ -196,29 +196,35 @@ FROM f WHERE folder IS NOT NULL AND regexp_full_match(name, '.*qa_raw_.*\\.csv')
 
 # DuckDB statements that state the merge: matched files, their headers and
 # cells, typed copies, first copy per question and the newest-first place.
-COPIES_SQL = """
-WITH m AS (""" + MATCHED_FILES_SQL + """),
-h AS (
-  SELECT m.file_no, m.path,
-         list_transform(regexp_extract_all(',' || regexp_replace(r.text, '\\r$', ''),
-                                           ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
-                        lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"')
-                                  THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) AS header
-  FROM m JOIN snapshot_records r ON r.path = m.path AND r.record_no = 0
-  WHERE regexp_replace(r.text, '\\r$', '') <> ''),
+HEADERS_SQL = """
+WITH m AS (""" + MATCHED_FILES_SQL + """)
+SELECT m.file_no, m.path,
+       list_transform(regexp_extract_all(',' || regexp_replace(r.text, '\\r$', ''),
+                                         ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
+                      lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"')
+                                     THEN replace(c[2:length(c) - 1], '""', '"') ELSE c END) AS header
+FROM m JOIN snapshot_records r ON r.path = m.path AND r.record_no = 0
+WHERE regexp_replace(r.text, '\\r$', '') <> ''
+"""
+
+CELLS_SQL = """
+WITH h AS (""" + HEADERS_SQL + """),
 c AS (
-  SELECT h.file_no, h.path, r.record_no, h.header,
+  SELECT h.file_no, h.path, r.record_no, r.text, h.header,
          list_transform(regexp_extract_all(',' || regexp_replace(r.text, '\\r$', ''),
                                            ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1),
                         lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
-                                  THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS raw
-  FROM h JOIN snapshot_records r ON r.path = h.path AND r.record_no >= 1),
-v AS (
-  SELECT file_no, path, record_no, header,
-         list_transform(raw, lambda x: CASE WHEN x IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN',
-                                                  '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN',
-                                                  'None', 'n/a', 'nan', 'null') THEN NULL ELSE x END) AS cells
-  FROM c WHERE len(raw) <= len(header)),
+                                       THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS raw
+  FROM h JOIN snapshot_records r ON r.path = h.path AND r.record_no >= 1)
+SELECT file_no, path, record_no, text, header, len(raw) > len(header) AS quarantined,
+       list_transform(raw, lambda x: CASE WHEN x IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN',
+                                                     '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN',
+                                                     'None', 'n/a', 'nan', 'null') THEN NULL ELSE x END) AS cells
+FROM c
+"""
+
+COPIES_SQL = """
+WITH v AS (""" + CELLS_SQL + """ ),
 t AS (
   SELECT file_no, path, record_no,
          CASE WHEN list_position(header, 'question_id') > 0 THEN cells[list_position(header, 'question_id')] END AS qid_t,
@@ -230,7 +236,7 @@ t AS (
          CASE WHEN list_position(header, 'answer_count') > 0 THEN cells[list_position(header, 'answer_count')] END AS ac_t,
          CASE WHEN list_position(header, 'view_count') > 0 THEN cells[list_position(header, 'view_count')] END AS vc_t,
          CASE WHEN list_position(header, 'favorite_count') > 0 THEN cells[list_position(header, 'favorite_count')] END AS fc_t
-  FROM v)
+  FROM v WHERE NOT quarantined)
 SELECT file_no, path, record_no, title, body, tags,
        CASE WHEN regexp_full_match(qid_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(qid_t, '\\.0+$', '') AS BIGINT) END AS question_id,
        CASE WHEN regexp_full_match(cd_t, '[+-]?[0-9]+(\\.0+)?') THEN TRY_CAST(regexp_replace(cd_t, '\\.0+$', '') AS BIGINT) END AS creation_date,
@@ -241,6 +247,69 @@ SELECT file_no, path, record_no, title, body, tags,
 FROM t
 """
 
+SNAPSHOT_HEADERS_SQL = """
+SELECT path, CAST(generate_subscripts(header, 1) AS INT) AS ordinal, unnest(header) AS column_name
+FROM (""" + HEADERS_SQL + """)
+"""
+
+QUARANTINE_SQL = """
+SELECT path, record_no, len(regexp_extract_all(',' || regexp_replace(text, '\\r$', ''),
+                                               ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1))::INT AS cells,
+       len(header)::INT AS header_cells, text
+FROM (""" + CELLS_SQL + """) WHERE quarantined
+"""
+
+READ_SNAPSHOTS_SQL = """
+WITH v AS (SELECT * FROM (""" + CELLS_SQL + """) WHERE NOT quarantined),
+u AS (SELECT path, record_no, cells, generate_subscripts(header, 1) AS i, unnest(header) AS column_name FROM v)
+SELECT path, record_no, column_name, cells[i] AS cell_value FROM u
+"""
+
+ROWS_PER_FILE_SQL = """
+WITH m AS (""" + MATCHED_FILES_SQL + """),
+c AS (SELECT path, count(*) FILTER (WHERE NOT quarantined) AS n_rows, count(*) FILTER (WHERE quarantined) AS q
+      FROM (""" + CELLS_SQL + """) GROUP BY path)
+SELECT m.file_no, m.path, coalesce(c.n_rows, 0)::BIGINT AS n_rows, coalesce(c.q, 0)::BIGINT AS quarantined,
+       (SELECT count(*) FROM m)::BIGINT AS files_found
+FROM m LEFT JOIN c USING (path)
+"""
+
+INFER_TYPES_SQL = """
+WITH r AS (""" + READ_SNAPSHOTS_SQL + """),
+a AS (SELECT column_name, count(cell_value) AS non_null,
+             bool_and(regexp_full_match(cell_value, '[+-]?[0-9]+(\\.0+)?')) AS b,
+             bool_and(regexp_full_match(cell_value, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS d,
+             bool_and(cell_value IN ('True', 'False')) AS l
+      FROM r GROUP BY column_name)
+SELECT column_name,
+       CASE WHEN non_null = 0 THEN 'string' WHEN b THEN 'bigint' WHEN d THEN 'double' WHEN l THEN 'boolean'
+            ELSE 'string' END AS type,
+       non_null::BIGINT AS non_null
+FROM a
+"""
+
+UNION_COLUMNS_SQL = """
+WITH h AS (SELECT file_no, path, CAST(generate_subscripts(header, 1) AS INT) AS ordinal, unnest(header) AS column_name
+           FROM (""" + HEADERS_SQL + """)),
+f AS (SELECT column_name, min((file_no, ordinal)) AS first_seen, count(DISTINCT path) AS files FROM h GROUP BY ALL),
+n AS (SELECT path, count(*) FILTER (WHERE NOT quarantined) AS n FROM (""" + CELLS_SQL + """) GROUP BY path),
+r AS (SELECT h.column_name, sum(coalesce(n.n, 0)) AS n_rows
+      FROM (SELECT DISTINCT path, column_name FROM h) h LEFT JOIN n USING (path) GROUP BY ALL)
+SELECT f.column_name, row_number() OVER (ORDER BY f.first_seen)::INT AS ordinal, f.files::BIGINT AS files,
+       coalesce(r.n_rows, 0)::BIGINT AS n_rows
+FROM f LEFT JOIN r USING (column_name)
+"""
+
+DATASET_SHAPE_SQL = """
+WITH k AS (""" + COPIES_SQL + """)
+SELECT records::BIGINT AS records, ids::BIGINT AS unique_questions,
+       (SELECT count(*) FROM (""" + UNION_COLUMNS_SQL + """))::BIGINT AS n_columns,
+       (records - ids)::BIGINT AS duplicates_dropped
+FROM (SELECT count(*) AS records,
+             count(DISTINCT question_id) + max(CASE WHEN question_id IS NULL THEN 1 ELSE 0 END) AS ids
+      FROM k)
+"""
+
 CONSOLIDATED_SQL = """
 WITH k AS (""" + COPIES_SQL + """),
 w AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY file_no, record_no) AS n FROM k)
