@@ -339,3 +339,48 @@ SELECT question_id, make_timestamp(creation_date * 1000000) AS created_at,
        strftime(make_timestamp(creation_date * 1000000), '%Y-%m-%d %H:%M:%S') AS created_text
 FROM (""" + CONSOLIDATED_SQL + """) WHERE creation_date IS NOT NULL
 """
+
+CAPTURED_COPIES_SQL = """
+WITH k AS (""" + COPIES_SQL + """)
+SELECT *, CASE WHEN regexp_matches(regexp_extract(path, '[^/]*$'), 'qa_raw_[0-9]+_[0-9]{8}_[0-9]{4}\\.csv$')
+               THEN strptime(regexp_extract(regexp_extract(path, '[^/]*$'), 'qa_raw_[0-9]+_([0-9]{8}_[0-9]{4})\\.csv$', 1),
+                             '%Y%m%d_%H%M') - INTERVAL 3 HOUR END AS captured_at
+FROM k
+"""
+
+FRESHEST_SQL = """
+WITH k AS (""" + CAPTURED_COPIES_SQL + """),
+w AS (SELECT *, row_number() OVER (PARTITION BY question_id
+                                   ORDER BY captured_at DESC NULLS LAST, file_no, record_no) AS n FROM k)
+SELECT question_id, title, body, tags, creation_date, score, answer_count, view_count, favorite_count,
+       path AS source_path, record_no AS source_record, captured_at,
+       row_number() OVER (ORDER BY creation_date DESC NULLS LAST, question_id ASC NULLS LAST)::BIGINT AS position
+FROM w WHERE n = 1
+"""
+
+MISSING_ID_SQL = """
+WITH v AS (SELECT * FROM (""" + CELLS_SQL + """) WHERE NOT quarantined),
+k AS (""" + COPIES_SQL + """),
+m AS (SELECT k.file_no, k.path, k.record_no, len(list_filter(v.cells, lambda x: x IS NOT NULL))::INT AS cells
+      FROM k JOIN v USING (path, record_no) WHERE k.question_id IS NULL)
+SELECT path, record_no, cells, row_number() OVER (ORDER BY file_no, record_no) = 1 AS kept FROM m
+"""
+
+CONFLICTS_SQL = """
+WITH k AS (SELECT * FROM (""" + COPIES_SQL + """) WHERE question_id IS NOT NULL)
+SELECT question_id, count(*)::BIGINT AS copies, count(DISTINCT score)::BIGINT AS distinct_scores,
+       min(score) AS min_score, max(score) AS max_score,
+       arg_min(score, (file_no, record_no)) AS kept_score, max(view_count) AS max_view_count
+FROM k GROUP BY question_id
+HAVING count(*) >= 2 AND count(DISTINCT (score, answer_count, view_count)) >= 2
+"""
+
+OVERLAP_SQL = """
+WITH m AS (""" + MATCHED_FILES_SQL + """),
+i AS (SELECT DISTINCT file_no, question_id FROM (""" + COPIES_SQL + """) WHERE question_id IS NOT NULL),
+n AS (SELECT file_no, count(*) AS ids FROM i GROUP BY file_no),
+p AS (SELECT a.file_no AS fa, b.file_no AS fb, count(*) AS shared
+      FROM i a JOIN i b ON a.question_id = b.question_id AND a.file_no < b.file_no GROUP BY ALL)
+SELECT ma.path AS path_a, mb.path AS path_b, p.shared::BIGINT AS shared, (n.ids - p.shared)::BIGINT AS only_a
+FROM p JOIN n ON n.file_no = p.fa JOIN m ma ON ma.file_no = p.fa JOIN m mb ON mb.file_no = p.fb
+"""
