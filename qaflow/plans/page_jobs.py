@@ -149,3 +149,62 @@ SELECT run_id, count(*)::BIGINT AS pages, arg_min(remaining, page) AS first_rema
        (arg_min(remaining, page) - arg_max(remaining, page))::BIGINT AS used, max(qmax)::BIGINT AS quota_max
 FROM q WHERE remaining IS NOT NULL AND qmax IS NOT NULL GROUP BY run_id
 """
+
+ACCEPTED_ITEMS_SQL = """
+WITH a AS (""" + ACCEPTED_PAGES_SQL + """),
+p AS (SELECT DISTINCT run_id, page, requested_at, body FROM api_pages),
+j AS (SELECT a.run_id, a.page, a.items_before, p.requested_at,
+             CASE WHEN json_valid(p.body) THEN json_extract(p.body, '$.items') END AS items
+      FROM a JOIN p USING (run_id, page)),
+u AS (SELECT run_id, page, items_before, requested_at, items, unnest(range(json_array_length(items)::BIGINT)) AS pos
+      FROM j)
+SELECT run_id, page, pos::INT AS pos, (items_before + pos + 1)::BIGINT AS seq, requested_at,
+       json_extract(items, '$[' || pos || ']') AS item
+FROM u
+"""
+
+INGEST_ROWS_SQL = """
+SELECT run_id, page, pos,
+       TRY_CAST(json_extract_string(item, '$.question_id') AS BIGINT) AS question_id,
+       TRY_CAST(json_extract_string(item, '$.creation_date') AS BIGINT) AS creation_date,
+       TRY_CAST(json_extract_string(item, '$.score') AS BIGINT) AS score,
+       TRY_CAST(json_extract_string(item, '$.answer_count') AS BIGINT) AS answer_count,
+       TRY_CAST(json_extract_string(item, '$.view_count') AS BIGINT) AS view_count,
+       TRY_CAST(json_extract_string(item, '$.favorite_count') AS BIGINT) AS favorite_count,
+       json_extract_string(item, '$.title') AS title,
+       json_extract_string(item, '$.body') AS body,
+       TRY_CAST(json_extract(item, '$.tags') AS VARCHAR[]) AS tags
+FROM (""" + ACCEPTED_ITEMS_SQL + """)
+"""
+
+REPEATED_ITEMS_SQL = """
+SELECT run_id, question_id, count(*)::BIGINT AS copies, min(page)::INT AS first_page, max(page)::INT AS last_page
+FROM (""" + INGEST_ROWS_SQL + """) WHERE question_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""
+
+RUN_COLUMNS_SQL = """
+WITH i AS (""" + ACCEPTED_ITEMS_SQL + """),
+k AS (SELECT run_id, seq, item, generate_subscripts(json_keys(item), 1) AS key_pos, unnest(json_keys(item)) AS key
+      FROM i),
+f AS (SELECT run_id, key, min((seq, key_pos)) AS first_seen,
+             count(*) FILTER (WHERE json_type(item, '$."' || key || '"') <> 'NULL') AS n_present
+      FROM k GROUP BY ALL)
+SELECT run_id, key AS column_name,
+       row_number() OVER (PARTITION BY run_id ORDER BY first_seen)::INT AS ordinal, n_present::BIGINT AS n_present
+FROM f
+"""
+
+WRITTEN_SNAPSHOTS_SQL = """
+WITH r AS (SELECT run_id, count(*) AS n_rows FROM (""" + ACCEPTED_ITEMS_SQL + """) GROUP BY run_id),
+c AS (SELECT run_id, count(*) AS n_columns FROM (""" + RUN_COLUMNS_SQL + """) GROUP BY run_id),
+t AS (SELECT DISTINCT run_id, requested_at FROM api_pages WHERE page = 1)
+SELECT r.run_id, 'qa_raw_' || r.n_rows || '_' || strftime(t.requested_at, '%Y%m%d_%H%M') || '.csv' AS file_name,
+       r.n_rows::BIGINT AS n_rows, c.n_columns::BIGINT AS n_columns
+FROM r JOIN c USING (run_id) JOIN t USING (run_id)
+"""
+
+HOURLY_QUESTIONS_SQL = """
+SELECT date_trunc('hour', make_timestamp(creation_date * 1000000)) AS created_hour,
+       count(DISTINCT question_id)::BIGINT AS questions
+FROM (""" + INGEST_ROWS_SQL + """) WHERE question_id IS NOT NULL AND creation_date IS NOT NULL GROUP BY ALL
+"""
