@@ -247,3 +247,14 @@ SELECT tag, created_month, questions::BIGINT AS questions,
        (questions - lag(questions) OVER (PARTITION BY tag ORDER BY created_month))::BIGINT AS change
 FROM f
 """
+
+PROCRASTINATION_SQL = """
+WITH d AS (SELECT make_timestamp(creation_date * 1000000) AS ts
+           FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE creation_date IS NOT NULL),
+m AS (SELECT CAST(date_trunc('month', ts) AS DATE) AS created_month, count(*) AS questions,
+             count(*) FILTER (WHERE isodow(ts) <= 5 AND hour(ts) BETWEEN 9 AND 17) AS work_hour_questions
+      FROM d GROUP BY ALL)
+SELECT created_month, questions::BIGINT AS questions, work_hour_questions::BIGINT AS work_hour_questions,
+       work_hour_questions / questions AS work_hour_share, (work_hour_questions / questions) / (45 / 168) AS index
+FROM m
+"""

@@ -128,3 +128,22 @@ WITH q AS (SELECT question_id FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE que
 a AS (""" + LATEST_ANSWERS_SQL + """)
 SELECT answer_id, question_id, creation_date FROM a WHERE question_id NOT IN (SELECT question_id FROM q)
 """
+
+ANSWER_COUNT_CHECK_SQL = """
+WITH q AS (SELECT question_id, answer_count AS recorded,
+                  CASE WHEN regexp_matches(regexp_extract(source_path, '[^/]*$'), 'qa_raw_[0-9]+_[0-9]{8}_[0-9]{4}\\.csv$')
+                       THEN epoch(strptime(regexp_extract(regexp_extract(source_path, '[^/]*$'),
+                                                          'qa_raw_[0-9]+_([0-9]{8}_[0-9]{4})\\.csv$', 1),
+                                           '%Y%m%d_%H%M') - INTERVAL 3 HOUR) + 60 END AS until
+           FROM (""" + jobs.CONSOLIDATED_SQL + """) WHERE question_id IS NOT NULL),
+a AS (""" + LATEST_ANSWERS_SQL + """),
+c AS (SELECT q.question_id, count(a.answer_id) AS fetched,
+             count(a.answer_id) FILTER (WHERE a.creation_date < q.until) AS by_capture
+      FROM q LEFT JOIN a USING (question_id) GROUP BY q.question_id)
+SELECT q.question_id, q.recorded, c.fetched::BIGINT AS fetched,
+       CASE WHEN q.until IS NOT NULL THEN c.by_capture END::BIGINT AS fetched_by_capture,
+       CASE WHEN q.recorded IS NULL OR q.until IS NULL THEN 'unknown'
+            WHEN q.recorded = c.by_capture THEN 'match'
+            WHEN c.by_capture < q.recorded THEN 'fewer_fetched' ELSE 'more_fetched' END AS status
+FROM q JOIN c USING (question_id)
+"""
