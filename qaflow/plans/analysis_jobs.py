@@ -258,3 +258,33 @@ SELECT created_month, questions::BIGINT AS questions, work_hour_questions::BIGIN
        work_hour_questions / questions AS work_hour_share, (work_hour_questions / questions) / (45 / 168) AS index
 FROM m
 """
+
+# The tags cell of every dataset row as a list in order (null when it is not a list of strings).
+TAG_LISTS_SQL = """
+SELECT *, CASE WHEN regexp_full_match(tags, """ + _sql_text(_LIST) + """)
+               THEN list_transform(regexp_extract_all(tags, """ + _sql_text(_ITEM) + """),
+                                   lambda x: regexp_replace(x[2:length(x) - 1], """ + _sql_text(r"\\\\(.)") + """, '\\\\1', 'g'))
+          END AS tag_list
+FROM (""" + jobs.CONSOLIDATED_SQL + """)
+"""
+
+PARSE_TAGS_SQL = """
+SELECT question_id, CAST(generate_subscripts(tag_list, 1) - 1 AS INT) AS pos, unnest(tag_list) AS tag
+FROM (""" + TAG_LISTS_SQL + """)
+"""
+
+TOP_ASKERS_SQL = """
+WITH o AS (SELECT TRY_CAST(regexp_extract(_owner, '^\\s*\\{.*[''"]user_id[''"]\\s*:\\s*(-?[0-9]+)\\s*[,}]', 1) AS BIGINT)
+                    AS user_id, score
+           FROM (SELECT w.*, v.owner AS _owner FROM (""" + jobs.CONSOLIDATED_SQL + """) w
+                 LEFT JOIN (SELECT path, record_no,
+                                   CASE WHEN list_position(header, 'owner') > 0
+                                        THEN cells[list_position(header, 'owner')] END AS owner
+                            FROM (""" + jobs.CELLS_SQL + """)) v
+                   ON v.path = w.source_path AND v.record_no = w.source_record)),
+u AS (SELECT user_id, count(*) AS questions, coalesce(sum(score), 0) AS total_score
+      FROM o WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, questions::BIGINT AS questions, total_score::BIGINT AS total_score,
+       row_number() OVER (ORDER BY questions DESC, user_id)::BIGINT AS rank
+FROM u
+"""
