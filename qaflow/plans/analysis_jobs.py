@@ -288,3 +288,15 @@ SELECT user_id, questions::BIGINT AS questions, total_score::BIGINT AS total_sco
        row_number() OVER (ORDER BY questions DESC, user_id)::BIGINT AS rank
 FROM u
 """
+
+DATASET_PROFILE_SQL = """
+WITH w AS (SELECT source_path, source_record FROM (""" + jobs.CONSOLIDATED_SQL + """)),
+c AS (SELECT path, record_no, header, cells FROM (""" + jobs.CELLS_SQL + """) WHERE NOT quarantined),
+u AS (SELECT unnest(c.header) AS column_name, unnest(c.cells[1:len(c.header)]) AS v
+      FROM w JOIN c ON c.path = w.source_path AND c.record_no = w.source_record),
+n AS (SELECT DISTINCT column_name FROM (""" + jobs.UNION_COLUMNS_SQL + """)),
+s AS (SELECT column_name, count(v) AS non_null, count(DISTINCT v) AS distinct_values FROM u GROUP BY column_name)
+SELECT n.column_name, coalesce(s.non_null, 0)::BIGINT AS non_null, coalesce(s.distinct_values, 0)::BIGINT AS distinct_values,
+       coalesce(t.type, 'string') AS type
+FROM n LEFT JOIN s USING (column_name) LEFT JOIN (""" + jobs.INFER_TYPES_SQL + """) t USING (column_name)
+"""

@@ -384,3 +384,11 @@ p AS (SELECT a.file_no AS fa, b.file_no AS fb, count(*) AS shared
 SELECT ma.path AS path_a, mb.path AS path_b, p.shared::BIGINT AS shared, (n.ids - p.shared)::BIGINT AS only_a
 FROM p JOIN n ON n.file_no = p.fa JOIN m ma ON ma.file_no = p.fa JOIN m mb ON mb.file_no = p.fb
 """
+
+ARRIVAL_MERGE_SQL = """
+WITH k AS (SELECT k.*, f.modified_at FROM (""" + COPIES_SQL + """) k JOIN snapshot_files f USING (path)),
+w AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY modified_at, path, record_no) AS n FROM k)
+SELECT question_id, title, body, tags, creation_date, score, answer_count, view_count, favorite_count,
+       path AS source_path, record_no AS source_record
+FROM w WHERE n = 1
+"""
