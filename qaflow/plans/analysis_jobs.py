@@ -300,3 +300,13 @@ SELECT n.column_name, coalesce(s.non_null, 0)::BIGINT AS non_null, coalesce(s.di
        coalesce(t.type, 'string') AS type
 FROM n LEFT JOIN s USING (column_name) LEFT JOIN (""" + jobs.INFER_TYPES_SQL + """) t USING (column_name)
 """
+
+TAG_COMPONENTS_SQL = """
+WITH RECURSIVE t AS (""" + QUESTION_TAGS_SQL + """),
+v AS (SELECT DISTINCT tag FROM t),
+e AS (SELECT DISTINCT a.tag AS src, b.tag AS dst FROM t a JOIN t b ON a.row_id = b.row_id AND a.tag <> b.tag),
+r(tag, label) AS (SELECT tag, tag FROM v
+                  UNION SELECT e.dst, r.label FROM r JOIN e ON e.src = r.tag),
+c AS (SELECT tag, min(label) AS component FROM r GROUP BY tag)
+SELECT tag, component, (count(*) OVER (PARTITION BY component))::BIGINT AS size FROM c
+"""
