@@ -208,3 +208,7 @@ SELECT date_trunc('hour', make_timestamp(creation_date * 1000000)) AS created_ho
        count(DISTINCT question_id)::BIGINT AS questions
 FROM (""" + INGEST_ROWS_SQL + """) WHERE question_id IS NOT NULL AND creation_date IS NOT NULL GROUP BY ALL
 """
+
+EXPLODED_ITEMS_SQL = """
+SELECT run_id, page, pos, seq, CAST(item AS VARCHAR) AS item FROM (""" + ACCEPTED_ITEMS_SQL + """)
+"""
