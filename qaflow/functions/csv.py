@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 # matcher iterative on fields tens of thousands of characters long.
 CELL_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
-# Cell texts read as missing, the default missing-value spellings of the
-# reference's CSV reader: the empty string plus these 18 tokens.
+# Cell texts read as missing: the empty string plus the 18 usual missing-value
+# spellings of CSV readers.
 MISSING_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",

@@ -30,7 +30,7 @@ log = logging.getLogger("qaflow")
 
 FINAL_NAME = "qa_final.csv"
 
-# Copy order of the reference merge: file (folder order, then name), then record.
+# Copy order of the first-read merge: file (folder order, then name), then record.
 FIRST_READ = ["file_no", "record_no"]
 
 
