@@ -7,7 +7,9 @@ sends at most one row per map task to its reducer.
 
 ``with_position`` numbers rows 1..n in a total order without moving all rows
 into one task: a range shuffle sorts the rows, each partition is counted, and
-the (tiny) per-partition offsets are broadcast back.
+the (tiny) per-partition offsets are broadcast back.  The sorted rows are
+checkpointed first, so that the rows and the counts come from the same split:
+planned twice, a range shuffle may cut its ranges differently each time.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qaflow.session import shared_dir
+
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -43,6 +47,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
+    shared_dir(df.sparkSession)  # checkpoints need the shared folder to be set
+    ordered = ordered.checkpoint()
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
