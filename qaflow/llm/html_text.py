@@ -189,7 +189,7 @@ def main_text(page: str) -> str:
         points = 0.0 if heading else (1 + b.text.count(",") + min(len(b.text) / 100, 3)) * (1 - min(1, b.link_chars / len(b.text)))
         own = b.element.tag in ("p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6")
         for depth, e in enumerate(b.element.above() if own and b.element.parent else (b.element, *b.element.above())):
-            e.points += points / 2 ** depth
+            e.points += points * 0.5 ** depth
     best = max(elements.values(), key=Element.score)
     # Sections of one article share its points: the article is then the container.
     best = next((e for e in best.above() if e.tag in ("article", "main") and e.score() > 0), best)
