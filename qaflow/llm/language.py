@@ -68,17 +68,18 @@ def _frequencies(counts: DataFrame, key: str, languages: list[str], most: int) -
     """Smoothed log frequency of each key by language, for the ``most`` frequent keys of every language."""
     ranked = counts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key)))
     kept = ranked.where(F.col("place") <= most).select(key).distinct()
+    cells = counts.join(kept, key).select(key, "lang", "n").toArrow()
     table: dict[str, int] = {}
-    cells = [(table.setdefault(r[key], len(table)), languages.index(r.lang), r.n) for r in counts.join(kept, key).collect()]
+    rows = [table.setdefault(k, len(table)) for k in cells.column(key).to_pylist()]
+    columns = [languages.index(lang) for lang in cells.column("lang").to_pylist()]
     frequency = np.full((len(table), len(languages)), 0.5)
-    for row, column, n in cells:
-        frequency[row, column] += n
+    np.add.at(frequency, (rows, columns), cells.column("n").to_numpy())
     totals = np.array([dict(counts.groupBy("lang").agg(F.sum("n")).collect()).get(lang, 0) for lang in languages], float)
     return table, np.log(frequency / (totals + 0.5 * max(1, len(table)))).astype(np.float32)
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          rows: int = 12_000, words: int = 50_000, grams: int = 30_000) -> LanguageModel:
+          rows: int = 12_000, words: int = 20_000, grams: int = 20_000) -> LanguageModel:
     """Learn from about ``rows`` labelled documents, drawn by a hash of their id.
 
     ``words`` and ``grams`` bound what is kept for each language, so the model's size

@@ -98,8 +98,8 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     reach = float(np.sqrt(2 - 2 * least)) + 1e-9
     centroids = {}
     for group in distinct.groupBy("width").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels")).collect():
-        sample = hashed_sample(distinct.where(F.col("width") == group.width), "id", 20_000).select("vector").collect()
-        vectors = _unit(np.array([r.vector for r in sample]))
+        sample = hashed_sample(distinct.where(F.col("width") == group.width), "id", 20_000).select("vector").toArrow()
+        vectors = _unit(_matrix(sample.column("vector")))
         centroids[group.width] = spherical_kmeans(vectors, min(MOST_CELLS, -(-group.n // (group.labels * cell_vectors))))
     shared = spark.sparkContext.broadcast(centroids)
 

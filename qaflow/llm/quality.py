@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qaflow.llm.hashing import in_portions
 from qaflow.llm.text import WordMemo, crc32_remainder, hashed_sample, read_documents, strings
 from qaflow.sources.tables import table_path
 
@@ -49,24 +50,35 @@ def tokens(text: str) -> list[str]:
 
 
 def context_sums(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """For each token of the texts, and for its shape: occurrences and the sum of its neighbours' index vectors."""
-    memo = WordMemo({}, np.zeros((0, WIDTH), np.int64), index_vector, room=10_000)
-    rows, breaks = [], []
-    for text in texts:
-        found = memo.rows(tokens(text))
-        rows.append(found)
-        breaks.append(len(found))
-    flat = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-    text_of = np.repeat(np.arange(len(breaks)), breaks)
-    around = np.zeros((len(flat), WIDTH), np.int64)
-    for step in range(1, _WINDOW + 1):
-        same = (text_of[step:] == text_of[:-step])[:, None]
-        around[step:] += memo.table[flat[:-step]] * same
-        around[:-step] += memo.table[flat[step:]] * same
-    order = np.argsort(flat, kind="stable")
-    starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    sums = np.add.reduceat(around[order], starts, axis=0) if len(flat) else around
-    return list(memo), np.bincount(flat, minlength=len(memo)), sums
+    """For each token of the texts: its occurrences and the sum of its neighbours' index vectors."""
+    memo = WordMemo({}, np.zeros((0, WIDTH), np.int32), index_vector, room=10_000)
+    counts, sums = np.zeros(0, np.int64), np.zeros((0, WIDTH), np.int32)
+    for a, b in in_portions(texts, 1 << 18):
+        rows = [memo.rows(tokens(text)) for text in texts[a:b]]
+        flat, text_of = np.concatenate(rows), np.repeat(np.arange(b - a), [len(r) for r in rows])
+        around = np.zeros((len(flat), WIDTH), np.int32)
+        for step in range(1, _WINDOW + 1):
+            same = (text_of[step:] == text_of[:-step])[:, None]
+            around[step:] += memo.table[flat[:-step]] * same
+            around[:-step] += memo.table[flat[step:]] * same
+        order = np.argsort(flat, kind="stable")
+        starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
+        new = len(memo) - len(counts)
+        counts = np.concatenate([counts, np.zeros(new, np.int64)]) + np.bincount(flat, minlength=len(memo))
+        sums = np.concatenate([sums, np.zeros((new, WIDTH), np.int32)])
+        sums[flat[order][starts]] += np.add.reduceat(around[order], starts, axis=0)
+    return list(memo), counts, sums
+
+
+def with_shapes(names: list[str], counts: np.ndarray, sums: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The tokens met more than once, and the shapes of all tokens with the sums over theirs."""
+    place: dict[str, int] = {}
+    shape_of = np.fromiter((place.setdefault(shape(name), len(place)) for name in names), np.int64, len(names))
+    shape_sums = np.zeros((len(place), WIDTH), np.int64)
+    np.add.at(shape_sums, shape_of, sums)
+    often = np.flatnonzero(counts > 1)
+    return ([*(names[i] for i in often), *place], np.concatenate([counts[often], np.bincount(shape_of, counts, len(place)).astype(np.int64)]),
+            np.concatenate([sums[often], shape_sums]))
 
 
 @dataclass(frozen=True)
@@ -121,7 +133,7 @@ def fit_temperature(logits: np.ndarray, y: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))]) if len(y) else 1.0
 
 
-def train(documents: DataFrame, labels: DataFrame, rows: int = 8_000, words: int = 30_000) -> QualityModel:
+def train(documents: DataFrame, labels: DataFrame, rows: int = 8_000, words: int = 12_000) -> QualityModel:
     """Learn ``labels.quality`` (1 good, 0 bad) from about ``rows`` labelled documents, drawn by a hash of their id.
 
     ``words`` bounds the vocabulary.  Labels that are null or neither 0 nor 1 are left
@@ -134,22 +146,18 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = 8_000, words: int
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, counts, vectors = context_sums(strings(batch.column(0)))
-            shapes = [shape(name) for name in names]
-            keys = names + shapes
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(np.concatenate([counts, counts])),
-                 pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate([vectors, vectors]).ravel()), WIDTH).cast(pa.list_(pa.int64()))],
-                ["token", "n", "around"])
+            names, counts, vectors = with_shapes(*context_sums(strings(batch.column(0))))
+            around = pa.FixedSizeListArray.from_arrays(pa.array(vectors.astype(np.int64).ravel()), WIDTH).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(counts), around], ["token", "n", "around"])
 
     found = (sample.select("text").mapInArrow(sums, "token string, n bigint, around array<bigint>").groupBy("token")
-             .agg(F.sum("n").alias("n"), F.array(*[F.sum(F.col("around")[i]) for i in range(WIDTH)]).alias("around"))
-             .orderBy(F.desc("n"), "token").limit(words).collect())
-    vectors = np.array([r.around for r in found], np.float32).reshape(len(found), WIDTH)
+             .agg(F.sum("n").alias("n"), *[F.sum(F.col("around")[i]).cast("float").alias(f"v{i}") for i in range(WIDTH)])
+             .orderBy(F.desc("n"), "token").limit(words).toArrow())
+    vectors = np.stack([found.column(f"v{i}").to_numpy() for i in range(WIDTH)], axis=1)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     width = 2 * WIDTH + 1
     blank = (np.zeros((width, 1)), np.zeros(1), np.zeros(1), 0.0)
-    model = QualityModel({r.token: i for i, r in enumerate(found)}, vectors, blank, np.zeros(width), np.ones(width), 1.0)
+    model = QualityModel({token: i for i, token in enumerate(found.column("token").to_pylist())}, vectors, blank, np.zeros(width), np.ones(width), 1.0)
     rows_seen = _features(sample, model, ["quality", "draw"]).collect()  # at most about ``rows`` short rows
     sample.unpersist()
     rows_seen.sort(key=lambda r: (r.draw, r.features))

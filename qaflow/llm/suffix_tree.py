@@ -154,8 +154,9 @@ def grow_tree(grams: DataFrame, contexts: int = 20_000, least: int = 50, diverge
     chosen = counts.sparkSession.createDataFrame(sorted(wanted), "size int, context bigint")
     # At most DEPTH + 1 contexts for each kept one, with 256 next bytes each.
     table: dict[bytes, dict[int, int]] = {b"": {}}
-    for r in counts.join(F.broadcast(chosen), ["size", "context"]).collect():
-        table.setdefault(r.context.to_bytes(DEPTH, "big")[DEPTH - r["size"]:], {})[r.next] = r.n
+    found = counts.join(F.broadcast(chosen), ["size", "context"]).select("size", "context", "next", "n").toArrow()
+    for size, context, symbol, n in zip(*(column.to_numpy().tolist() for column in found.columns), strict=True):
+        table.setdefault(context.to_bytes(DEPTH, "big")[DEPTH - size:], {})[symbol] = n
     return build_automaton(table)
 
 
