@@ -43,7 +43,7 @@ class LanguageModel:
                     rows.append(row)
                     break
             at += 1
-        return self.gram_scores[rows].mean(axis=0) if rows else np.zeros(len(self.languages))
+        return np.add.reduce(self.gram_scores.take(rows, axis=0)) / len(rows) if rows else np.zeros(len(self.languages))
 
     def scorer(self) -> WordMemo:
         return WordMemo(self.words, self.word_scores, self.unseen)
@@ -57,7 +57,8 @@ def predict(model: LanguageModel, memo: WordMemo, text: str) -> tuple[str, float
     words = _LETTERS.findall(text.lower())
     if not words or not model.languages:
         return UNKNOWN, 0.0
-    total = memo.table[memo.rows(words)].sum(axis=0) / math.sqrt(len(words))
+    rows = memo.rows(words)     # first, since new words can enlarge the table
+    total = memo.table[rows].sum(axis=0) / math.sqrt(len(words))
     memo.trim()
     belief = np.exp(total - total.max())
     best = int(belief.argmax())
@@ -79,7 +80,7 @@ def _frequencies(counts: DataFrame, key: str, languages: list[str], most: int) -
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          rows: int = 12_000, words: int = 20_000, grams: int = 20_000) -> LanguageModel:
+          rows: int = 12_000, words: int = 50_000, grams: int = 20_000) -> LanguageModel:
     """Learn from about ``rows`` labelled documents, drawn by a hash of their id.
 
     ``words`` and ``grams`` bound what is kept for each language, so the model's size

@@ -247,3 +247,12 @@ def test_main_text(spark):
     assert texts[2] == texts[3] == texts[4] == texts[9] == ""
     assert texts[5].startswith("Long text") and "One" not in texts[5]
     assert (texts[6], texts[8]) == ("just text", "deep") and texts[7].startswith("a < b")
+
+
+def test_a_memo_outgrows_its_table_and_forgets():
+    from qaflow.llm.text import WordMemo
+    memo = WordMemo({"a": 0}, np.ones((1, 2)), lambda word: np.full(2, float(word)), room=5)
+    rows = memo.rows(["a", *map(str, range(20)), "3"])
+    assert memo.table[rows][:, 0].tolist() == [1.0, *range(20), 3.0]
+    memo.trim()
+    assert memo == {"a": 0} and memo.table[memo.rows(["7", "a"])][:, 1].tolist() == [7.0, 1.0]
