@@ -22,9 +22,11 @@ def envelope(body: Column) -> Column:
 def page_state(status: Column, body: Column, env: Column) -> Column:
     """http_error, bad_json, no_items, empty or ok, tested in that order."""
     keys = F.json_object_keys(body)
+    # As the only element of an array the body is read to its end, so text after the object shows.
+    whole = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
     items = env.getField("items")
     return (F.when(status.isNull() | (status != 200), F.lit(HTTP_ERROR))
-            .when(keys.isNull(), F.lit(BAD_JSON))
+            .when(keys.isNull() | ~whole, F.lit(BAD_JSON))
             .when(~F.array_contains(keys, "items"), F.lit(NO_ITEMS))
             .when(items.isNull() | (F.size(items) == 0), F.lit(EMPTY))
             .otherwise(F.lit(OK)))

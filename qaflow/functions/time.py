@@ -16,6 +16,21 @@ def creation_time(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(epoch_seconds)
 
 
+def utc_date(epoch_seconds: Column) -> Column:
+    """The UTC calendar day of an epoch-second value, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / 86_400).cast("int"))
+
+
+def utc_hour(epoch_seconds: Column) -> Column:
+    """The UTC hour of the day (0 to 23), whatever the session time zone."""
+    return F.pmod(F.floor(epoch_seconds / 3_600), F.lit(24)).cast("int")
+
+
+def hour_start(epoch_seconds: Column) -> Column:
+    """The instant at which the value's UTC hour began."""
+    return F.timestamp_seconds(F.floor(epoch_seconds / 3_600) * 3_600)
+
+
 def utc_text(ts: Column) -> Column:
     """YYYY-MM-DD HH:MM:SS in UTC, independent of the session time zone."""
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")

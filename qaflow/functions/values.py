@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number: optional sign and digits, optionally a point and only zeros ("12.0").
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
 # Decimal number with an optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Boolean spellings of the snapshot files.
 BOOLEAN_WORDS = ["True", "False"]
 
 
 def to_bigint(text: Column) -> Column:
     """Whole-number text as bigint ("12.0" reads as 12); anything else is null."""
-    digits = F.regexp_replace(text, r"\.0+$", "")
+    digits = F.regexp_replace(text, r"\.0+\z", "")
     return F.when(text.rlike(WHOLE_NUMBER), digits.try_cast("bigint"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qaflow.functions.tags import distinct_tags
+from qaflow.functions.time import utc_date
 from qaflow.operators.dedup import with_position
 
 
@@ -34,7 +35,7 @@ def tag_counts(rows: DataFrame) -> DataFrame:
 
 def month_of(epoch_seconds) -> F.Column:
     """First day of the UTC calendar month of an epoch-second value."""
-    return F.trunc(F.to_date(F.timestamp_seconds(epoch_seconds)), "month")
+    return F.trunc(utc_date(epoch_seconds), "month")
 
 
 def monthly_tag_counts(rows: DataFrame) -> DataFrame:

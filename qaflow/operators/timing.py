@@ -10,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qaflow.functions.time import utc_date, utc_hour
+
 # Working-week hours for the procrastination index: Monday to Friday, 09:00-17:59 UTC.
 WORK_DAYS = (1, 2, 3, 4, 5)
 WORK_HOURS = range(9, 18)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("creation_date").isNotNull()).withColumn("_ts", F.timestamp_seconds("creation_date"))
+    return rows.where(F.col("creation_date").isNotNull()).select(
+        "*", utc_date(F.col("creation_date")).alias("_day"), utc_hour(F.col("creation_date")).alias("_hour"))
 
 
 def daily_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """created_day, questions, running_total for every UTC day from the first to the last."""
-    per_day = (_dated(rows).groupBy(F.to_date("_ts").alias("created_day"))
+    per_day = (_dated(rows).groupBy(F.col("_day").alias("created_day"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("questions")))
     span = per_day.agg(F.min("created_day").alias("lo"), F.max("created_day").alias("hi")).first()
     if span.lo is None:
@@ -39,8 +42,8 @@ def daily_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
 def weekday_hour_counts(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """All 168 (weekday 1=Monday..7, hour 0..23) cells with questions and their share."""
     dated = _dated(rows)
-    counts = (dated.groupBy((F.weekday("_ts") + 1).cast("int").alias("weekday"),
-                            F.hour("_ts").cast("int").alias("hour_of_day"))
+    counts = (dated.groupBy((F.weekday("_day") + 1).cast("int").alias("weekday"),
+                            F.col("_hour").alias("hour_of_day"))
               .agg(F.count(F.lit(1)).alias("questions")))
     total = dated.count()
     cells = spark.range(7 * 24).select((F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"),
@@ -60,9 +63,9 @@ def procrastination_index(rows: DataFrame) -> DataFrame:
     values above 1 mean people ask while they are supposed to be working.
     """
     dated = _dated(rows)
-    in_work = (F.weekday("_ts") + 1).isin(list(WORK_DAYS)) & F.hour("_ts").isin(list(WORK_HOURS))
+    in_work = (F.weekday("_day") + 1).isin(list(WORK_DAYS)) & F.col("_hour").isin(list(WORK_HOURS))
     expected = len(WORK_DAYS) * len(WORK_HOURS) / 168.0
-    per_month = dated.groupBy(F.trunc(F.to_date("_ts"), "month").alias("created_month")).agg(
+    per_month = dated.groupBy(F.trunc(F.col("_day"), "month").alias("created_month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("questions"),
         F.count(F.when(in_work, 1)).cast("bigint").alias("work_hour_questions"))
     share = F.col("work_hour_questions") / F.col("questions")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qaflow import fs, schemas
+from qaflow.functions.time import hour_start
 from qaflow.operators import snapshots as snap
 from qaflow.operators.dedup import first_copies
 from qaflow.plans import consolidate as cons
@@ -80,9 +81,9 @@ def read_merged(spark: SparkSession, output: str) -> DataFrame:
 def hourly_questions_stream(records: DataFrame) -> DataFrame:
     """created_hour, questions: distinct question ids per UTC creation hour (complete mode)."""
     keyed = records.where(F.col("question_id").isNotNull() & F.col("creation_date").isNotNull())
-    first = keyed.select("question_id", "creation_date").dropDuplicates(["question_id"])
-    hour = F.date_trunc("hour", F.timestamp_seconds("creation_date")).alias("created_hour")
-    return first.groupBy(hour).agg(F.count(F.lit(1)).cast("bigint").alias("questions"))
+    hour = hour_start(F.col("creation_date")).alias("created_hour")
+    first = keyed.select("question_id", hour).dropDuplicates(["question_id", "created_hour"])
+    return first.groupBy("created_hour").agg(F.count(F.lit(1)).cast("bigint").alias("questions"))
 
 
 def run_hourly_stream(records_stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
