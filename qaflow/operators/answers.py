@@ -64,11 +64,20 @@ def accepted_delay(questions: DataFrame, answers: DataFrame) -> DataFrame:
     dated = (questions.where(F.col("question_id").isNotNull() & F.col("creation_date").isNotNull())
              .select("question_id", "creation_date"))
     target = dated.join(accepted, "question_id")
-    earlier = (answers.select("question_id", "answer_id", F.col("creation_date").alias("_at"))
-               .join(target.select("question_id", "accepted_answer_id", "accepted_at"), "question_id")
-               .where((F.col("_at") < F.col("accepted_at"))
-                      | ((F.col("_at") == F.col("accepted_at")) & (F.col("answer_id") < F.col("accepted_answer_id"))))
-               .groupBy("question_id").agg(F.count(F.lit(1)).alias("_before")))
+    # Answers of earlier minutes are counted per minute before the join; only those of the accepted
+    # answer's own minute are compared one by one, so a question's answers never meet in one task.
+    minute = F.floor(F.col("_at") / 60)
+    placed = answers.select("question_id", "answer_id", F.col("creation_date").alias("_at")).withColumn("_minute", minute)
+    wanted = target.select("question_id", "accepted_answer_id", "accepted_at",
+                           F.floor(F.col("accepted_at") / 60).alias("_accepted_minute"))
+    before = (placed.groupBy("question_id", "_minute").agg(F.count(F.lit(1)).alias("_n"))
+              .join(wanted, "question_id").where(F.col("_minute") < F.col("_accepted_minute"))
+              .select("question_id", "_n"))
+    same = (placed.join(wanted.withColumnRenamed("_accepted_minute", "_minute"), ["question_id", "_minute"])
+            .where((F.col("_at") < F.col("accepted_at"))
+                   | ((F.col("_at") == F.col("accepted_at")) & (F.col("answer_id") < F.col("accepted_answer_id"))))
+            .select("question_id", F.lit(1).cast("bigint").alias("_n")))
+    earlier = before.unionByName(same).groupBy("question_id").agg(F.sum("_n").alias("_before"))
     return (target.join(earlier, "question_id", "left")
             .select("question_id", "accepted_answer_id",
                     (F.col("accepted_at") - F.col("creation_date")).cast("bigint").alias("delay_seconds"),
@@ -90,11 +99,12 @@ def answer_count_check(questions: DataFrame, answers: DataFrame) -> DataFrame:
     qs = (questions.where(F.col("question_id").isNotNull())
           .select("question_id", F.col("answer_count").alias("recorded"),
                   (F.unix_seconds("captured_at") + 60).alias("_until")))
-    joined = answers.select("question_id", F.col("creation_date").alias("_at")).join(
-        qs.select("question_id", "_until"), "question_id")
-    per_q = joined.groupBy("question_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(F.col("_at") < F.col("_until"), 1)).alias("_by"))
+    # Capture ends fall on whole minutes, so answers are counted per minute before they meet their question.
+    per_minute = (answers.groupBy("question_id", F.floor(F.col("creation_date") / 60).alias("_minute"))
+                  .agg(F.count(F.lit(1)).alias("_answers")))
+    per_q = (per_minute.join(qs.select("question_id", "_until"), "question_id").groupBy("question_id")
+             .agg(F.sum("_answers").alias("_n"),
+                  F.sum(F.when(F.col("_minute") * 60 < F.col("_until"), F.col("_answers"))).alias("_by")))
     out = qs.join(per_q, "question_id", "left")
     fetched = F.coalesce("_n", F.lit(0)).cast("bigint")
     by_capture = F.when(F.col("_until").isNotNull(), F.coalesce("_by", F.lit(0))).cast("bigint")

@@ -95,7 +95,12 @@ def view_count_quantiles(rows: DataFrame, probabilities=(0.5, 0.9, 0.99), accura
 
 def owner_user_id(owner: Column) -> Column:
     """user_id of an owner object in Python-literal or JSON spelling; null when absent or unreadable."""
-    return F.from_json(owner, "user_id bigint", LITERAL_OPTIONS).getField("user_id")
+    # Python's words for missing and truth values, where a value stands; only the id is read, so
+    # the same words inside a name do no harm.
+    text = owner
+    for word, spelled in [("None", "null"), ("True", "true"), ("False", "false")]:
+        text = F.regexp_replace(text, rf"([:,\[]\s*){word}(?=\s*[,}}\]])", f"$1{spelled}")
+    return F.from_json(text, "user_id bigint", LITERAL_OPTIONS).getField("user_id")
 
 
 def askers(rows: DataFrame, owner_col: str) -> DataFrame:

@@ -123,7 +123,9 @@ def scan_snapshots(files: DataFrame, records: DataFrame, folders=DEFAULT_FOLDERS
         "path", "file_no", "header", "header_cells", "captured_at", "modified_at")
     data = (records.where(F.col("record_no") >= 1)
             .join(with_header, "path")
-            .withColumn("cells", csvf.value_cells(F.col("text")))
+            # Exploding a list of one keeps the split a step of its own: filters on the cells are not
+            # moved below it, where each record would be split a second time.
+            .withColumn("cells", F.explode(F.array(csvf.value_cells(F.col("text")))))
             .withColumn("n_cells", F.size("cells").cast("int"))
             .withColumn("quarantined", F.col("n_cells") > F.col("header_cells")))
     return SnapshotScan(manifest, n_files, data)

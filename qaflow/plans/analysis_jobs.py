@@ -1,7 +1,7 @@
 """Analysis jobs over the consolidated dataset and its copies, one per named query.
 
 Each job takes a session and a landing folder and returns a DataFrame.  The
-dataset is built once per job by ``jobs.dataset`` (checkpointed in the shared
+dataset's columns that a job needs are built once (checkpointed in the shared
 folder) and then read by the analysis operators.
 """
 
@@ -21,7 +21,7 @@ from qaflow.plans import page_jobs
 
 
 def _rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return jobs.dataset_rows(spark, sf_dir)
+    return jobs.dataset_columns(spark, sf_dir)
 
 
 # --- tags ------------------------------------------------------------------------------------

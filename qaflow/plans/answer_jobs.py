@@ -38,34 +38,34 @@ def latest_answer_versions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def question_answer_stats_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer count, accepted answer, best score and first answer time of every question."""
-    return an.question_answer_stats(jobs.dataset_rows(spark, sf_dir), current_answers(spark, sf_dir))
+    return an.question_answer_stats(jobs.dataset_columns(spark, sf_dir), current_answers(spark, sf_dir))
 
 
 def answer_delay_per_question_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seconds from each answered question's creation to its first answer."""
-    return an.answer_delays(jobs.dataset_rows(spark, sf_dir), current_answers(spark, sf_dir))
+    return an.answer_delays(jobs.dataset_columns(spark, sf_dir), current_answers(spark, sf_dir))
 
 
 def answer_delay_percentiles_by_tag_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate median and 90th percentile first-answer delay per tag."""
-    rows = jobs.dataset_rows(spark, sf_dir)
+    rows = jobs.dataset_columns(spark, sf_dir)
     delays = an.answer_delays(rows, current_answers(spark, sf_dir))
     return an.delay_percentiles_by_tag(delays, analysis_jobs.tag_of_questions(rows))
 
 
 def accepted_answer_delay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delay to the accepted answer and that answer's place among the question's answers."""
-    return an.accepted_delay(jobs.dataset_rows(spark, sf_dir), current_answers(spark, sf_dir))
+    return an.accepted_delay(jobs.dataset_columns(spark, sf_dir), current_answers(spark, sf_dir))
 
 
 def answer_count_check_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recorded answer counts against the answers fetched, up to each copy's capture minute."""
-    return an.answer_count_check(jobs.dataset_rows(spark, sf_dir), current_answers(spark, sf_dir))
+    return an.answer_count_check(jobs.dataset_columns(spark, sf_dir), current_answers(spark, sf_dir))
 
 
 def orphan_answers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to questions that no snapshot holds."""
-    return an.orphans(jobs.dataset_rows(spark, sf_dir), current_answers(spark, sf_dir))
+    return an.orphans(jobs.dataset_columns(spark, sf_dir), current_answers(spark, sf_dir))
 
 
 def top_answerers_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from qaflow.functions.time import creation_time, utc_text
 from qaflow.operators import snapshots as snap
 from qaflow.operators.dedup import first_copies, newest_first_order, with_position
 from qaflow.plans import consolidate as cons
-from qaflow.session import new_work_dir
+from qaflow.session import new_work_dir, shared_dir
 from qaflow.sources import tables
 
 
@@ -45,9 +45,23 @@ def dataset(spark: SparkSession, sf_dir: str, order: str = "first",
     return cons.Dataset(positioned, copies.union_names, copies.extra), scan
 
 
-def dataset_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows of the consolidated dataset, for analyses that need no file output."""
-    return dataset(spark, sf_dir)[0].rows
+# The small columns of a question, enough for counts and times.
+FIGURES = ["question_id", "tags", "creation_date", "score", "answer_count", "view_count", "favorite_count",
+           "captured_at"]
+
+
+def dataset_columns(spark: SparkSession, sf_dir: str, columns: list[str] = FIGURES) -> DataFrame:
+    """The given columns of the consolidated dataset, without places: only they travel with each copy."""
+    copies = cons.typed_copies(snapshot_scan(spark, sf_dir), text_of="none").rows
+    payload = [c for c in columns if c != "question_id"]
+    best = first_copies(copies, "question_id", cons.FIRST_READ, payload).select(*columns)
+    shared_dir(spark)  # checkpoints need the shared folder to be set
+    return best.checkpoint()   # analyses read the rows several times
+
+
+def placed_rows(spark: SparkSession, sf_dir: str, columns: list[str]) -> DataFrame:
+    """``dataset_columns`` with each row's place, newest first."""
+    return with_position(dataset_columns(spark, sf_dir, columns), newest_first_order())
 
 
 # --- files and cells -------------------------------------------------------------------------
@@ -138,9 +152,13 @@ def dataset_shape_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- the dataset -----------------------------------------------------------------------------
 
 def consolidate_snapshots_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge all snapshots (first copy read wins), write data/qa_final.csv and report."""
+    """Merge all snapshots (first copy read wins), write data/qa_final.csv and report.
+
+    Records with more cells than their header are written beside it, as ``quarantined_records``.
+    """
     ds, scan = dataset(spark, sf_dir)
     work = new_work_dir(spark, "consolidate")
+    snap.quarantine_rows(scan).write.parquet(f"{work}/quarantined_records")
     cons.write_dataset(spark, ds, work)
     cons.report(ds, scan)
     return ds.result()
@@ -156,25 +174,25 @@ def consolidate_freshest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def newest_first_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each dataset row's place, newest creation date first."""
-    return dataset_rows(spark, sf_dir).select("question_id", "creation_date", "position")
+    return placed_rows(spark, sf_dir, ["question_id", "creation_date"])
 
 
 def preview_newest_job(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The n newest questions of the dataset."""
-    return (dataset_rows(spark, sf_dir).where(F.col("position") <= n)
+    return (placed_rows(spark, sf_dir, ["question_id", "title", "creation_date", "score"]).where(F.col("position") <= n)
             .select("position", "question_id", "title", "creation_date", "score"))
 
 
 def creation_time_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each question's creation date as a timestamp and as UTC text."""
-    rows = dataset_rows(spark, sf_dir).where(F.col("creation_date").isNotNull())
+    rows = dataset_columns(spark, sf_dir, ["question_id", "creation_date"]).where(F.col("creation_date").isNotNull())
     created = creation_time(F.col("creation_date"))
     return rows.select("question_id", created.alias("created_at"), utc_text(created).alias("created_text"))
 
 
 def parse_tags_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per question and tag, in list order."""
-    rows = dataset_rows(spark, sf_dir)
+    rows = dataset_columns(spark, sf_dir, ["question_id", "tags"])
     return (rows.select("question_id", F.posexplode(parse_tags(F.col("tags"))).alias("pos", "tag"))
             .select("question_id", F.col("pos").cast("int"), "tag"))
 

@@ -10,19 +10,19 @@ from qaflow.plans import jobs
 
 def answered_forecast_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probability that each recent question gets an answer, learned from older questions."""
-    return ml.answered_forecast(jobs.dataset_rows(spark, sf_dir))
+    return ml.answered_forecast(jobs.dataset_columns(spark, sf_dir, [*jobs.FIGURES, "title", "body"]))
 
 
 def question_clusters_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A k-means cluster for every question, from its title words and tags."""
-    return ml.question_clusters(jobs.dataset_rows(spark, sf_dir))
+    return ml.question_clusters(jobs.dataset_columns(spark, sf_dir, ["question_id", "title", "tags"]))
 
 
 def title_keywords_tfidf_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten title words most typical of each tag."""
-    return ml.title_keywords(jobs.dataset_rows(spark, sf_dir))
+    return ml.title_keywords(jobs.dataset_columns(spark, sf_dir, ["question_id", "title", "tags"]))
 
 
 def tag_volume_forecast_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Next month's question count per tag, with last month's forecast against what happened."""
-    return ml.tag_volume_forecast(jobs.dataset_rows(spark, sf_dir))
+    return ml.tag_volume_forecast(jobs.dataset_columns(spark, sf_dir))

@@ -58,18 +58,24 @@ def quota_usage_per_run_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_runs_job(spark: SparkSession, sf_dir: str, max_records: int = pg.DEFAULT_MAX_RECORDS) -> DataFrame:
-    """Write one raw snapshot per run into a fresh working folder and return the kept records."""
-    out = new_work_dir(spark, "ingest")
+    """Write one raw snapshot per run and return the kept records.
+
+    The working folder belongs to the landed pages as they are, so a restart finds the finished files.
+    """
+    out = tables.stable_work_dir(spark, "ingest", sf_dir, ["api_pages"], str(max_records))
     rows, _ = ing.ingest(spark, tables.read_api_pages(spark, sf_dir), out, max_records)
     return rows
 
 
-def write_snapshot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write each run's snapshot file, named after its page-1 request minute; one row per file."""
+def write_snapshot_job(spark: SparkSession, sf_dir: str, at=ing.FIRST_REQUEST) -> DataFrame:
+    """Write each run's snapshot file; one row per file.
+
+    ``at`` is the time in the file names: each run's page-1 request, a timestamp for all, or None for now.
+    """
     out = new_work_dir(spark, "snapshots")
     flow = _flow(spark, sf_dir)
     flow.items = pg.with_entries(flow.items).checkpoint()
-    summary = ing.write_snapshots(spark, flow, out, at=ing.FIRST_REQUEST)
+    summary = ing.write_snapshots(spark, flow, out, at=at)
     return summary.select("run_id", "file_name", "n_rows", "n_columns")
 
 

@@ -3,8 +3,8 @@
 Each job starts its streaming query with an ``availableNow`` trigger over the
 landed table, waits until everything that has landed is processed, and
 returns the output table read back.  The checkpoint and output folders are
-named after the landing folder inside the shared folder, so running a job
-again resumes from its checkpoint instead of starting over.
+named after the landed files inside the shared folder, so running a job
+again on the same files resumes from its checkpoint instead of starting over.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qaflow import schemas
-from qaflow.plans.dataset_files import stable_work_dir
 from qaflow.sources import tables
 from qaflow.streaming import files_stream as fst
 from qaflow.streaming import pages_stream as pst
@@ -20,7 +19,7 @@ from qaflow.streaming import pages_stream as pst
 
 def stream_ingest_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted records of all runs, emitted by the streaming ingest as pages land."""
-    work = stable_work_dir(spark, "stream-ingest", sf_dir)
+    work = tables.stable_work_dir(spark, "stream-ingest", sf_dir, ["api_pages"])
     query = pst.run_ingest_stream(tables.read_table_stream(spark, sf_dir, "api_pages", schemas.API_PAGES),
                                   f"{work}/records", f"{work}/checkpoint")
     query.awaitTermination()
@@ -29,7 +28,7 @@ def stream_ingest_pages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_consolidate_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First-arrived copy of each question, merged by the streaming file merge."""
-    work = stable_work_dir(spark, "stream-merge", sf_dir)
+    work = tables.stable_work_dir(spark, "stream-merge", sf_dir, ["snapshot_files", "snapshot_records"])
     records = tables.read_table_stream(spark, sf_dir, "snapshot_records",
                                        schemas.SNAPSHOT_RECORDS)
     query = fst.run_consolidate_stream(spark, records, tables.read_snapshot_files(spark, sf_dir),
@@ -40,7 +39,7 @@ def stream_consolidate_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_hourly_questions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct questions per creation hour, counted by a streaming query over accepted records."""
-    work = stable_work_dir(spark, "stream-hourly", sf_dir)
+    work = tables.stable_work_dir(spark, "stream-hourly", sf_dir, ["api_pages"])
     pages = tables.read_table_stream(spark, sf_dir, "api_pages", schemas.API_PAGES)
     records = pst.records_of(pst.accepted_pages_stream(pages))
     query = fst.run_hourly_stream(records, f"{work}/hourly", f"{work}/checkpoint")

@@ -10,9 +10,14 @@ A landing folder holds one Parquet dataset per table:
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+import qaflow
 from qaflow import fs, schemas
+from qaflow.session import shared_dir
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,6 +38,21 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stable_work_dir(spark: SparkSession, label: str, folder: str, names: list[str], key: str = "") -> str:
+    """A work folder named after the files of its input tables and the library version.
+
+    A rerun after a stop finds its own progress; changed tables or a newer
+    version of the code start afresh.
+    """
+    digest = hashlib.sha1(f"{qaflow.__version__}|{folder}|{key}".encode())
+    for name in names:
+        files = spark.read.parquet(table_path(folder, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("h")).first()
+        digest.update(f"|{name}|{state.n}|{state.h}".encode())
+    return f"{shared_dir(spark)}/{label}-{digest.hexdigest()[:12]}"
+
+
 def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(spark.read.schema(schemas.API_PAGES).parquet(table_path(folder, "api_pages")))
 

@@ -24,7 +24,7 @@ def test_discover_order(spark, folder):
 
 def test_first_copy_wins(spark, folder):
     expected = brute.first_copies(brute.copies(folder))
-    rows = jobs.dataset_rows(spark, folder).collect()
+    rows = jobs.dataset(spark, folder)[0].rows.collect()
     assert len(rows) == len(expected)
     pos = brute.positions(expected)
     for r in rows:
@@ -68,11 +68,11 @@ def test_shape(spark, folder):
 
 
 def test_result_does_not_depend_on_partitions(spark, small_dir):
-    before = sorted(jobs.dataset_rows(spark, small_dir).select("question_id", "position").collect(),
+    before = sorted(jobs.dataset(spark, small_dir)[0].rows.select("question_id", "position").collect(),
                     key=lambda r: r.position)
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
-        after = sorted(jobs.dataset_rows(spark, small_dir).select("question_id", "position").collect(),
+        after = sorted(jobs.dataset(spark, small_dir)[0].rows.select("question_id", "position").collect(),
                        key=lambda r: r.position)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
@@ -80,7 +80,7 @@ def test_result_does_not_depend_on_partitions(spark, small_dir):
 
 
 def test_ids_unique(spark, small_dir):
-    rows = jobs.dataset_rows(spark, small_dir)
+    rows = jobs.dataset(spark, small_dir)[0].rows
     assert rows.count() == rows.select("question_id").distinct().count()
     assert rows.where(F.col("position").isNull()).count() == 0
 

@@ -30,7 +30,7 @@ def test_dataset_file_round_trip(spark, odd_dir, tmp_path):
         want = expected[line_no]
         assert cells[qid_at] == ("" if want.question_id is None else str(want.question_id))
         assert cells[title_at] == (want.title or "")
-    loaded = {r.question_id: r for r in dfj.typed_view(dfj.read_dataset_file(spark, path, ds.union_names)).collect()}
+    loaded = {r.question_id: r for r in dfj.typed_view(dfj.read_dataset_file(spark, path)).collect()}
     for r in ds.rows.collect():
         got = loaded[r.question_id]
         assert (got.title, got.body, got.score) == (r.title, r.body, r.score)
@@ -56,7 +56,7 @@ def test_collect_without_runs_equals_consolidate(spark, small_dir, tmp_path):
                                      tables.read_snapshot_records(spark, small_dir), str(tmp_path))
     got = sorted((r.question_id or -1, r.source, r.source_record, r.position) for r in ds.rows.collect())
     want = sorted((r.question_id or -1, r.source_path, r.source_record, r.position)
-                  for r in jobs.dataset_rows(spark, small_dir).collect())
+                  for r in jobs.dataset(spark, small_dir)[0].rows.collect())
     assert got == want
 
 
@@ -84,3 +84,33 @@ def test_upsert_adds_only_missing(spark, small_dir, tmp_path):
     assert added2 == 0 and rows2.count() == before
     ids = [r.question_id for r in rows2.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_real_folder_is_merged_and_loaded_by_path(spark, tmp_path):
+    # Made-up snapshots; two of the columns differ only in case.
+    (tmp_path / "data").mkdir()
+    (tmp_path / "qa_raw_2_20260101_1200.csv").write_text("question_id,title,Note\n1,first,a\n2,second,b\n")
+    (tmp_path / "data" / "qa_raw_2_20260102_1200.csv").write_text("question_id,title,note\n2,later,c\n3,third,d\n")
+    ds = dfj.consolidate_folder(spark, str(tmp_path))
+    assert ds.union_names == ["question_id", "title", "Note", "note"]
+    loaded = dfj.read_dataset_file(spark, str(tmp_path / "data" / "qa_final.csv"))
+    assert [tuple(r) for r in loaded.collect()] == [
+        (1, "first", "a", None), (2, "second", "b", None), (3, "third", None, "d")]
+    assert [r.title for r in dfj.typed_view(loaded).collect()] == ["first", "second", "third"]
+    # Merging again replaces the file as a whole.
+    dfj.consolidate_folder(spark, str(tmp_path))
+    assert dfj.read_dataset_file(spark, str(tmp_path / "data" / "qa_final.csv")).count() == 3
+
+
+def test_work_folder_follows_the_content_of_its_tables(spark, tmp_path):
+    table = str(tmp_path / "t.parquet")
+    spark.range(3).write.parquet(table)
+    first = tables.stable_work_dir(spark, "x", str(tmp_path), ["t"])
+    assert tables.stable_work_dir(spark, "x", str(tmp_path), ["t"]) == first
+    spark.range(4).write.mode("append").parquet(table)
+    assert tables.stable_work_dir(spark, "x", str(tmp_path), ["t"]) != first
+
+
+def test_each_record_is_split_once(spark, small_dir):
+    plan = jobs.snapshot_scan(spark, small_dir).accepted.select("cells")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("-1.#QNAN") == 1   # a missing-value spelling, looked for in each data cell

@@ -15,7 +15,7 @@ from qaflow.plans import jobs
 
 
 def test_answered_forecast_beats_base_rate(spark, data_root):
-    rows = jobs.dataset_rows(spark, os.path.join(data_root, "sf0.01"))
+    rows = jobs.dataset(spark, os.path.join(data_root, "sf0.01"))[0].rows
     usable = rows.where(F.col("question_id").isNotNull() & F.col("creation_date").isNotNull()
                         & F.col("answer_count").isNotNull())
     cut = int(ml.DEFAULT_SPLIT.timestamp())
@@ -68,7 +68,7 @@ def test_title_keywords_brute_force(spark):
 
 
 def test_every_question_gets_one_cluster(spark, small_dir):
-    rows = jobs.dataset_rows(spark, small_dir)
+    rows = jobs.dataset(spark, small_dir)[0].rows
     clusters = ml.question_clusters(rows, k=4)
     n = rows.where(F.col("question_id").isNotNull()).count()
     assert clusters.count() == n

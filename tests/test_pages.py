@@ -15,6 +15,7 @@ from qaflow import schemas
 from qaflow.operators import pages as pg
 from qaflow.plans import ingest as ing
 from qaflow.plans import page_jobs
+from qaflow.sinks.csv_text import FileExistsRefused
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -120,6 +121,42 @@ def test_snapshot_file_round_trip(spark, tmp_path):
     assert again.count() == 0
 
 
+def test_runs_with_the_same_file_name_all_keep_their_file(spark, tmp_path):
+    # Made-up runs: equal counts and minutes, bodies of equal and different length.
+    df = pages_df(spark, [(run, 1, 200, json.dumps({"items": [{"question_id": qid}]}))
+                          for run, qid in [("a", 1), ("b", 2), ("c", 333)]])
+    name = "qa_raw_1_20260101_1200.csv"
+    first = ing.page_flow(df.where("run_id <> 'b'"))
+    ing.write_snapshots(spark, first, str(tmp_path))
+    ing.write_snapshots(spark, ing.page_flow(df), str(tmp_path))
+    found = {path: (tmp_path / path).read_text().split()[1] for path in [name, f"same-name-2/{name}", f"same-name-3/{name}"]}
+    assert found == {name: "1", f"same-name-2/{name}": "333", f"same-name-3/{name}": "2"}
+    assert sorted(r.run_id for r in ing.finished_runs(spark, str(tmp_path)).collect()) == ["a", "b", "c"]
+
+
+def test_a_stop_before_the_record_keeps_the_finished_file(spark, tmp_path):
+    flow = ing.page_flow(pages_df(spark, [("a", 1, 200, json.dumps({"items": [{"question_id": 1}]}))]))
+    summary = ing.run_summary(spark, flow, flow.items, pg.run_columns(flow.items), ing.FIRST_REQUEST)
+    ing._file_places(spark, summary, str(tmp_path), overwrite=False)
+    target = tmp_path / "qa_raw_1_20260101_1200.csv"
+    target.write_text("question_id\n1\n")
+    before = target.stat().st_mtime_ns
+    ing.write_snapshots(spark, flow, str(tmp_path))
+    assert target.stat().st_mtime_ns == before
+
+
+def test_a_foreign_file_is_refused_unless_overwriting_is_asked(spark, tmp_path):
+    flow = ing.page_flow(pages_df(spark, [("a", 1, 200, json.dumps({"items": [{"question_id": 1}]}))]))
+    target = tmp_path / "qa_raw_1_20260101_1200.csv"
+    target.write_text("question_id\n9\n")
+    for _ in range(2):
+        with pytest.raises(FileExistsRefused):
+            ing.write_snapshots(spark, flow, str(tmp_path))
+    assert target.read_text() == "question_id\n9\n"
+    ing.write_snapshots(spark, flow, str(tmp_path), overwrite=True)
+    assert target.read_text() == "question_id\n1\n"
+
+
 def test_ingest_matches_brute_force(spark, small_dir):
     pages = brute.table(small_dir, "api_pages").drop_duplicates(["run_id", "page"])
     expected = set()

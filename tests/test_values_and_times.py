@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from qaflow.functions.envelope import envelope, page_state
+from qaflow.functions.tags import parse_tags
 from qaflow.functions.values import to_bigint, to_double
+from qaflow.operators.copies import owner_user_id
 from qaflow.operators.tag_stats import month_of
 from qaflow.operators.timing import weekday_hour_counts
 
@@ -38,3 +40,18 @@ def test_calendars_do_not_follow_the_session_zone(spark, zone):
         assert rows.select(month_of(F.col("creation_date"))).first()[0] == datetime.date(2026, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_tag_lists_follow_their_spelling(spark):
+    # Made-up cells in both spellings, some of them broken.
+    cells = {r"['caf\xe9', 'it\'s', 'a\d']": ["café", "it's", r"a\d"], "['a',]": ["a"], r'["a\x"]': None,
+             r'["caf\u00e9"]': ["café"], '''["it's", 'b']''': ["it's", "b"], "[]": [], "[1]": None, r"['a\\x41']": [r"a\x41"],
+             '["a"] tail': None}
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select("c", parse_tags(F.col("c")).alias("t")).collect()
+    assert {r.c: r.t for r in rows} == cells
+
+
+def test_owner_objects_with_missing_and_truth_values(spark):
+    owners = ["{'user_id': 5, 'link': None, 'ok': True}", '{"user_id": 6, "link": null}', "{'name': 'None, True', 'user_id': 7}"]
+    rows = spark.createDataFrame([(o,) for o in owners], "o string").select(owner_user_id(F.col("o")).alias("u")).collect()
+    assert [r.u for r in rows] == [5, 6, 7]
