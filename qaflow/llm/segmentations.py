@@ -18,9 +18,11 @@ import math
 import os
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ _WORDS = re.compile("▁*[^▁]+|▁+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SAMPLE = np.uint64(0xD1B54A32D192ED03)
 _RAREST = 1e-5       # of a word's spellings those that together are rarer, once the others are barred, are not drawn
+_FAR = 60.0
 _SCALE = 20.0        # for each character, so that the weights of long words stay within range
 
 
@@ -64,16 +67,21 @@ class Vocabulary:
 
     @cached_property
     def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted hashes of the pieces' characters, and their ids."""
+        """Sorted hashes of all beginnings of pieces, and the id of the piece that each is, or -1."""
         pieces = {i: self.processor.id_to_piece(i) for i in range(self.first_piece, self.processor.get_piece_size())}
         self.longest = max(map(len, pieces.values()))
-        hashes = np.zeros(len(pieces), np.uint64)
+        hashes, names = np.zeros(len(pieces), np.uint64), np.array(list(pieces))
         sizes = np.fromiter(map(len, pieces.values()), np.int64)
+        beginnings, ids = [], []
         for at in range(self.longest):
             rows = np.flatnonzero(sizes > at)
             hashes[rows] = _longer(hashes[rows], np.array([ord(p[at]) for p in pieces.values() if len(p) > at], np.uint64))
-        order = np.argsort(hashes)
-        return hashes[order], np.array(list(pieces))[order]
+            beginnings.append(hashes[rows])
+            ids.append(np.where(sizes[rows] == at + 1, names[rows], -1))
+        found, place = np.unique(np.concatenate(beginnings), return_inverse=True)
+        piece = np.full(len(found), -1)
+        np.maximum.at(piece, place, np.concatenate(ids))
+        return found, piece
 
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)
@@ -100,12 +108,14 @@ class Lattice:
             at, h = at[inside], h[inside]
             h = _longer(h, text[at + length - 1].astype(np.uint64))
             place = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
-            known = hashes[place] == h
-            self.piece[at[known], length - 1] = ids[place[known]]
-            weight[at[known], length - 1] = _SCALE ** length / (ids[place[known]] - vocabulary.first_piece + 10)
+            begun = hashes[place] == h          # where no piece begins so, no longer one does
+            at, h, found = at[begun], h[begun], ids[place[begun]]
+            whole = found >= 0
+            self.piece[at[whole], length - 1] = found[whole]
+            weight[at[whole], length - 1] = _SCALE ** length / (found[whole] - vocabulary.first_piece + 10)
         unknown = self.piece[:, 0] < 0           # spelled by its bytes
         self.piece[unknown, 0] = -2 - text[unknown].astype(np.int32)
-        weight[unknown, 0] = _SCALE / (len(ids) + 10)
+        weight[unknown, 0] = _SCALE / (np.count_nonzero(ids >= 0) + 10)
         mass = np.ones(len(text) + vocabulary.longest)          # of the spellings from a character to its word's end
         for back in range(1, int(sizes.max(initial=0)) + 1):
             rows = (self.first + sizes)[sizes >= back] - back
@@ -202,12 +212,15 @@ def draw_distinct(lattice: Lattice, words: np.ndarray, keys: np.ndarray, drawn:
         samples.append(sample)
         # What is left of the part, by the first word that is spelled otherwise.
         before = np.cumsum(logs) - logs
-        left = -np.expm1(logs)
-        if at < len(logs):
-            left[at] -= barred_mass
+        # Behind the word where the shared beginning gets rarer than exp(-_FAR), what is left is below the
+        # precision of the arrival times.
+        stop = max(at, int(np.searchsorted(-before, _FAR - before[at]))) if at < len(logs) else at
+        left = -np.expm1(logs[at:stop])
+        if at < stop:
+            left[0] -= barred_mass
         with np.errstate(divide="ignore", over="ignore"):
-            mass = np.where(left > _RAREST, left, 0.0)[at:] * np.exp(before[at:])
-            later = part.arrival - np.log(uniform(seed, len(samples), np.arange(at, len(logs)))) / mass
+            mass = np.where(left > _RAREST, left, 0.0) * np.exp(before[at:stop])
+            later = part.arrival - np.log(uniform(seed, len(samples), np.arange(at, stop))) / mass
         soonest = np.argpartition(later, k)[:k + 1] if len(later) > k + 1 else np.arange(len(later))    # more are never opened
         for i in soonest.tolist():
             if math.isfinite(later[i]):
@@ -268,8 +281,9 @@ def sample_segmentations(documents: DataFrame, k: int = 2, model_file: str | Non
 def _portion(ids: list[int | None], texts: list[str], vocabulary: Vocabulary, k: int) -> Iterator[tuple[int | None, list[Sample], float]]:
     """The samples of some texts, whose words share one lattice."""
     split = [_WORDS.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
-    number: dict[str, int] = {}
-    words = np.fromiter((number.setdefault(w, len(number)) for some in split for w in some), np.int64)
+    number: defaultdict[str, int] = defaultdict()
+    number.default_factory = number.__len__       # a new word gets the next number
+    words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
     counts = np.fromiter(map(len, split), np.int64, len(split))
     ends = np.cumsum(counts)
     seeds = np.array([(i or 0) & (2 ** 64 - 1) for i in ids], np.uint64)
