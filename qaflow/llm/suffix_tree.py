@@ -7,8 +7,11 @@ under the longest context of the tree that precedes it.  White space counts as o
 space, and every text is closed by an end symbol.
 
 Beside it stands the unigram score of a text's words, from exact counts over all
-training texts.  These counts never meet in one place: each block of texts sends its
-distinct words to be counted and gets their counts back.
+training texts.
+
+Neither model ever meets in one place, so both can grow with the texts: each block of texts sends its
+distinct words and codes (a byte with the five before it) to be counted, and gets back the words' counts and
+the codes' log probabilities.  Only contexts of up to two bytes, whose number is bounded, are known everywhere.
 """
 
 from __future__ import annotations
@@ -26,187 +29,151 @@ from qaflow.llm.hashing import TEXT_END, in_portions, joined, word_hashes
 from qaflow.llm.text import crc32_remainder, read_documents, store, utf8
 
 DEPTH = 5
-_STRETCH = 512                # bytes of a text that are scored in one go, after DEPTH bytes of context
+SHORT = 2                     # bytes of the contexts that every task knows
+_SHORT_CODE = ((1 << 8 * SHORT) - 1 << 8 * (DEPTH + 1 - SHORT)) | 255      # the bits of a code that a short context and the next byte take
+_BLOCK = 8 << 20              # bytes of the texts that are scored together
+_ROWS = 1 << 18               # codes that are looked at together
+_SMOOTHING = 4.0
 _END_WORD = np.uint64(0)      # stands for the end of a text among the hashes of words
 
 
-def _gram_codes(data: np.ndarray) -> np.ndarray:
-    """Each byte with the DEPTH bytes before it, the latest lowest; before a text's start stand end symbols."""
-    codes = data.astype(np.uint64)
+def gram_codes(data: np.ndarray) -> np.ndarray:
+    """Each byte lowest, above it the DEPTH bytes before it, the latest highest; before a text's start stand end symbols.
+
+    So the codes that share a context of any size follow each other when sorted.
+    """
+    codes = data.astype(np.int64)
     open_ = np.ones(len(data), bool)      # whether the text is still the same so many bytes back
     for back in range(1, DEPTH + 1):
-        earlier = np.full(len(data), TEXT_END, np.uint64)
+        earlier = np.full(len(data), TEXT_END, np.int64)
         earlier[back:] = data[:-back]
         open_ &= earlier != TEXT_END
-        codes |= np.where(open_, earlier, np.uint64(TEXT_END)) << np.uint64(8 * back)
+        codes |= np.where(open_, earlier, TEXT_END) << 8 * (DEPTH + 1 - back)
     return codes
 
 
-def _counted(parts: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    values, place = np.unique(np.concatenate(parts), return_inverse=True)
-    return values, np.bincount(place, np.concatenate(weights), len(values)).astype(np.int64)
-
-
 def count_blocks(documents: DataFrame) -> DataFrame:
     """Blocks of documents as rows of three kinds, from ``doc_id, text, learn``.
 
-    Documents carry their words as numbers into the block's word list; words carry their hash and
-    their count in training texts; grams carry their code and count in training texts.
+    Documents carry their number of words and their text as ``joined`` gives it; words carry their hash and
+    grams their code, both with their count in training texts, which can be 0.
     """
-    names = ["block", "kind", "key", "n", "words"]
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary()]
+    names = ["block", "kind", "key", "n", "text"]
+    kinds = ("bigint", "string", "bigint", "bigint", "binary")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            block = TaskContext.get().partitionId() * 1_000_000 + number
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
             texts, learn = list(utf8(batch.column(1))), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            per_text, grams, times = [], [], []
-            for a, b in in_portions(texts):
+            for a, b in in_portions(texts, _BLOCK):
                 data = joined(texts[a:b])
-                hashes, counts = word_hashes(data)
-                ends = np.cumsum(counts)
-                with_ends = np.insert(hashes, ends, _END_WORD)
-                per_text += np.split(with_ends, (ends + np.arange(1, b - a + 1))[:-1])
-                lengths = np.diff(np.flatnonzero(data == TEXT_END), prepend=-1)
-                codes, n = np.unique(_gram_codes(data)[np.repeat(learn[a:b], lengths)], return_counts=True)
-                grams.append(codes)
-                times.append(n)
-            if not texts:
-                continue
-            words, place = np.unique(np.concatenate(per_text), return_inverse=True)
-            sizes = [len(w) for w in per_text]
-            trained = np.bincount(place, np.repeat(learn, sizes), len(words)).astype(np.int64)
-            places = np.split(place.astype("<u4"), np.cumsum(sizes)[:-1])
-            gram_codes, gram_times = _counted(grams, times)
-            for kind, key, n, held in (("document", batch.column(0), np.array(sizes), pa.array([p.tobytes() for p in places], pa.binary())),
-                                       ("word", pa.array(words.view(np.int64)), trained, None),
-                                       ("gram", pa.array(gram_codes.view(np.int64)), gram_times, None)):
-                rows = len(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(rows, block)), pa.array([kind] * rows), key, pa.array(n), held or pa.nulls(rows, pa.binary())], names)
-
-    return documents.mapInArrow(count, ", ".join(f"{n} {t}" for n, t in zip(names, ("bigint", "string", "bigint", "bigint", "binary"), strict=True)))
+                hashes, sizes = word_hashes(data)
+                words, place = np.unique(np.concatenate([hashes, np.full(b - a, _END_WORD)]), return_inverse=True)
+                trained = np.bincount(place, np.concatenate([np.repeat(learn[a:b], sizes), learn[a:b]]), len(words)).astype(np.int64)
+                ends = np.flatnonzero(data == TEXT_END) + 1
+                codes = np.sort(gram_codes(data) << 1 | np.repeat(learn[a:b], np.diff(ends, prepend=0)))
+                first = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
+                held = pa.array([data[i:j].tobytes() for i, j in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)], pa.binary())
+                for kind, key, n, text in (("document", batch.column(0)[a:b], sizes + 1, held),
+                                           ("word", pa.array(words.view(np.int64)), trained, None),
+                                           ("gram", pa.array(codes[first] >> 1), np.add.reduceat(codes & 1, first), None)):
+                    rows = len(n)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(rows, block)), pa.array([kind] * rows), key, pa.array(n), text or pa.nulls(rows, pa.binary())], names)
+                block += 1
+
+    return documents.mapInArrow(count, ", ".join(f"{n} {t}" for n, t in zip(names, kinds, strict=True)))
 
 
 @dataclass(frozen=True)
-class SuffixAutomaton:
-    """Row by context, column by byte class: the next row, and log10 of the byte's probability."""
-
-    classes: np.ndarray
-    following: np.ndarray
-    log_probability: np.ndarray
-    start: int
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of each text's probability, its end included."""
-        scores = np.zeros(len(texts))
-        for a, b in in_portions(texts, 1 << 21):
-            data = joined(texts[a:b])
-            ends = np.flatnonzero(data == TEXT_END) + 1
-            starts = np.concatenate([[0], ends[:-1]])
-            pieces = -(-(ends - starts) // _STRETCH)
-            text_of = np.repeat(np.arange(b - a), pieces)
-            inner = np.arange(len(text_of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            first = starts[text_of] + inner * _STRETCH
-            stop = np.minimum(first + _STRETCH, ends[text_of])
-            order = np.argsort(first - stop, kind="stable")     # longest first, so that finished ones lie at the end
-            first, stop, text_of = first[order], stop[order], text_of[order]
-            symbols, width = self.classes[data], self.following.shape[1]
-            following, log_probability = self.following.ravel(), self.log_probability.ravel()
-            state = np.full(len(first), self.start)
-            for back in range(DEPTH, 0, -1):
-                at = first - back
-                seen = at >= starts[text_of]
-                state = np.where(seen, following[state * width + symbols[np.maximum(at, 0)]], state)
-            total, lengths = np.zeros(len(first)), stop - first
-            live = np.searchsorted(-lengths, -np.arange(1, _STRETCH + 1), side="right")
-            for step in range(_STRETCH):
-                n = live[step]
-                if not n:
-                    break
-                cell = state[:n] * width + symbols[first[:n] + step]
-                total[:n] += log_probability[cell]
-                state[:n] = following[cell]
-            scores[a:b] = np.bincount(text_of, total, b - a)
-        return scores
-
-
-def grow_tree(grams: DataFrame, contexts: int = 20_000, least: int = 50, divergence: float = 20.0) -> SuffixAutomaton:
-    """Keep the contexts that change the prediction most, from gram codes ``key`` and their counts ``n``.
+class Level:
+    """The contexts of one size in sorted codes: where each begins, and whether it diverges; for every code its context's place and counts."""
+
+    starts: np.ndarray
+    diverges: np.ndarray
+    place: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+
+
+def levels_of(codes: np.ndarray, n: np.ndarray, sizes: range, shorter_n: np.ndarray, shorter_total: np.ndarray, least: int,
+              divergence: float) -> list[Level]:
+    """The contexts of these sizes, from sorted codes with their counts and those of the next shorter context."""
+    levels = []
+    for size in sizes:
+        starts = np.flatnonzero(np.diff(codes >> 8 * (DEPTH + 1 - size), prepend=-1))
+        place = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(codes)))
+        _, first, pair = np.unique(place << 8 | codes & 255, return_index=True, return_inverse=True)
+        times, totals = np.bincount(pair, n), np.add.reduceat(n, starts)
+        met = times > 0
+        at, times_met = first[met], times[met]
+        gain = np.bincount(place[at], times_met * np.log(times_met / totals[place[at]] * shorter_total[at] / shorter_n[at]), len(starts))
+        shorter_n, shorter_total = times[pair], totals[place]
+        levels.append(Level(starts, (totals >= least) & (gain >= divergence), place, shorter_n, shorter_total))
+    return levels
+
+
+def smoothed(levels: list[Level], probability: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code's probability under its longest context in the tree, and whether the tree has its shortest one of these levels.
+
+    ``probability`` is the one under the next shorter context; ``needed`` tells for which codes the tree has a longer one than these.
+    """
+    kept = []
+    for level in reversed(levels):       # every shorter context of a kept one is needed to smooth it
+        needed = (level.diverges | np.logical_or.reduceat(needed, level.starts))[level.place]
+        kept.append(needed)
+    for level, own in zip(levels, reversed(kept), strict=True):
+        probability = np.where(own, (level.n + _SMOOTHING * probability) / (level.total + _SMOOTHING), probability)
+    return probability, needed
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted codes and counts in portions that end where a context of SHORT + 1 bytes does."""
+    held, rows, room = [], 0, _ROWS
+    for batch in batches:
+        held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        rows += batch.num_rows
+        if rows >= room:
+            codes, n = map(np.concatenate, zip(*held, strict=True))
+            contexts = codes >> 8 * (DEPTH - SHORT)
+            cut = int(np.searchsorted(contexts, contexts[-1]))
+            if cut:
+                yield codes[:cut], n[:cut]
+            held, rows = [(codes[cut:], n[cut:])], len(codes) - cut
+            room = max(_ROWS, 2 * rows)
+    if rows:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
+def grow_tree(grams: DataFrame, least: int = 50, divergence: float = 20.0) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The log10 probabilities of all codes, from distinct codes ``key`` and their counts ``n`` in training texts.
 
     A context met less than ``least`` times, or whose log-likelihood gain over the next shorter one is below
-    ``divergence``, is dropped; of the others at most ``contexts`` are kept, which bounds the model.
+    ``divergence``, is dropped unless a longer one needs it; all others are kept.  Returns a table ``key, value`` of the codes with
+    a context of more than SHORT bytes in the tree, and for the others the sorted short codes with theirs.
     """
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    size = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("size")
-    mask = lambda s: F.expr(f"shiftleft(1L, 8 * cast({s} as int)) - 1")
-    counts = (grams.select("key", "n", size).select("size", F.shiftrightunsigned("key", 8).bitwiseAND(mask("size")).alias("context"), byte.alias("next"), "n")
-              .groupBy("size", "context", "next").agg(F.sum("n").alias("n")))
-    counts = store(counts, "contexts")
-    totals = counts.groupBy("size", "context").agg(F.sum("n").alias("total")).where((F.col("total") >= least) | (F.col("size") == 0))
-    known = counts.join(totals, ["size", "context"])
-    shorter = known.select((F.col("size") + 1).alias("size"), F.col("context").alias("short"), "next", (F.col("n") / F.col("total")).alias("expected"))
-    gains = (known.where("size > 0").withColumn("short", F.col("context").bitwiseAND(mask("size - 1"))).join(shorter, ["size", "short", "next"])
-             .groupBy("size", "context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))).alias("gain"))
-             .where(F.col("gain") >= divergence).orderBy(F.desc("gain"), "size", "context").limit(contexts).collect())
-    # Every shorter context of a kept one is needed to smooth it.
-    wanted = {(0, 0)} | {(size, r.context % 256 ** size) for r in gains for size in range(r["size"] + 1)}
-    chosen = counts.sparkSession.createDataFrame(sorted(wanted), "size int, context bigint")
-    # At most DEPTH + 1 contexts for each kept one, with 256 next bytes each.
-    table: dict[bytes, dict[int, int]] = {b"": {}}
-    found = counts.join(F.broadcast(chosen), ["size", "context"]).select("size", "context", "next", "n").toArrow()
-    for size, context, symbol, n in zip(*(column.to_numpy().tolist() for column in found.columns), strict=True):
-        table.setdefault(context.to_bytes(DEPTH, "big")[DEPTH - size:], {})[symbol] = n
-    return build_automaton(table)
-
-
-def build_automaton(counts: dict[bytes, dict[int, int]], smoothing: float = 4.0) -> SuffixAutomaton:
-    """An automaton whose state is the longest context in ``counts`` (closed under suffixes) that ends at the last byte."""
-    seen = sorted({TEXT_END} | {s for following in counts.values() for s in following} | {b for c in counts for b in c})
-    classes = np.full(256, len(seen), np.int64)      # bytes never seen share the last class
-    classes[seen] = np.arange(len(seen))
-    states = sorted({c[:i] for c in counts for i in range(len(c) + 1)}, key=lambda c: (len(c), c))   # prefixes lead to their contexts
-    number = {c: i for i, c in enumerate(states)}
-    following = np.zeros((len(states), len(seen) + 1), np.int32)
-    probability = np.zeros((len(states), len(seen) + 1))
-    longest = lambda text: next(number[text[i:]] for i in range(max(0, len(text) - DEPTH), len(text) + 1) if text[i:] in number)
-    for row, context in enumerate(states):
-        own = np.zeros(len(seen) + 1)
-        for symbol, n in counts.get(context, {}).items():
-            own[classes[symbol]] = n
-        if row:
-            shorter = probability[longest(context[1:])]
-            probability[row] = (own + smoothing * shorter) / (own.sum() + smoothing)
-        else:
-            probability[row] = (own + 0.5) / (own.sum() + 0.5 * 256)     # for one byte of each class
-        for column, symbol in enumerate(seen):
-            following[row, column] = longest(context + bytes([symbol]))
-    return SuffixAutomaton(classes, following, np.log10(probability).astype(np.float32), longest(bytes([TEXT_END]) * DEPTH))
-
-
-def _unigram_scores(blocks: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens, base_score from the rows of ``count_blocks``."""
-    words = blocks.where("kind = 'word'").select("block", "key", "n")
-    totals = store(words.where("n > 0").groupBy("key").agg(F.sum("n").alias("total")), "word-counts")
-    tokens, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
-    counted = words.join(totals, "key", "left").select("block", "key", F.coalesce("total", F.lit(0)).alias("total"))
-
-    def score(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        # Documents name their words by place in the block's list, which is sorted by hash.
-        order = np.argsort(counts.column("key").to_numpy().view(np.uint64))
-        count = counts.column("total").to_numpy()[order]
-        logs = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        places = [np.frombuffer(p.as_py(), "<u4") for p in documents.column("places")]
-        rows = len(places)
-        return pa.table({"doc_id": documents.column("doc_id"), "n_tokens": documents.column("n_tokens"),
-                         "n_known": pa.array([int(np.count_nonzero(count[p])) for p in places], pa.int64()),
-                         "train_tokens": pa.array([tokens] * rows, pa.int64()),
-                         "base_score": pa.array([float(logs[p].sum()) for p in places], pa.float64())})
-
-    texts = blocks.where("kind = 'document'").select(
-        F.col("block").alias("of_block"), F.col("key").alias("doc_id"), F.col("n").alias("n_tokens"), F.col("words").alias("places"))
-    return (texts.groupBy("of_block").cogroup(counted.groupBy("block")).applyInArrow(
-        score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double"))
+    spark = grams.sparkSession
+    found = grams.groupBy(F.col("key").bitwiseAND(F.lit(_SHORT_CODE)).alias("key")).agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    short, n = found.column("key").to_numpy(), found.column("n").to_numpy()
+    once = np.bincount(short & 255, n, 256)[short & 255]
+    total = np.full(len(short), n.sum())
+    root = (once + 0.5) / (total + 0.5 * 256)
+    levels = levels_of(short, n, range(1, SHORT + 1), once, total, least, divergence)
+    known = spark.sparkContext.broadcast((short, levels[-1].n, levels[-1].total, smoothed(levels, root, np.ones(len(short), bool))[0]))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, times in _whole_contexts(batches):
+            at = np.searchsorted(known.value[0], codes & _SHORT_CODE)
+            shorter_n, shorter_total, probability = (column[at] for column in known.value[1:])
+            longer = levels_of(codes, times, range(SHORT + 1, DEPTH + 1), shorter_n, shorter_total, least, divergence)
+            probability, kept = smoothed(longer, probability, np.zeros(len(codes), bool))
+            yield pa.RecordBatch.from_arrays([pa.array(codes[kept]), pa.array(np.log10(probability[kept]).astype(np.float32))], ["key", "value"])
+
+    context = F.shiftright("key", 8 * (DEPTH - SHORT))
+    table = store(grams.select("key", "n").repartition(context).sortWithinPartitions("key").mapInArrow(predict, "key bigint, value float"), "suffix-tree")
+    above = 8 * (DEPTH + 1 - SHORT)
+    longer = table.select(F.shiftright("key", above).alias("context")).distinct().toArrow().column("context").to_numpy()
+    return table, short, np.log10(smoothed(levels, root, np.isin(short >> above, longer))[0])
 
 
 def score_texts(documents: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -219,14 +186,46 @@ def score_texts(documents: DataFrame, learn, id_col: str = "doc_id", text_col: s
     rows = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                             F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = store(count_blocks(rows), "counted-blocks")
-    model = rows.sparkSession.sparkContext.broadcast(
-        grow_tree(blocks.where("kind = 'gram'").groupBy("key").agg(F.sum("n").alias("n"))))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(list(utf8(batch.column(1)))))], ["doc_id", "score"])
-
-    return _unigram_scores(blocks).join(rows.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double"), "doc_id")
+    words, grams = (blocks.where(F.col("kind") == kind).select("block", "kind", "key", "n") for kind in ("word", "gram"))
+    totals = store(words.where("n > 0").groupBy("key").agg(F.sum("n").alias("total")), "word-counts")
+    tokens, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
+    table, *short = grow_tree(store(grams.groupBy("key").agg(F.sum("n").alias("n")), "gram-counts"))
+    shared = rows.sparkSession.sparkContext.broadcast(short)
+    told = (words.join(totals, "key").select("block", "kind", "key", F.col("total").cast("double").alias("value"))
+            .unionByName(grams.join(table, "key").select("block", "kind", "key", F.col("value").cast("double"))))
+
+    def score(texts: pa.Table, told: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(texts.column("text").to_pylist()), np.uint8)
+        of_words = told.column("kind").to_numpy() == "word"
+        keys, values = told.column("key").to_numpy(), told.column("value").to_numpy()
+        hashes, sizes = word_hashes(data)
+        ends = np.flatnonzero(data == TEXT_END) + 1
+        count = _looked_up(np.append(hashes, _END_WORD).view(np.int64), keys[of_words], values[of_words])
+        logs = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
+        text_of, rows = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+        codes = gram_codes(data)
+        log_p = _looked_up(codes, keys[~of_words], values[~of_words], np.nan)
+        others = np.flatnonzero(np.isnan(log_p))
+        log_p[others] = shared.value[1][np.searchsorted(shared.value[0], codes[others] & _SHORT_CODE)]
+        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": texts.column("n_tokens"),
+                         "n_known": pa.array(np.bincount(text_of, count[:-1] > 0, rows).astype(np.int64) + int(count[-1] > 0)),
+                         "train_tokens": pa.array(np.full(rows, tokens, np.int64)),
+                         "base_score": pa.array(np.bincount(text_of, logs[:-1], rows) + logs[-1]),
+                         "score": pa.array(np.add.reduceat(log_p, np.concatenate([[0], ends[:-1]])))})
+
+    texts = blocks.where("kind = 'document'").select(F.col("block").alias("of_block"), F.col("key").alias("doc_id"), F.col("n").alias("n_tokens"), "text")
+    return (texts.groupBy("of_block").cogroup(told.groupBy("block")).applyInArrow(
+        score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))
+
+
+def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: float = 0.0) -> np.ndarray:
+    """The value of each wanted key."""
+    if not len(keys):
+        return np.full(len(wanted), missing)
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, values[place], missing)
 
 
 def held_out(id_col: str = "doc_id"):

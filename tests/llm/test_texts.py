@@ -6,8 +6,10 @@ import hashlib
 import os
 import re
 import zlib
-from collections import Counter
-from math import log10
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -182,18 +184,46 @@ def test_word_and_suffix_tree_scores(documents, empty):
     assert suffix_tree.score_texts(empty, learn).count() == 0
 
 
-def test_suffix_tree_gives_a_distribution_and_scores_long_texts_as_short_ones():
-    counts = {b"": {97: 5, 98: 3, 10: 1}, b"a": {98: 4, 97: 1}, b"ba": {97: 3}}
-    tree = suffix_tree.build_automaton(counts)
-    unseen = 256 - len(set(tree.classes.tolist())) + 1
-    sums = (10.0 ** tree.log_probability[:, :-1]).sum(axis=1) + unseen * 10.0 ** tree.log_probability[:, -1]
-    assert np.allclose(sums, 1)
-    text = b"ab" * 2000
-    state, want = tree.start, 0.0
-    for byte in text + b"\n":
-        want += float(tree.log_probability[state, tree.classes[byte]])
-        state = tree.following[state, tree.classes[byte]]
-    assert tree.score([b"a", text, b""])[1] == pytest.approx(want, rel=1e-5)
+def test_suffix_tree_scores_against_plain_counts(documents):
+    texts = {i: b"\n" * 5 + b" ".join((t or "").encode().lower().split()) + b"\n" for i, t in TEXTS.items()}
+    counts = defaultdict(Counter)
+    for text in (t for i, t in texts.items() if i % 5 != 1):
+        for at in range(5, len(text)):
+            for size in range(6):
+                counts[text[at - size:at]][text[at]] += 1
+    total = {c: sum(n.values()) for c, n in counts.items()}
+    gain = lambda c: sum(n * log(n / total[c] / counts[c[1:]][s] * total[c[1:]]) for s, n in counts[c].items())
+    tree = {c[i:] for c in counts if c and total[c] >= 50 and gain(c) >= 20 for i in range(len(c))}
+
+    @cache
+    def probability(context, symbol):
+        if not context:
+            return (counts[b""][symbol] + 0.5) / (total[b""] + 128)
+        shorter = probability(context[1:], symbol)
+        return (counts[context][symbol] + 4 * shorter) / (total[context] + 4) if context in tree else shorter
+
+    got = by_id(suffix_tree.score_texts(documents.where("doc_id is not null"), F.col("doc_id") % 5 != 1))
+    assert any(len(c) > 2 for c in tree)
+    for i, text in texts.items():
+        assert got[i].score == pytest.approx(sum(log10(probability(text[at - 5:at], text[at])) for at in range(5, len(text))))
+
+
+def test_suffix_tree_gives_a_distribution(spark):
+    seen = {97: 90, 98: 60, 10: 1}
+    grams = [(int.from_bytes(b"edcba") << 8 | s, seen.get(s, 0)) for s in range(256)] + [(int.from_bytes(b"edxyz") << 8 | 99, 400)]
+    table, codes, log_p = suffix_tree.grow_tree(spark.createDataFrame(grams, "key bigint, n bigint"))
+    assert sum(10 ** r.value for r in table.where(F.shiftright("key", 8) == int.from_bytes(b"edcba")).collect()) == pytest.approx(1)
+    assert (10 ** log_p[codes >> 32 == int.from_bytes(b"ed")]).sum() == pytest.approx(1)
+
+
+def test_suffix_tree_keeps_every_context_that_diverges(spark):
+    # 21,952 made-up words whose last letter follows from the three before it.
+    letters = "abcdefghijklmnopqrstuvwxyz01"
+    words = [(i, "".join(letters[x] for x in (a, b, c, (a + 3 * b + 5 * c) % 28)))
+             for i, (a, b, c) in enumerate(product(range(28), repeat=3))]
+    texts = spark.createDataFrame(words, "doc_id bigint, word string").select("doc_id", F.repeat(F.concat("word", F.lit(" ")), F.lit(60)).alias("text"))
+    lowest, highest = suffix_tree.score_texts(texts, F.lit(True)).agg(F.min("score"), F.max("score")).first()
+    assert lowest > -20
 
 
 @pytest.fixture(scope="module")
