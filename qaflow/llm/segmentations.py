@@ -83,6 +83,11 @@ class Vocabulary:
         np.maximum.at(piece, place, np.concatenate(ids))
         return found, piece
 
+    def spellings(self) -> list[bytes]:
+        """What each id stands for in a text: nothing for the three control pieces, then the bytes, then the pieces."""
+        pieces = range(self.first_piece, self.processor.get_piece_size())
+        return [b""] * 3 + [bytes([b]) for b in range(256)] + [self.processor.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
+
     def decode(self, ids: list[int]) -> str:
         return self.processor.decode(ids)
 
@@ -239,43 +244,56 @@ def _with_bytes(ids: np.ndarray) -> np.ndarray:
     return np.array([i for x in ids.tolist() for i in ([x] if x >= 0 else [3 + byte for byte in chr(-2 - x).encode()])], np.int32)
 
 
+def _read_model(model_file: str | None) -> bytes:
+    with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def sample_segmentations(documents: DataFrame, k: int = 2, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                         keep_ids: bool = True) -> DataFrame:
+                         keep_ids: bool = True, keep_text: bool = False) -> DataFrame:
     """Up to ``k`` different segmentations of every text, fewer only if it has no more (but for very rare ones).
 
     Returns per sample: the id, ``sample`` (from 0), ``n_pieces``, ``ids_crc32``, ``log_probability``,
     ``log_inclusion`` (log of the chance to be among the ``k``, given the arrival of the next one; 0 if all were
-    drawn) and, with ``keep_ids``, the piece ids, which ``Vocabulary.decode`` turns back into the text.
+    drawn) and, with ``keep_ids``, the piece ids, which ``decode_segmentations`` turns back into the text; with ``keep_text``
+    also the text as ``text``.
     Only the two named columns are read.  A null text counts as empty: it has one segmentation without pieces.
     Rows with the same id and text get the same samples.  ``model_file`` defaults to ``piece_bpe_32k.model`` in TOKENIZER_DIR.
     """
-    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(path, "rb") as file:
-        shared = documents.sparkSession.sparkContext.broadcast(file.read())
-    names = [id_col, "sample", "n_pieces", "ids_crc32", "log_probability", "log_inclusion", "ids"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int32())]
+    shared = documents.sparkSession.sparkContext.broadcast(_read_model(model_file))
+    names = [id_col, "sample", "n_pieces", "ids_crc32", "log_probability", "log_inclusion", "ids", "text"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int32()), pa.string()]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), strings(batch.column(1))
             for a, b in in_portions(texts, 3 << 20):
-                rows = [row for doc_id, found, next_one in _portion(ids[a:b], texts[a:b], vocabulary, k) for row in _rows(doc_id, found, next_one)]
+                rows = [row for text, (doc_id, found, next_one) in zip(texts[a:b], _portion(ids[a:b], texts[a:b], vocabulary, k), strict=True)
+                        for row in _rows(doc_id, found, next_one, text)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    def _rows(doc_id, found: list[Sample], next_one: float) -> Iterator[tuple]:
+    def _rows(doc_id, found: list[Sample], next_one: float, text: str) -> Iterator[tuple]:
         for number, s in enumerate(found):
             spelled = _with_bytes(s.ids)
             # A segmentation of probability p arrives before time t with probability 1 - exp(-p t).
             reach = s.log_probability + math.log(next_one) if math.isfinite(next_one) else math.inf
             log_inclusion = 0.0 if reach > 3.5 else reach if reach < -30 else math.log(-math.expm1(-math.exp(reach)))
             yield (doc_id, number, len(spelled), zlib.crc32(spelled.astype("<u4").tobytes()), s.log_probability, log_inclusion,
-                   spelled if keep_ids else None)
+                   spelled if keep_ids else None, text if keep_text else None)
 
     rows = documents.select(F.col(id_col).cast("bigint").alias(id_col), F.col(text_col).cast("string"))
     found = rows.mapInArrow(sample, f"{id_col} bigint, sample int, n_pieces bigint, ids_crc32 bigint, log_probability double, "
-                                    "log_inclusion double, ids array<int>")
-    return found if keep_ids else found.drop("ids")
+                                    "log_inclusion double, ids array<int>, text string")
+    return found.drop(*(name for name, kept in (("ids", keep_ids), ("text", keep_text)) if not kept))
+
+
+def decode_segmentations(segmentations: DataFrame, model_file: str | None = None, ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
+    """The rows with the text that their piece ids spell; null ids spell none.  ``model_file`` as for ``sample_segmentations``."""
+    # As hexadecimal digits, since a character can be spelled by several byte pieces.
+    pieces = F.split(F.lit(",".join(piece.hex() for piece in Vocabulary(_read_model(model_file)).spellings())), ",")
+    spelled = F.array_join(F.transform(ids_col, lambda i: F.get(pieces, i)), "")
+    return segmentations.withColumn(decoded_col, F.regexp_replace(F.decode(F.unhex(spelled), "UTF-8"), "^ ", ""))
 
 
 def _portion(ids: list[int | None], texts: list[str], vocabulary: Vocabulary, k: int) -> Iterator[tuple[int | None, list[Sample], float]]:
@@ -296,5 +314,6 @@ def _portion(ids: list[int | None], texts: list[str], vocabulary: Vocabulary, k:
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document, as checksums of their piece ids with their scores."""
-    return sample_segmentations(read_documents(spark, folder), keep_ids=False)
+    """Two sampled segmentations of every document with their scores, and whether their piece ids decode to the document's text."""
+    found = decode_segmentations(sample_segmentations(read_documents(spark, folder), keep_text=True))
+    return found.withColumn("restored", F.col("decoded") == F.col("text")).drop("text", "decoded")

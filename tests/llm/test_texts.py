@@ -246,6 +246,13 @@ def test_segmentations_spell_the_text_and_differ(documents, empty, vocabulary):
     assert segmentations.sample_segmentations(empty).count() == 0
 
 
+def test_all_segmentations_decode_to_their_documents(spark, small_dir, documents):
+    got = segmentations.document_segmentations(spark, small_dir)
+    assert got.where("restored and size(ids) = n_pieces").count() == got.count() > 0
+    samples = segmentations.sample_segmentations(documents.where("doc_id is not null"), k=1).withColumn("ids", F.when(F.col("doc_id") != 1, F.col("ids")))
+    assert {r.doc_id: r.decoded for r in segmentations.decode_segmentations(samples).collect()} == {i: t or "" for i, t in TEXTS.items()} | {1: None}
+
+
 def test_segmentations_follow_their_probabilities(vocabulary):
     n = 4000
     first, second, chance = Counter(), Counter(), {}
