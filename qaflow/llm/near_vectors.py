@@ -4,6 +4,7 @@ Centroids are fitted on a bounded sample; every vector is then assigned.  A vect
 a border is also shown to the cells beyond it.  Two vectors of cosine ``least`` or more
 lie so close together that neither can be farther from the border between their cells,
 so no link is lost.  Equal vectors are compared once, with their number as weight.
+A full cell is cut into blocks, and each pair of them is compared on its own, so no task holds a whole cell.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from qaflow.sources.tables import spread, table_path
 
 LEAST_COSINE = 0.98
 CELL_VECTORS = 2_000        # wanted in a cell
-ASKING_VECTORS = 2_000      # of a cell that one group compares with the whole cell
+BLOCK_VECTORS = 2_000       # of a cell, about; two blocks are compared at a time
 MOST_CELLS = 4_096          # bounds the broadcast centroids
-_BLOCK = 256
+_ROWS = 256                 # vectors whose cosines are held at once
 
 
 def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 12, seed: int = 3) -> np.ndarray:
@@ -39,6 +40,15 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 12, seed: int =
     return centroids
 
 
+def set_apart(centroids: np.ndarray, least: float) -> np.ndarray:
+    """The centroids without those that would link with an earlier one: a cluster so narrow stays in one cell."""
+    kept = np.ones(len(centroids), bool)
+    for i in range(len(centroids)):
+        if kept[i]:
+            kept[i + 1:] &= centroids[i + 1:] @ centroids[i] < least * np.linalg.norm(centroids[i])
+    return centroids[kept]
+
+
 def cells_of(vectors: np.ndarray, centroids: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's own cell, and for every cell whether the vector is within ``reach`` of it."""
     near = vectors @ centroids.T
@@ -53,11 +63,15 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def compare_cell(ids: np.ndarray, vectors: np.ndarray, weights: np.ndarray, asking: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each asking vector the weight of the others it links with; for every vector the place of a fixed one it hangs together with."""
-    root = np.arange(len(ids))
-    askers = np.flatnonzero(asking)
-    links = np.zeros(len(ids), np.int64)
+def compare_blocks(vectors: np.ndarray, weights: np.ndarray, second: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the weight of those it links with, and the place of a fixed one it hangs together with.
+
+    ``second`` tells the vectors of the second block, which are compared with those of the first only; without it
+    there is one block, whose vectors are compared with each other.
+    """
+    root = np.arange(len(vectors))
+    links = np.zeros(len(vectors), np.int64)
+    askers, asked = (root, root) if second is None else (np.flatnonzero(~second), np.flatnonzero(second))
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -65,22 +79,33 @@ def compare_cell(ids: np.ndarray, vectors: np.ndarray, weights: np.ndarray, aski
             i = root[i]
         return i
 
-    for at in range(0, len(askers), _BLOCK):
-        some = askers[at:at + _BLOCK]
-        linked = vectors[some] @ vectors.T >= least
-        linked[np.arange(len(some)), some] = False
-        links[some] = linked @ weights
+    others = vectors[asked].T
+    for at in range(0, len(askers), _ROWS):
+        some = askers[at:at + _ROWS]
+        linked = vectors[some] @ others >= least
+        if second is None:
+            linked[np.arange(len(some)), some] = False
+        else:
+            links[asked] += weights[some] @ linked
+        links[some] = linked @ weights[asked]
         for i, row in zip(some.tolist(), linked, strict=True):
-            others = np.flatnonzero(row)
-            if len(others):
-                for other in np.unique(root[others]).tolist():
-                    a, b = top(i), top(other)
-                    root[max(a, b)] = min(a, b)
-    return links, np.array([top(i) for i in range(len(ids))], np.int64)
+            for other in np.unique(root[asked[row]]).tolist():
+                a, b = top(i), top(other)
+                root[max(a, b)] = min(a, b)
+    return links, np.array([top(i) for i in range(len(vectors))], np.int64)
+
+
+def paired_blocks(shown: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+    """The vectors of each cell (``label, width, cell``) once for every pair ``low, high`` of blocks that theirs is in, with their ``block``."""
+    cell = ["label", "width", "cell"]
+    blocks = shown.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / block_vectors).cast("int").alias("blocks"))
+    return (shown.join(blocks, cell).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other"))
 
 
 def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                 least: float = LEAST_COSINE, cell_vectors: int = CELL_VECTORS) -> DataFrame:
+                 least: float = LEAST_COSINE, cell_vectors: int = CELL_VECTORS, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link when their labels are equal and their cosine, in double precision, is at
@@ -100,7 +125,7 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     for group in distinct.groupBy("width").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("labels")).collect():
         sample = hashed_sample(distinct.where(F.col("width") == group.width), "id", 20_000).select("vector").toArrow()
         vectors = _unit(_matrix(sample.column("vector")))
-        centroids[group.width] = spherical_kmeans(vectors, min(MOST_CELLS, -(-group.n // (group.labels * cell_vectors))))
+        centroids[group.width] = set_apart(spherical_kmeans(vectors, min(MOST_CELLS, -(-group.n // (group.labels * cell_vectors)))), least)
     shared = spark.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,24 +140,22 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
 
     kind = dict(distinct.dtypes)["label"]
     shown = store(distinct.mapInArrow(assign, f"label {kind}, width int, vector array<double>, id bigint, weight bigint, cell int, home boolean"), "cells")
-    # A full cell is compared by several groups, each asking for a part of its vectors.
-    parts = shown.groupBy("label", "width", "cell").agg(F.ceil(F.count(F.lit(1)) / ASKING_VECTORS).cast("int").alias("parts"))
-    asked = (shown.join(parts, ["label", "width", "cell"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("asking", F.col("home") & (F.pmod(F.xxhash64("id"), "parts") == F.col("part"))))
-
-    def compare(cell: pa.Table) -> pa.Table:
-        ids = cell.column("id").to_numpy()
-        links, root = compare_cell(ids, _unit(_matrix(cell.column("vector"))), cell.column("weight").to_numpy(),
-                                   cell.column("asking").to_numpy(), least)
-        told = cell.column("asking").to_numpy() | (root != np.arange(len(ids)))
+
+    def compare(pair: tuple, blocks: pa.Table) -> pa.Table:
+        low, high = (key.as_py() for key in pair[3:])
+        ids, home = blocks.column("id").to_numpy(), blocks.column("home").to_numpy()
+        links, root = compare_blocks(_unit(_matrix(blocks.column("vector"))), blocks.column("weight").to_numpy(),
+                                     blocks.column("block").to_numpy() == high if low < high else None, least)
+        links = np.where(home, links, 0)         # a vector's links are counted in its own cell
+        told = (links > 0) | (root != np.arange(len(ids)))
         return pa.table({"id": ids[told], "links": links[told], "tied": ids[root][told]})
 
-    found = store(asked.select("label", "width", "cell", "part", "id", "vector", "weight", "asking").groupBy("label", "width", "cell", "part")
+    found = store(paired_blocks(shown, block_vectors).groupBy("label", "width", "cell", "low", "high")
                   .applyInArrow(compare, "id bigint, links bigint, tied bigint"), "links")
     stars = component_stars(found.select(F.col("id").alias("src"), F.col("tied").alias("dst")))
-    classes = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id")
+    classes = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
                .join(stars.select(F.col("src").alias("id"), F.col("dst").alias("component")), "id", "left")
-               .select("label", "vector", (F.col("links") + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
+               .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
     # Joined on the vector itself, since equal ones were compared as one.
     linked = usable.join(classes, ["label", "vector"]).select("id", "n_links", "component")
     out = given.select("id").join(linked, "id", "left")

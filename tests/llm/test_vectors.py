@@ -29,3 +29,16 @@ def test_links_against_all_pairs(spark):
     want = {int(i): (int(n), int(c), bool(i == c)) for i, n, c in zip(ids, links.sum(axis=1), label, strict=True)}
     assert got == want | {r[0]: (0, r[0], True) for r in odd[:-2]}
     assert near_vectors.link_vectors(table.where("vec_id < 0")).count() == 0
+
+
+def test_a_narrow_cluster_is_one_cell_compared_by_bounded_blocks(spark):
+    draw = np.random.default_rng(4)
+    vectors = np.concatenate([draw.normal(size=8) + draw.normal(size=(600, 8)) * 0.02, draw.normal(size=(50, 8))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert len(near_vectors.set_apart(near_vectors.spherical_kmeans(vectors[:600], 15), 0.98)) == 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    cells = table.selectExpr("label", "8 as width", "0 as cell", "vec_id as id")
+    sizes = [r["count"] for r in near_vectors.paired_blocks(cells, 50).groupBy("low", "high").count().collect()]
+    assert len(sizes) == 13 * 14 / 2 and max(sizes) < 200
+    got = {r.vec_id: r.n_links for r in near_vectors.link_vectors(table, cell_vectors=40, block_vectors=50).collect()}
+    assert got == dict(enumerate(((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()))
