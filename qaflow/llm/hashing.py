@@ -37,7 +37,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of ``joined`` texts in order, and the number of words of each text."""
     up, down = _power_tables(len(data) + 1)
-    inside = data > 32
+    inside = (data != 32) & (data != TEXT_END)      # other control bytes belong to words
     edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
     starts, ends = edges[::2], edges[1::2]
     total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * up[:len(data)])])

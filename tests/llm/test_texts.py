@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qaflow.llm import copies, html_text, language, licenses, near_copies, packing, quality, segmentations, suffix_tree
+from qaflow.llm import copies, hashing, html_text, language, licenses, near_copies, packing, quality, segmentations, suffix_tree
 
 # Made up for the tests, as are all texts below.
 WORDS = "the river runs past a small house where two old friends mend nets and talk about rain".split()
@@ -66,6 +66,12 @@ def test_index_buckets_hold_ranges_and_no_more_than_their_capacity(spark):
     assert (keys["min"].values[1:] > keys["max"].values[:-1]).all()
 
 
+def test_only_white_space_separates_words():
+    # Control characters made up for the test.
+    hashes, counts = hashing.word_hashes(hashing.joined([b"a\x01b \x00\tc\x1f", b"\x0e", b" "]))
+    assert counts.tolist() == [3, 1, 0] and len(set(hashes.tolist())) == 4
+
+
 def test_near_copies_against_all_pairs(documents, empty, spark):
     # Chains of texts that each differ a little from the one before, and a list long enough for a leader.
     chain = [" ".join(f"w{i + s}" for i in range(60)) for s in range(0, 90, 3)]
