@@ -74,3 +74,19 @@ def in_portions(texts: list[bytes], size: int = 1 << 20):
             first, held = i + 1, 0
     if first < len(texts):
         yield first, len(texts)
+
+
+class StringHashes:
+    """64-bit hashes of any strings within ``data``; equal strings have equal hashes."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _power_tables(len(data) + 1)
+        self.total = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * up[:len(data)])])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.total[ends] - self.total[starts]) * self.down[starts])
+
+    def of_length(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from every place on."""
+        n = len(self.total) - size
+        return mixed((self.total[size:] - self.total[:n]) * self.down[:n])
