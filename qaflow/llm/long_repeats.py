@@ -161,7 +161,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     marks = store(texts.select("place", "bytes").mapInArrow(
         mark, "place bigint, anchor bigint, whole bigint, first bigint, windows bigint"), "stretches")
-    anchors = marks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ")).where("n > 1")
+    # Stored tables join as they are, so that Spark can split a join's hot keys, which it can't behind a grouping.
+    anchors = store(marks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ")).where("n > 1"), "shared-anchors")
     shared = store(marks.join(anchors.select("anchor", "differ"), "anchor"), "shared-stretches")
     differing = shared.where("differ")
     forms = store(differing.groupBy("anchor", "whole").agg(
@@ -178,7 +179,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
         _match_stretches(length), "place bigint, start bigint, end bigint")
 
     windows = open_forms.where("crowded").select("place", "first", "bytes").mapInArrow(_single_windows(length), "place bigint, start bigint, window bigint")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    twice = store(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     single = windows.join(twice, "window").select("place", "start", (F.col("start") + length).alias("end"))
     return whole.unionByName(matched).unionByName(single)
 
