@@ -14,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 from qaflow.llm.text import read_documents, store, strings
 
 HELD_PAIRS = 500_000        # pairs whose counts are sent to every task, at most
-KNOWN_WINDOWS = 200_000     # windows whose alignment a task remembers
+KNOWN_WINDOWS = 300_000     # windows whose alignment a task remembers
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -69,58 +71,67 @@ class PieceTokenizer:
         return self.processor.encode(texts, num_threads=1)
 
 
-class Aligner:
-    """Aligns id lists of two tokenizers, window by window."""
+class Aligner(dict):
+    """Aligns id lists of two tokenizers, window by window.
+
+    It maps the ids of each known window (32 bits each, those of the right side raised by the left vocabulary's size) to its
+    groups as text, their number, and its linked pairs.
+    """
 
     def __init__(self, left: list[bytes], right: list[bytes], known_windows: int = KNOWN_WINDOWS):
+        super().__init__()
         self.left, self.right, self.room = left, right, known_windows
-        self.left_size, self.right_size = (np.fromiter(map(len, side), np.int64, len(side)) for side in (left, right))
+        self.left_bytes, self.right_bytes = [*map(len, left)], [*map(len, right)]
+        self.left_size, self.right_size = np.array(self.left_bytes), np.array(self.right_bytes)
         self.left_spaced, self.right_spaced = (np.array([token.startswith(b" ") for token in side]) for side in (left, right))
-        self.known: dict[tuple, tuple[str, int, bytes]] = {}
 
     def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-        """Where windows begin and the last one ends, as places in both lists."""
+        """Where windows begin and the last one ends, in bytes of 32-bit ids on both sides."""
         a_ends, b_ends = np.cumsum(self.left_size[a]), np.cumsum(self.right_size[b])
         i = np.flatnonzero(self.left_spaced[a[1:]])         # the token after place i begins with a space
         j = np.searchsorted(b_ends, a_ends[i])              # the right token that ends there or later
         cut = (b_ends[j] == a_ends[i]) & self.right_spaced[b[np.minimum(j + 1, len(b) - 1)]]
-        return [0, *(i[cut] + 1).tolist(), len(a)], [0, *(j[cut] + 1).tolist(), len(b)]
-
-    def _align(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int, bytes]:
-        """The groups as text, their number, and the linked pairs of one window."""
-        pairs, groups, i, j = [], [], 0, 0
-        a_end, b_end, a_from, b_from = len(self.left[a[0]]), len(self.right[b[0]]), 0, 0
+        return [0, *(4 * i[cut] + 4).tolist(), 4 * len(a)], [0, *(4 * j[cut] + 4).tolist(), 4 * len(b)]
+
+    def __missing__(self, window: bytes) -> tuple[str, int, bytes]:
+        ids = array("i", window)
+        a, b = [i for i in ids if i < len(self.left)], [i - len(self.left) for i in ids if i >= len(self.left)]
+        found = self[window] = self._align(a, b)
+        return found
+
+    def _align(self, a: list[int], b: list[int]) -> tuple[str, int, bytes]:
+        if len(a) == 1 or len(b) == 1:
+            return (f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, array("q", [i * len(self.right) + j for i in a for j in b]).tobytes())
+        # Where one more token ends on either side, a link ends; where both end, a group does.
+        a_ends, b_ends = [*accumulate([self.left_bytes[i] for i in a])], [*accumulate([self.right_bytes[j] for j in b])]
+        pairs, text, i, j, last = [], str(a[0]), 0, 0, len(a) - 1
+        n, beside = 1, str(b[0])
         while True:
             pairs.append(a[i] * len(self.right) + b[j])
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[a_from:i + 1]))}|{','.join(map(str, b[b_from:j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    return ";".join(groups), len(groups), np.array(pairs, np.int64).tobytes()
-                a_from, b_from = i, j
-                a_end, b_end = a_end + len(self.left[a[i]]), b_end + len(self.right[b[j]])
-            elif a_end < b_end:
+            if a_ends[i] < b_ends[j]:
                 i += 1
-                a_end += len(self.left[a[i]])
-            else:
+                text += f",{a[i]}"
+            elif a_ends[i] > b_ends[j]:
                 j += 1
-                b_end += len(self.right[b[j]])
+                beside += f",{b[j]}"
+            elif i == last:
+                return f"{text}|{beside}", n, array("q", pairs).tobytes()
+            else:
+                i, j, n = i + 1, j + 1, n + 1
+                text, beside = f"{text}|{beside};{a[i]}", str(b[j])
 
     def align(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, np.ndarray]:
         """Tokens on both sides, groups, the groups as text, and the linked pairs; nothing if either side does not spell the text."""
         spelt = b" " + text.encode()
         if not text or b"".join(map(self.left.__getitem__, a)) != spelt or b"".join(map(self.right.__getitem__, b)) != spelt:
             return 0, 0, 0, "", np.zeros(0, np.int64)
-        if len(self.known) > self.room:
-            self.known.clear()
-        known, found = self.known, []
-        at, beside = self.windows(np.array(a), np.array(b))
-        for i, k, j, m in zip(at[:-1], at[1:], beside[:-1], beside[1:], strict=True):
-            key = tuple(a[i:k]), tuple(b[j:m])
-            window = known.get(key)
-            if window is None:
-                window = known[key] = self._align(*key)
-            found.append(window)
+        if len(self) > self.room:
+            self.clear()
+        a_ids, b_ids = np.array(a, np.int32), np.array(b, np.int32)
+        at, beside = self.windows(a_ids, b_ids)
+        a_ids, b_ids = a_ids.tobytes(), (b_ids + len(self.left)).tobytes()
+        windows = [a_ids[i:k] + b_ids[j:m] for i, k, j, m in zip(at[:-1], at[1:], beside[:-1], beside[1:], strict=True)]
+        found = map(self.__getitem__, windows)
         texts, groups, pairs = zip(*found, strict=True)
         return len(a), len(b), sum(groups), ";".join(texts), np.frombuffer(b"".join(pairs), np.int64)
 
