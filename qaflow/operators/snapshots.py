@@ -44,7 +44,7 @@ def glob_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
-def _folder_of(path: Column, folders: tuple[str, ...]) -> tuple[Column, Column]:
+def folder_of(path: Column, folders: tuple[str, ...]) -> tuple[Column, Column]:
     """(folder label, folder rank) for paths directly inside one of ``folders``."""
     label = F.lit(None).cast("string")
     rank = F.lit(None).cast("int")
@@ -67,7 +67,7 @@ def discover_snapshots(files: DataFrame, folders=DEFAULT_FOLDERS, pattern: str =
     over file metadata only, never over records.
     """
     folders = tuple(folders)
-    label, rank = _folder_of(F.col("path"), folders)
+    label, rank = folder_of(F.col("path"), folders)
     name = F.regexp_extract(F.col("path"), r"[^/]*$", 0)
     listed = (files.select("path", "size_bytes", "modified_at",
                            label.alias("folder"), rank.alias("folder_rank"), name.alias("name"))

@@ -259,12 +259,17 @@ SELECT created_month, questions::BIGINT AS questions, work_hour_questions::BIGIN
 FROM m
 """
 
-# The tags cell of every dataset row as a list in order (null when it is not a list of strings).
+
+def tag_list_sql(cell: str) -> str:
+    """The tags cell as a list in order, null when it is not a list of strings."""
+    return f"""CASE WHEN regexp_full_match({cell}, {_sql_text(_LIST)})
+               THEN list_transform(regexp_extract_all({cell}, {_sql_text(_ITEM)}),
+                                   lambda x: regexp_replace(x[2:length(x) - 1], {_sql_text(r"\\(.)")}, '\\1', 'g'))
+          END"""
+
+
 TAG_LISTS_SQL = """
-SELECT *, CASE WHEN regexp_full_match(tags, """ + _sql_text(_LIST) + """)
-               THEN list_transform(regexp_extract_all(tags, """ + _sql_text(_ITEM) + """),
-                                   lambda x: regexp_replace(x[2:length(x) - 1], """ + _sql_text(r"\\\\(.)") + """, '\\\\1', 'g'))
-          END AS tag_list
+SELECT *, """ + tag_list_sql("tags") + """ AS tag_list
 FROM (""" + jobs.CONSOLIDATED_SQL + """)
 """
 

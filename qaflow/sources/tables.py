@@ -11,6 +11,7 @@ A landing folder holds one Parquet dataset per table:
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,33 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _input_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+
+
+def growing_work_dir(spark: SparkSession, label: str, folder: str, names: list[str], key: str = "") -> str:
+    """A work folder that stays the same while its input tables only gain files.
+
+    A stored table or a stream's checkpoint in it goes on when new files land.  When a
+    file that was there before has changed or is gone, or with a newer version of the code, work starts
+    afresh in another folder.
+    """
+    digest = hashlib.sha1(f"{qaflow.__version__}|{folder}|{key}".encode()).hexdigest()[:12]
+    base = f"{shared_dir(spark)}/{label}-{digest}"
+    files = reduce(DataFrame.unionByName, [_input_files(spark, folder, name) for name in names]).checkpoint()
+    starts = sorted(int(st.name) for st in fs.list_dir(spark, base) if st.name.isdigit() and fs.exists(spark, f"{st.path}/_inputs/_SUCCESS"))
+    if starts:
+        work = f"{base}/{starts[-1]}"
+        known = spark.read.parquet(f"{work}/_inputs").checkpoint()
+        if known.join(files, files.columns, "left_anti").isEmpty():
+            files.join(known, files.columns, "left_anti").write.mode("append").parquet(f"{work}/_inputs")
+            return work
+    work = f"{base}/{starts[-1] + 1 if starts else 1}"
+    files.write.mode("overwrite").parquet(f"{work}/_inputs")
+    return work
+
+
 def stable_work_dir(spark: SparkSession, label: str, folder: str, names: list[str], key: str = "") -> str:
     """A work folder named after the files of its input tables and the library version.
 
@@ -46,9 +74,7 @@ def stable_work_dir(spark: SparkSession, label: str, folder: str, names: list[st
     """
     digest = hashlib.sha1(f"{qaflow.__version__}|{folder}|{key}".encode())
     for name in names:
-        files = spark.read.parquet(table_path(folder, name)).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        state = files.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("h")).first()
+        state = _input_files(spark, folder, name).agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("h")).first()
         digest.update(f"|{name}|{state.n}|{state.h}".encode())
     return f"{shared_dir(spark)}/{label}-{digest.hexdigest()[:12]}"
 
