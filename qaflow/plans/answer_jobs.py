@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qaflow import schemas
 from qaflow.operators import answers as an
 from qaflow.plans import analysis_jobs, jobs
-from qaflow.session import new_work_dir
-from qaflow.sinks import versioned
+from qaflow.sinks import added
 from qaflow.sources import tables
 
 
 def upsert_answers(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` answer rows into the stored table: a newer fetch replaces an older one.
 
-    The merged table is committed as a new version and returned as read back.
+    Only fetches that the table lacks are written; readers take the latest of each answer.
     """
-    stored = versioned.read_current(spark, table_root, schemas.ANSWERS)
-    rows = incoming.select(*an.ANSWER_COLUMNS)
+    rows, stored = an.latest_versions(incoming), added.read(spark, table_root)
     if stored is not None:
-        rows = stored.select(*an.ANSWER_COLUMNS).unionByName(rows)
-    path = versioned.commit(spark, table_root, an.latest_versions(rows))
-    return spark.read.schema(schemas.ANSWERS).parquet(path)
+        rows = rows.join(stored.select("answer_id", "fetched_at"), ["answer_id", "fetched_at"], "left_anti").select(*an.ANSWER_COLUMNS)
+    rows = rows.checkpoint()
+    if stored is None or not rows.isEmpty():
+        added.add(spark, table_root, rows)
+        added.merge_small(spark, table_root, an.latest_versions)
+    return an.latest_versions(added.read(spark, table_root))
 
 
 def current_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,9 +31,9 @@ def current_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_answer_versions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current record of every answer, upserted into a stored answers table."""
-    root = new_work_dir(spark, "answers") + "/answers"
-    return upsert_answers(spark, root, tables.read_answers(spark, sf_dir))
+    """The current record of every answer, upserted into the stored answers table of this landing folder."""
+    root = tables.growing_work_dir(spark, "answers", sf_dir, ["answers"])
+    return upsert_answers(spark, f"{root}/answers", tables.read_answers(spark, sf_dir))
 
 
 def question_answer_stats_job(spark: SparkSession, sf_dir: str) -> DataFrame:

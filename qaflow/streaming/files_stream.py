@@ -9,6 +9,10 @@ its own ``batch=<id>`` folder in overwrite mode and looks only at folders of
 earlier batches, so a batch replayed after a restart replaces its own output
 instead of adding rows twice.
 
+A file's records may arrive over several micro-batches and in any order.  Each file's header is
+kept in a table of its own for the records that follow later, and records that arrive before
+their file's header wait in another until it is there.
+
 ``hourly_questions_stream`` counts distinct questions per creation hour over
 the accepted-record stream with built-in streaming deduplication and
 aggregation; its state lives in the checkpoint.
@@ -19,27 +23,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qaflow import fs, schemas
+from qaflow import schemas
 from qaflow.functions.time import hour_start
 from qaflow.operators import snapshots as snap
 from qaflow.operators.dedup import first_copies
 from qaflow.plans import consolidate as cons
+from qaflow.session import shared_dir
+from qaflow.streaming.batches import committed_batches
+
+MERGED = ", ".join(f"{c} {schemas.question_type(c).simpleString()}" for c in schemas.QUESTION_COLUMNS) + ", source_path string, source_record bigint"
+RECORD = "path string, record_no bigint, text string"
 
-OUTPUT_COLUMNS = schemas.QUESTION_COLUMNS + ["source_path", "source_record"]
 
+def _with_file_context(spark: SparkSession, records: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """The batch's records with those that waited for their header, and the headers that came earlier.
 
-def _earlier_output(spark: SparkSession, output: str, batch_id: int) -> DataFrame | None:
-    done = [s.path for s in fs.list_dir(spark, output)
-            if s.is_dir and s.name.startswith("batch=") and int(s.name.split("=", 1)[1]) < batch_id
-            and fs.exists(spark, f"{s.path}/_SUCCESS")]
-    if not done:
-        return None
-    return spark.read.parquet(*done)
+    Records whose header is still missing are set aside for the next batch, and new headers are kept.
+    """
+    headers, waiting = f"{output}_headers", f"{output}_waiting"
+    last_batch = F.col("batch") == batch_id - 1
+    waited = committed_batches(spark, waiting, RECORD + ", batch bigint", before=batch_id).where(last_batch).select("path", "record_no", "text")
+    records = records.select("path", "record_no", "text").unionByName(waited)
+    new = records.where("record_no = 0").dropDuplicates(["path"])
+    known = committed_batches(spark, headers, RECORD, before=batch_id).unionByName(new).dropDuplicates(["path"])
+    new.write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
+    (records.join(known, "path", "left_anti").withColumn("batch", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}"))
+    return records.where("record_no > 0").unionByName(known.join(records.select("path").distinct(), "path", "left_semi"))
 
 
 def merge_batch(spark: SparkSession, listing: DataFrame, records: DataFrame, output: str,
                 quarantine: str, batch_id: int) -> None:
     """Append the batch's new questions to ``output`` and its wide records to ``quarantine``."""
+    records = _with_file_context(spark, records, output, batch_id).checkpoint()
     scan = snap.scan_snapshots(listing, records, require_match=False)
     copies = cons.typed_copies(scan, text_of="none").rows.withColumn(
         "_arrival", F.struct(F.unix_micros("modified_at").alias("t"), F.col("path").alias("p")))
@@ -47,10 +63,8 @@ def merge_batch(spark: SparkSession, listing: DataFrame, records: DataFrame, out
     best = (first_copies(copies, "question_id", ["_arrival", "record_no"], payload)
             .select(*schemas.QUESTION_COLUMNS, F.col("path").alias("source_path"),
                     F.col("record_no").alias("source_record")))
-    earlier = _earlier_output(spark, output, batch_id)
-    if earlier is not None:
-        known = earlier.select(F.col("question_id").alias("_known"))
-        best = best.join(known, best.question_id.eqNullSafe(known._known), "left_anti")
+    known = committed_batches(spark, output, MERGED, before=batch_id).select(F.col("question_id").alias("_known"))
+    best = best.join(known, best.question_id.eqNullSafe(known._known), "left_anti")
     best.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
     snap.quarantine_rows(scan).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
@@ -58,6 +72,8 @@ def merge_batch(spark: SparkSession, listing: DataFrame, records: DataFrame, out
 def run_consolidate_stream(spark: SparkSession, records_stream: DataFrame, listing: DataFrame,
                            output: str, quarantine: str, checkpoint: str, available_now: bool = True):
     """Start the streaming merge; ``listing`` is the snapshot file listing (path, size_bytes, modified_at)."""
+    shared_dir(spark)       # checkpoints need the shared folder to be set
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, listing, batch, output, quarantine, batch_id)
 
@@ -68,14 +84,7 @@ def run_consolidate_stream(spark: SparkSession, records_stream: DataFrame, listi
 
 def read_merged(spark: SparkSession, output: str) -> DataFrame:
     """The streaming merge's output table: every committed batch folder."""
-    parts = [s.path for s in fs.list_dir(spark, output)
-             if s.is_dir and s.name.startswith("batch=") and fs.exists(spark, f"{s.path}/_SUCCESS")]
-    if not parts:
-        return spark.createDataFrame([], "question_id bigint, title string, body string, tags string, "
-                                         "creation_date bigint, score bigint, answer_count bigint, "
-                                         "view_count bigint, favorite_count bigint, source_path string, "
-                                         "source_record bigint")
-    return spark.read.parquet(*parts).select(*OUTPUT_COLUMNS)
+    return committed_batches(spark, output, MERGED)
 
 
 def hourly_questions_stream(records: DataFrame) -> DataFrame:

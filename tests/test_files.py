@@ -9,6 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 import brute
+import pytest
+
 from qaflow.plans import consolidate as cons
 from qaflow.plans import dataset_files as dfj
 from qaflow.plans import jobs
@@ -96,7 +98,8 @@ def test_real_folder_is_merged_and_loaded_by_path(spark, tmp_path):
     loaded = dfj.read_dataset_file(spark, str(tmp_path / "data" / "qa_final.csv"))
     assert [tuple(r) for r in loaded.collect()] == [
         (1, "first", "a", None), (2, "second", "b", None), (3, "third", None, "d")]
-    assert [r.title for r in dfj.typed_view(loaded).collect()] == ["first", "second", "third"]
+    with pytest.raises(ValueError, match="creation_date"):
+        dfj.load_dataset(spark, str(tmp_path / "data" / "qa_final.csv"))
     # Merging again replaces the file as a whole.
     dfj.consolidate_folder(spark, str(tmp_path))
     assert dfj.read_dataset_file(spark, str(tmp_path / "data" / "qa_final.csv")).count() == 3
@@ -114,3 +117,13 @@ def test_work_folder_follows_the_content_of_its_tables(spark, tmp_path):
 def test_each_record_is_split_once(spark, small_dir):
     plan = jobs.snapshot_scan(spark, small_dir).accepted.select("cells")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("-1.#QNAN") == 1   # a missing-value spelling, looked for in each data cell
+
+
+def test_dataset_is_loaded_with_all_columns_in_any_order(spark, tmp_path):
+    # Made-up file: names that differ only in case, an empty name, a quoted line break.
+    path = tmp_path / "some.csv"
+    path.write_text(',Note,tags,creation_date,note,question_id\n0,"a\n ""b"" ","[""x"", ""y""]",86400, c ,5\n1,,,,"",\n', encoding="utf-8")
+    got = {r.question_id: r for r in dfj.load_dataset(spark, str(path)).collect()}
+    assert [tuple(x) for x in got[5].other_columns] == [("", "0"), ("Note", 'a\n "b" '), ("note", " c ")]
+    assert got[5].tags == ["x", "y"] and got[5].creation_time.timestamp() == 86400 and got[5].title is None and got[5].score is None
+    assert [tuple(x) for x in got[None].other_columns] == [("", "1"), ("Note", None), ("note", None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from qaflow import schemas
 from qaflow.plans import consolidate as cons
 from qaflow.plans import ingest as ing
-from qaflow.plans import jobs
+from qaflow.plans import jobs, stream_jobs
 from qaflow.sources import tables
 from qaflow.streaming import files_stream as fst
 from qaflow.streaming import pages_stream as pst
@@ -43,7 +44,7 @@ def test_stream_ingest_equals_batch(spark, small_dir, tmp_path):
     stream(1)
     # A second start resumes from the checkpoint and must add nothing.
     stream(2)
-    got = sorted((r.run_id, r.page, r.pos, r.question_id) for r in spark.read.parquet(out).collect())
+    got = sorted((r.run_id, r.page, r.pos, r.question_id) for r in pst.read_records(spark, out).collect())
     want = sorted((r.run_id, r.page, r.pos, r.question_id)
                   for r in ing.ingest_rows(ing.page_flow(pages).items).collect())
     assert got == want
@@ -76,3 +77,33 @@ def test_stream_merge_first_arrival(spark, small_dir, tmp_path):
     for c in sorted(copies, key=lambda c: (c.modified_at, c.path, c.record_no)):
         best.setdefault(c.question_id, (c.path, c.record_no))
     assert got == best
+
+
+def test_a_file_may_arrive_in_parts_and_out_of_order(spark, tmp_path):
+    # Made-up records: file a's second record comes a batch after its header, file b's header a batch after its record.
+    names = ["qa_raw_2_20260101_1200.csv", "qa_raw_2_20260102_1200.csv"]
+    listing = spark.createDataFrame([(n, 1, dt.datetime(2026, 1, i + 1)) for i, n in enumerate(names)], schemas.SNAPSHOT_FILES)
+    batches = [[(names[0], 0, "question_id,title"), (names[0], 1, "1,a"), (names[1], 1, "x,2")],
+               [(names[0], 2, "3,c")], [(names[1], 0, "title,question_id"), (names[1], 2, "y,4")], [(names[1], 3, "z,5")]]
+    out = str(tmp_path / "out")
+    for i, rows in [*enumerate(batches), (3, batches[3])]:      # the last batch runs again after a stop
+        fst.merge_batch(spark, listing, spark.createDataFrame(rows, schemas.SNAPSHOT_RECORDS), out, str(tmp_path / "q"), i)
+    assert sorted((r.question_id, r.title) for r in fst.read_merged(spark, out).collect()) == [(1, "a"), (2, "x"), (3, "c"), (4, "y"), (5, "z")]
+
+
+def test_state_holds_no_page_bodies():
+    assert {field.name for field in pst.STATE} == {"next_page", "items", "stopped", "held_pages", "held_states", "held_counts", "held_files"}
+
+
+def test_new_files_continue_the_stream(spark, tmp_path, monkeypatch):
+    # Made-up pages; the even ones land later, so page 3 has to wait for page 2.
+    at = dt.datetime(2026, 1, 1)
+    rows = [("r", page, at, at, 200, f'{{"items": [{{"question_id": {page}}}]}}') for page in range(1, 6)]
+    pages, table = spark.createDataFrame(rows, schemas.API_PAGES), str(tmp_path / "api_pages.parquet")
+    pages.where("page % 2 = 1").coalesce(1).write.parquet(table)
+    read = lambda: sorted(r.question_id for r in stream_jobs.stream_ingest_pages_job(spark, str(tmp_path)).collect())
+    assert read() == [1]
+    pages.where("page % 2 = 0").coalesce(1).write.mode("append").parquet(table)
+    seen = []
+    monkeypatch.setattr(pst, "records_of", lambda df, of=pst.records_of: seen.extend(r.page for r in df.select("page").collect()) or of(df))
+    assert read() == [1, 2, 3, 4, 5] and sorted(seen) == [2, 3, 4, 5]
