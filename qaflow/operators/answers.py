@@ -12,10 +12,11 @@ earlier ones are counted, instead of sorting a question's answers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qaflow.operators.dedup import with_position
+from qaflow.session import shared_dir
 
 ANSWER_COLUMNS = ["answer_id", "question_id", "creation_date", "score", "is_accepted", "owner_user_id", "fetched_at"]
 
@@ -130,3 +131,46 @@ def top_answerers(answers: DataFrame) -> DataFrame:
         F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("total_score")))
     order = [F.col("answers").desc(), F.col("total_score").desc(), F.col("owner_user_id").asc()]
     return with_position(per_user, order, "rank")
+
+
+def score_ranks(answers: DataFrame) -> DataFrame:
+    """question_id, answer_id, score, is_accepted, score_rank and accepted_is_best of every answer.
+
+    Ranks come from the number of answers per question and score.  A question with very many answers has few different
+    scores, so no task has to sort its answers.
+    """
+    scores = answers.groupBy("question_id", "score").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("is_accepted"), F.col("answer_id"))).alias("accepted"))
+    question = Window.partitionBy("question_id")
+    higher = question.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first_accepted = F.min(F.when(F.col("accepted").isNotNull(), F.struct("accepted", "score"))).over(question)
+    shared_dir(answers.sparkSession)    # checkpoints need the shared folder to be set
+    ranks = scores.select("question_id", "score", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("score_rank"),
+                          (first_accepted.getField("score") == F.max("score").over(question)).alias("accepted_is_best")).checkpoint()
+    return answers.join(ranks, ["question_id", "score"]).select(
+        "question_id", "answer_id", "score", "is_accepted", "score_rank", "accepted_is_best")
+
+
+ANSWER_WAITS = {"within_1h": 3_600, "within_1d": 86_400, "within_7d": 604_800}
+
+
+def answered_within(questions: DataFrame, answers: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per tag, how likely a question gets its first answer within an hour, a day or a week.
+
+    Questions still without an answer count as waiting up to the latest answer of all, and no longer (the Kaplan-Meier
+    estimate): at each time at which answers came, the share of questions answered among those that had waited so long.
+    ``tags`` has each tag of a question once.  Only counts per tag and second are sorted, and waits beyond a week are one count.
+    """
+    end = answers.agg(F.max("creation_date").alias("t")).first().t
+    first = answers.groupBy("question_id").agg(F.min("creation_date").alias("first_answer_at"))
+    asked = questions.where(F.col("question_id").isNotNull() & (F.col("creation_date") <= F.lit(end)))
+    answered = F.col("first_answer_at").isNotNull()
+    wait = F.greatest(F.lit(0), F.coalesce("first_answer_at", F.lit(end).cast("bigint")) - F.col("creation_date"))
+    beyond = max(ANSWER_WAITS.values()) + 1
+    waits = asked.join(first, "question_id", "left").select("question_id", answered.alias("answered"), F.least(wait, F.lit(beyond)).alias("wait"))
+    counts = waits.join(tags, "question_id").groupBy("tag", "wait").agg(F.count(F.lit(1)).alias("n"), F.count_if("answered").alias("came"))
+    longer = Window.partitionBy("tag").orderBy(F.col("wait").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = counts.withColumn("still", 1 - F.col("came") / F.sum("n").over(longer))
+    within = [(1 - F.coalesce(F.product(F.when((F.col("came") > 0) & (F.col("wait") <= most), F.col("still"))), F.lit(1.0))).alias(name)
+              for name, most in ANSWER_WAITS.items()]
+    return steps.groupBy("tag").agg(F.sum("n").alias("questions"), F.sum("came").alias("answered"), *within)

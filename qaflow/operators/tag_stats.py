@@ -67,6 +67,26 @@ def tag_trends_monthly(rows: DataFrame) -> DataFrame:
             .select("tag", "created_month", "questions", "prev_questions", "change"))
 
 
+def week_of(epoch_seconds) -> F.Column:
+    """The Monday of the UTC week of an epoch-second value."""
+    day = F.floor(epoch_seconds / 86_400)       # day 0 was a Thursday
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+
+
+def tag_trends_weekly(rows: DataFrame) -> DataFrame:
+    """Every week from each tag's first week to the dataset's last week, empty weeks as 0,
+    with the previous week's count and the change."""
+    dated = rows.where(F.col("creation_date").isNotNull()).withColumn("week_start", week_of(F.col("creation_date")))
+    weekly = question_tags(dated, ["week_start"]).groupBy("tag", "week_start").agg(F.count(F.lit(1)).alias("questions"))
+    last = dated.agg(F.max("week_start").alias("last_week"))
+    weeks = weekly.groupBy("tag").agg(F.min("week_start").alias("first_week")).join(F.broadcast(last)).select(     # one row
+        "tag", F.explode(F.sequence("first_week", "last_week", F.expr("interval 7 days"))).alias("week_start"))
+    filled = weeks.join(weekly, ["tag", "week_start"], "left").withColumn("questions", F.coalesce("questions", F.lit(0)))
+    # Partitioned by tag: a tag holds one row per week of the dataset's span.
+    prev = F.lag("questions").over(Window.partitionBy("tag").orderBy("week_start"))
+    return filled.withColumn("prev_questions", prev).withColumn("change", F.col("questions") - F.col("prev_questions"))
+
+
 def top_tags_per_month(rows: DataFrame, k: int = 10) -> DataFrame:
     """created_month, rank, tag, questions for the k most used tags of each month.
 

@@ -36,6 +36,11 @@ def tag_trends_monthly_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tg.tag_trends_monthly(_rows(spark, sf_dir))
 
 
+def tag_trends_weekly_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each tag's weekly count, empty weeks as 0, with the week-over-week change."""
+    return tg.tag_trends_weekly(_rows(spark, sf_dir))
+
+
 def top_tags_per_month_job(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """The k most used tags of every month."""
     return tg.top_tags_per_month(_rows(spark, sf_dir), k)
@@ -315,3 +320,16 @@ r(tag, label) AS (SELECT tag, tag FROM v
 c AS (SELECT tag, min(label) AS component FROM r GROUP BY tag)
 SELECT tag, component, (count(*) OVER (PARTITION BY component))::BIGINT AS size FROM c
 """
+
+WEEKLY_TRENDS_SQL = """
+WITH d AS (SELECT *, CAST(date_trunc('week', make_timestamp(creation_date * 1000000)) AS DATE) AS week_start
+           FROM (""" + TAG_LISTS_SQL + """) WHERE creation_date IS NOT NULL),
+w AS (SELECT tag, week_start, count(*) AS questions FROM (SELECT DISTINCT question_id, week_start, unnest(tag_list) AS tag FROM d) GROUP BY ALL),
+s AS (SELECT tag, CAST(unnest(generate_series(min(week_start), (SELECT max(week_start) FROM d), INTERVAL 7 DAY)) AS DATE) AS week_start
+      FROM w GROUP BY tag),
+f AS (SELECT tag, week_start, coalesce(questions, 0) AS questions FROM s LEFT JOIN w USING (tag, week_start))
+SELECT tag, week_start, questions::BIGINT AS questions,
+       lag(questions) OVER (PARTITION BY tag ORDER BY week_start)::BIGINT AS prev_questions,
+       (questions - lag(questions) OVER (PARTITION BY tag ORDER BY week_start))::BIGINT AS change
+FROM f
+"""

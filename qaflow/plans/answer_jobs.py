@@ -73,6 +73,17 @@ def top_answerers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return an.top_answerers(current_answers(spark, sf_dir))
 
 
+def answer_rank_by_score_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each answer's rank by score within its question, and whether the accepted answer is a best one."""
+    return an.score_ranks(current_answers(spark, sf_dir))
+
+
+def answered_within_by_tag_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per tag, the estimated chance of a first answer within an hour, a day and a week."""
+    rows = jobs.dataset_columns(spark, sf_dir)
+    return an.answered_within(rows, current_answers(spark, sf_dir), analysis_jobs.tag_of_questions(rows))
+
+
 # DuckDB statements over the landed tables that state what the answer jobs return;
 # the test suite compares each job with its statement.
 
@@ -147,3 +158,28 @@ SELECT q.question_id, q.recorded, c.fetched::BIGINT AS fetched,
             WHEN c.by_capture < q.recorded THEN 'fewer_fetched' ELSE 'more_fetched' END AS status
 FROM q JOIN c USING (question_id)
 """
+
+SCORE_RANKS_SQL = """
+WITH l AS (""" + LATEST_ANSWERS_SQL + """),
+r AS (SELECT *, rank() OVER (PARTITION BY question_id ORDER BY score DESC) AS score_rank FROM l),
+a AS (SELECT question_id, arg_min(score_rank, answer_id) = 1 AS accepted_is_best FROM r WHERE is_accepted GROUP BY question_id)
+SELECT question_id, answer_id, score, is_accepted, score_rank::BIGINT AS score_rank, accepted_is_best FROM r LEFT JOIN a USING (question_id)
+"""
+
+ANSWERED_WITHIN_SQL = """
+WITH l AS (""" + LATEST_ANSWERS_SQL + """),
+f AS (SELECT question_id, min(creation_date) AS t FROM l GROUP BY question_id),
+e AS (SELECT max(creation_date) AS t FROM l),
+q AS (SELECT question_id, tag_list, f.t IS NOT NULL AS answered, greatest(0, coalesce(f.t, e.t) - creation_date) AS wait
+      FROM (""" + analysis_jobs.TAG_LISTS_SQL + """) d CROSS JOIN e LEFT JOIN f USING (question_id)
+      WHERE question_id IS NOT NULL AND creation_date <= e.t),
+g AS (SELECT DISTINCT question_id, answered, wait, unnest(tag_list) AS tag FROM q),
+s AS (SELECT tag, wait, count(*) FILTER (answered) AS a,
+             sum(count(*)) OVER (PARTITION BY tag ORDER BY wait DESC) AS n
+      FROM g GROUP BY tag, wait),
+p AS (SELECT tag, """ + ", ".join(f"1 - coalesce(product(1 - a / n) FILTER (a > 0 AND wait <= {most}), 1) AS {name}" for name, most in an.ANSWER_WAITS.items()) + """
+      FROM s GROUP BY tag)
+SELECT tag, count(*)::BIGINT AS questions, count(*) FILTER (answered)::BIGINT AS answered, any_value(within_1h) AS within_1h,
+       any_value(within_1d) AS within_1d, any_value(within_7d) AS within_7d
+FROM g JOIN p USING (tag) GROUP BY tag
+"""

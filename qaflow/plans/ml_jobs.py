@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qaflow.operators import ml
+from qaflow.operators.tag_suggestions import suggest_tags
 from qaflow.plans import jobs
 
 
@@ -26,3 +27,8 @@ def title_keywords_tfidf_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tag_volume_forecast_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Next month's question count per tag, with last month's forecast against what happened."""
     return ml.tag_volume_forecast(jobs.dataset_columns(spark, sf_dir))
+
+
+def tag_suggestions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five tags for each newer question, from its title and body."""
+    return suggest_tags(jobs.dataset_columns(spark, sf_dir, ["question_id", "creation_date", "title", "body", "tags"]))

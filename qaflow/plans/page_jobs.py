@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qaflow.operators import pages as pg
+from qaflow.operators.intervals import uncovered
 from qaflow.plans import ingest as ing
 from qaflow.session import new_work_dir
 from qaflow.sources import tables
@@ -87,6 +89,15 @@ def accepted_item_rows(spark: SparkSession, sf_dir: str, max_records: int = pg.D
     return typed.join(requested, ["run_id", "page"])
 
 
+def collection_gaps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Creation periods between the first and last collected question that no run reached."""
+    dated = pg.typed_items(_flow(spark, sf_dir).items).where("creation_date IS NOT NULL")
+    # A run lists questions newest first, so it saw everything between its oldest and newest one.
+    runs = dated.groupBy(F.col("run_id").alias("key")).agg(F.min("creation_date").alias("first"), F.max("creation_date").alias("last"))
+    return uncovered(runs).select("gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("seconds"),
+                                  F.col("next_key").alias("next_run_id"))
+
+
 # DuckDB statements over the landed tables that state what the page jobs return;
 # the test suite compares each job with its statement.
 
@@ -218,3 +229,10 @@ FROM (""" + INGEST_ROWS_SQL + """) WHERE question_id IS NOT NULL AND creation_da
 EXPLODED_ITEMS_SQL = """
 SELECT run_id, page, pos, seq, CAST(item AS VARCHAR) AS item FROM (""" + ACCEPTED_ITEMS_SQL + """)
 """
+
+COLLECTION_GAPS_SQL = """
+WITH r AS (SELECT run_id, min(creation_date) AS a, max(creation_date) AS b FROM (""" + INGEST_ROWS_SQL + """)
+           WHERE creation_date IS NOT NULL GROUP BY run_id),
+c AS (SELECT *, max(b) OVER (ORDER BY a, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM r)
+SELECT reach + 1 AS gap_start, a - 1 AS gap_end, a - reach - 1 AS seconds, run_id AS next_run_id FROM c WHERE a > reach + 1
+"""

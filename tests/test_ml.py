@@ -6,11 +6,14 @@ import html
 import math
 import os
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 import brute
+from qaflow.functions.tags import distinct_tags
 from qaflow.operators import ml
+from qaflow.operators.tag_suggestions import suggest_tags
 from qaflow.plans import jobs
 
 
@@ -73,3 +76,27 @@ def test_every_question_gets_one_cluster(spark, small_dir):
     n = rows.where(F.col("question_id").isNotNull()).count()
     assert clusters.count() == n
     assert clusters.select("question_id").distinct().count() == n
+
+
+def test_suggested_tags_beat_the_most_frequent_ones(spark, data_root):
+    rows = jobs.dataset_columns(spark, os.path.join(data_root, "sf0.01"), ["question_id", "creation_date", "title", "body", "tags"])
+    suggested = defaultdict(list)
+    for r in suggest_tags(rows).orderBy("question_id", "rank").collect():
+        suggested[r.question_id].append(r.tag)
+    found = rows.where("question_id IS NOT NULL AND creation_date IS NOT NULL AND title IS NOT NULL").select(
+        "question_id", "creation_date", distinct_tags(F.col("tags")).alias("tags")).where("size(tags) > 0").collect()
+    split = ml.DEFAULT_SPLIT.timestamp()
+    older = Counter(tag for r in found if r.creation_date < split for tag in r.tags)
+    frequent = sorted(older, key=lambda tag: (-older[tag], tag))[:5]
+    newer = [r for r in found if r.creation_date >= split]
+    recall = lambda tags_of: sum(len(set(r.tags) & set(tags_of(r))) / len(r.tags) for r in newer) / len(newer)
+    assert {r.question_id for r in newer} == set(suggested) and all(len(set(t)) == 5 and set(t) <= set(older) for t in suggested.values())
+    assert recall(lambda r: suggested[r.question_id]) >= recall(lambda r: frequent) + 0.05
+
+
+def test_suggestions_with_few_or_no_older_tags(spark):
+    # Made-up questions: three tags are known, and the newer question names one of them.
+    rows = [(1, 0, "ab tool", None, '["ab", "cd"]'), (2, 5, "else", "<p>x</p>", '["ef"]'), (3, 2_000_000_000, "how to ab", None, '["zz"]')]
+    table = spark.createDataFrame(rows, "question_id bigint, creation_date bigint, title string, body string, tags string")
+    assert [(r.rank, r.tag) for r in suggest_tags(table).orderBy("rank").collect()] == [(1, "ab"), (2, "cd"), (3, "ef")]
+    assert suggest_tags(table.where("question_id = 3")).count() == 0
