@@ -31,9 +31,17 @@ def hour_start(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(F.floor(epoch_seconds / 3_600) * 3_600)
 
 
+def _utc(ts: Column, day_format: str, time_format: str, *units: int) -> Column:
+    """Day and time of day in UTC, from epoch seconds: local clocks skip and repeat hours."""
+    seconds = F.unix_seconds(ts)
+    rest = F.pmod(seconds, F.lit(86_400))
+    parts = [F.pmod(F.floor(rest / unit), F.lit(24 if unit == 3_600 else 60)) for unit in units]
+    return F.concat(F.date_format(utc_date(seconds), day_format), F.format_string(time_format, *parts))
+
+
 def utc_text(ts: Column) -> Column:
     """YYYY-MM-DD HH:MM:SS in UTC, independent of the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    return _utc(ts, "yyyy-MM-dd", " %02d:%02d:%02d", 3_600, 60, 1)
 
 
 def capture_time(base_name: Column) -> Column:
@@ -45,4 +53,4 @@ def capture_time(base_name: Column) -> Column:
 
 def name_minute(ts: Column) -> Column:
     """A timestamp formatted as YYYYmmdd_HHMM in UTC, for snapshot names."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyyMMdd_HHmm")
+    return _utc(ts, "yyyyMMdd", "_%02d%02d", 3_600, 60)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from qaflow.functions.envelope import envelope, page_state
 from qaflow.functions.tags import parse_tags
+from qaflow.functions.time import name_minute, utc_text
 from qaflow.functions.values import to_bigint, to_double
 from qaflow.operators.copies import owner_user_id
 from qaflow.operators.tag_stats import month_of
@@ -55,3 +56,18 @@ def test_owner_objects_with_missing_and_truth_values(spark):
     owners = ["{'user_id': 5, 'link': None, 'ok': True}", '{"user_id": 6, "link": null}', "{'name': 'None, True', 'user_id': 7}"]
     rows = spark.createDataFrame([(o,) for o in owners], "o string").select(owner_user_id(F.col("o")).alias("u")).collect()
     assert [r.u for r in rows] == [5, 6, 7]
+
+
+def test_utc_texts_do_not_depend_on_the_session_zone(spark):
+    # 02:30 UTC on the night when clocks go forward, and both passes of the hour when they go back.
+    seconds = [1_774_751_400, 1_792_888_200, 1_792_891_800, -1]
+    want = ["2026-03-29 02:30:00", "2026-10-25 00:30:00", "2026-10-25 01:30:00", "1969-12-31 23:59:59"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    for zone in ["Europe/Berlin", "America/New_York", "UTC"]:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        times = F.timestamp_seconds("s")
+        got = spark.createDataFrame([(i, s) for i, s in enumerate([*seconds, None])], "i int, s bigint").orderBy("i").select(
+            utc_text(times).alias("text"), name_minute(times).alias("minute")).collect()
+        spark.conf.set("spark.sql.session.timeZone", before)
+        assert [r.text for r in got] == [*want, None]
+        assert [r.minute for r in got] == [*(w[:16].replace("-", "").replace(" ", "_").replace(":", "") for w in want), None]
