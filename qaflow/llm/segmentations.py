@@ -36,7 +36,7 @@ from qaflow.llm.text import read_documents, strings
 _WORDS = re.compile("▁*[^▁]+|▁+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SAMPLE = np.uint64(0xD1B54A32D192ED03)
-_RAREST = 1e-5       # of a word's spellings those that together are rarer, once the others are barred, are not drawn
+_RAREST = 1e-5       # spellings of a word that together are rarer, once the others are barred, are drawn only if the text lacks others
 _FAR = 60.0
 _SCALE = 20.0        # for each character, so that the weights of long words stay within range
 
@@ -177,24 +177,61 @@ class Part:
     barred_mass: float = field(default=0.0, compare=False)
 
 
-def _other_spelling(lattice: Lattice, word: int, key: int, barred: list[np.ndarray], sample: int) -> tuple[np.ndarray, float]:
-    """A spelling of the word that is not barred, by drawing until one comes."""
-    tries = 4
-    while True:
-        keys = mixed(np.uint64(key) + np.arange(tries, 2 * tries, dtype=np.uint64) * _STEP)
-        flat, starts, log_p = lattice.draw(np.full(tries, word), keys, sample)
-        for i in range(tries):
-            ids = flat[starts[i]:starts[i + 1]]
-            if not any(np.array_equal(ids, x) for x in barred):
-                return ids, float(log_p[i])
-        tries = min(2 * tries, 1 << 14)
+class OtherSpellings:
+    """The spellings of a word that are not barred.
+
+    The barred ones form a tree.  Its nodes get the mass of what else can follow there, from the ends back, by adding up
+    what is left instead of taking away what is barred, so that no rare spelling is lost to rounding.
+    """
+
+    def __init__(self, lattice: Lattice, word: int, barred: list[np.ndarray]):
+        self.lattice, self.start, self.stop = lattice, int(lattice.first[word]), int(lattice.first[word] + lattice.size[word])
+        self.after: list[dict[int, int]] = [{}]     # for each node, the length of the next barred piece and the node it leads to
+        places = [self.start]
+        for ids in barred:
+            node = 0
+            for piece in ids.tolist():
+                at = places[node]
+                length = int((lattice.piece[at, :self.stop - at] == piece).argmax())
+                if length not in self.after[node]:
+                    self.after[node][length] = len(places)
+                    self.after.append({})
+                    places.append(at + length + 1)
+                node = self.after[node][length]
+        self.left = np.zeros(len(places))       # nothing is left at the end of a barred spelling
+        for node in range(len(places) - 1, -1, -1):     # nodes come before those they lead to
+            if self.after[node]:
+                self.left[node] = self._masses(places[node], node).sum()
+
+    def _masses(self, at: int, node: int | None) -> np.ndarray:
+        masses = self.lattice.probability[at].copy()
+        for length, following in (self.after[node] if node is not None else {}).items():
+            masses[length] *= self.left[following]
+        return masses
+
+    @property
+    def mass(self) -> float:
+        return float(self.left[0])
+
+    def draw(self, key: int, sample: int) -> tuple[np.ndarray, float]:
+        """One of them and its log probability among all spellings."""
+        at, node, ids, log_p = self.start, 0, [], 0.0
+        while at < self.stop:
+            upto = np.cumsum(self._masses(at, node))
+            length = int(np.searchsorted(upto, uniform(key, sample, at - self.start)[0] * upto[-1], side="right"))
+            ids.append(self.lattice.piece[at, length])
+            log_p += math.log(self.lattice.probability[at, length])
+            node = self.after[node].get(length) if node is not None else None
+            at += length + 1
+        return np.array(ids, np.int32), log_p
 
 
 def draw_distinct(lattice: Lattice, words: np.ndarray, keys: np.ndarray, drawn: list[tuple], span: tuple[int, int], seed: int,
-                  k: int) -> tuple[list[Sample], float]:
+                  k: int, rare_too: bool = False) -> tuple[list[Sample], float]:
     """At most ``k`` different segmentations of one text, soonest first, and the arrival time of the next one.
 
     ``drawn`` holds independent spellings of all words; a part's free words take theirs from the next of them.
+    Where a word's other spellings are very rare, their mass is only worked out (``rare_too``) if the text has not enough segmentations without them.
     """
     a, b = span
     heap, samples, number = [Part(-math.log(uniform(seed, 0)[0]), 0)], [], 0
@@ -208,7 +245,7 @@ def draw_distinct(lattice: Lattice, words: np.ndarray, keys: np.ndarray, drawn:
         if part.parent is not None:
             first, log_first = ids[:places[1]], float(logs[0])
             if any(np.array_equal(first, x) for x in part.barred):
-                first, log_first = _other_spelling(lattice, int(words[a + at]), int(keys[a + at]), part.barred, k + len(samples))
+                first, log_first = OtherSpellings(lattice, int(words[a + at]), part.barred).draw(int(keys[a + at]), k + len(samples))
             shared = part.parent.starts[at]
             ids = np.concatenate([part.parent.ids[:shared], first, ids[places[1]:]])
             places = np.concatenate([part.parent.starts[:at + 1], places[1:] - places[1] + shared + len(first)])
@@ -223,8 +260,14 @@ def draw_distinct(lattice: Lattice, words: np.ndarray, keys: np.ndarray, drawn:
         left = -np.expm1(logs[at:stop])
         if at < stop:
             left[0] -= barred_mass
+        if rare_too:
+            for i in np.flatnonzero(left <= _RAREST).tolist():
+                spelled = ids[places[at + i]:places[at + i + 1]]
+                left[i] = OtherSpellings(lattice, int(words[a + at + i]), [spelled, *(part.barred if i == 0 else [])]).mass
+        else:
+            left[left <= _RAREST] = 0.0
         with np.errstate(divide="ignore", over="ignore"):
-            mass = np.where(left > _RAREST, left, 0.0) * np.exp(before[at:stop])
+            mass = left * np.exp(before[at:stop])
             later = part.arrival - np.log(uniform(seed, len(samples), np.arange(at, stop))) / mass
         soonest = np.argpartition(later, k)[:k + 1] if len(later) > k + 1 else np.arange(len(later))    # more are never opened
         for i in soonest.tolist():
@@ -234,6 +277,8 @@ def draw_distinct(lattice: Lattice, words: np.ndarray, keys: np.ndarray, drawn:
                 barred = [ids[places[word]:places[word + 1]], *(part.barred if i == 0 else [])]
                 heapq.heappush(heap, Part(float(later[i]), number, sample, word, barred,
                                           float(np.exp(logs[word])) + (barred_mass if i == 0 else 0.0)))
+    if len(samples) < k and not rare_too:
+        return draw_distinct(lattice, words, keys, drawn, span, seed, k, rare_too=True)
     return samples, math.inf
 
 
@@ -251,7 +296,7 @@ def _read_model(model_file: str | None) -> bytes:
 
 def sample_segmentations(documents: DataFrame, k: int = 2, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                          keep_ids: bool = True, keep_text: bool = False) -> DataFrame:
-    """Up to ``k`` different segmentations of every text, fewer only if it has no more (but for very rare ones).
+    """Up to ``k`` different segmentations of every text, fewer only if it has no more.
 
     Returns per sample: the id, ``sample`` (from 0), ``n_pieces``, ``ids_crc32``, ``log_probability``,
     ``log_inclusion`` (log of the chance to be among the ``k``, given the arrival of the next one; 0 if all were
