@@ -7,9 +7,11 @@ lists are merged by counting how often each pair meets.  The frequent shingles'
 lists are never merged: a pair whose count can still reach the required overlap is
 settled by binary search of one sorted set in the other.
 
-Documents with equal sets are compared as one.  In a list of many documents each is first
-compared with one leader; only documents that this leaves in different groups are
-then compared with each other.
+Documents with equal sets are compared as one.  Every set has a sketch, the parity of the
+number of shingles in each of 512 slots, so two sets differ in at least as many shingles as
+their sketches do in bits.  Two rounds of comparisons with one likely partner each gather
+the groups.  Only documents that this leaves in different groups are then compared with each
+other, and of those only the ones whose sketches allow a link.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from qaflow.operators.graph import component_stars
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75          # 100 * intersection >= LEAST_PERCENT * union
 FREQUENT = 100_000          # shingles that the order knows as frequent; it bounds a broadcast, not the result
-LONG_LIST = 40              # documents in a list from which they are first compared with a leader
 _PAIRS = 1_000_000          # about as many are held at a time
+_LEADERS = 64               # of a list, that its sets are compared with in one round
 _BITS = 1 << 26             # of the map of documents whose sets are needed again
+_SKETCH = [f"s{i}" for i in range(8)]   # columns of 64 bits that hold a set's sketch
 
 
 def required_overlap(a, b, percent: int = LEAST_PERCENT):
@@ -43,6 +46,12 @@ def prefix_size(n, percent: int = LEAST_PERCENT):
     return n - -(-percent * n // 100) + 1
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles in each slot, as 64-bit words."""
+    odd = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=64 * len(_SKETCH)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     ids, texts = batch.column(0).to_pylist(), list(utf8(batch.column(1)))
     for a, b in in_portions(texts):
@@ -128,72 +137,125 @@ def _lists(columns: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_entries(entries: DataFrame) -> DataFrame:
-    """The entries of lists that hold at least two different sets, each once, with ``n``, their number."""
+    """The entries of lists that hold at least two different sets, each once."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _runs(batches):
             new = np.concatenate([[True], (np.diff(columns[0]) != 0) | (np.diff(columns[1]) != 0)])
             columns = tuple(c[new] for c in columns)
             _, lengths = _lists(columns)
             length = np.repeat(lengths, lengths)
-            yield pa.RecordBatch.from_arrays([*(pa.array(c[length > 1]) for c in columns), pa.array(length[length > 1])],
-                                             ["shingle", "set_id", "size", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[length > 1]) for c in columns], ["shingle", "set_id", "size"])
 
     return (entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-            .mapInArrow(keep, "shingle bigint, set_id bigint, size int, n bigint"))
+            .mapInArrow(keep, "shingle bigint, set_id bigint, size int"))
 
 
-def meeting_pairs(entries: DataFrame, percent: int, with_leader: bool) -> DataFrame:
-    """Pairs of sets ``a < b`` with ``met``, the number of lists they meet in, from ``shingle, set_id, size, n, class``.
+def leader_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """For each set ``b`` at most one set ``a`` of another class that it may be linked with, the one of the closest sketch.
 
-    With ``with_leader`` a long list pairs each set with its first one only.  Otherwise all sets of a list meet
-    that differ in class.  Pairs whose sizes or meetings cannot lead to a link are left out.
+    In every list the first set leads those whose sketches are close to its own, the first of the others leads
+    again, and so on.  ``entries`` has ``shingle, set_id, size, class`` and the columns of the sketch.
     """
-    names = ["a", "b", "size_a", "size_b", "met"]
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles, sets, sizes, classes, *sketches in _runs(batches):
+            left = np.arange(len(sets))
+            for _ in range(_LEADERS):
+                starts, lengths = _lists((shingles[left],))
+                left = left[np.repeat(lengths > 1, lengths)]
+                if not len(left):
+                    break
+                starts, lengths = _lists((shingles[left],))
+                leader = np.repeat(left[starts], lengths)
+                fits, differing = _may_link(leader, left, sizes, sketches, percent)
+                new = fits & (classes[leader] != classes[left])
+                share = differing[new] / (sizes[leader[new]] + sizes[left[new]])
+                yield pa.RecordBatch.from_arrays([pa.array(sets[leader[new]]), pa.array(sets[left[new]]), pa.array(share)], ["a", "b", "share"])
+                left = left[~fits]
+
+    ordered = (entries.select("shingle", "set_id", "size", "class", *_SKETCH).repartition("shingle")
+               .sortWithinPartitions("shingle", "set_id"))
+    return _closest(ordered.mapInArrow(pair, "a bigint, b bigint, share double"))
+
+
+def _may_link(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the sizes and sketches of the sets at these places allow a link, and in how many bits the sketches differ."""
+    a, b = sizes[left].astype(np.int64), sizes[right].astype(np.int64)
+    differing = np.zeros(len(left), np.int64)
+    for word in sketches:
+        differing += np.bitwise_count((word[left] ^ word[right]).view(np.uint64))
+    return (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (differing <= a + b - 2 * required_overlap(a, b, percent)), differing
+
+
+def _between_classes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Places of pairs of different classes in a list whose sizes and sketches allow a link, with the sets, sizes and share of differing bits."""
+    for shingles, group, sets, sizes, *sketches in _runs(batches):
+        starts, lengths = _lists((shingles,))
+        end = np.repeat(starts + lengths, lengths)
+        # A set meets those behind the last set of its own class, up to the end of the list.
+        own = np.flatnonzero(np.concatenate([[True], (np.diff(shingles) != 0) | (np.diff(group) != 0)]))
+        behind = np.repeat(np.append(own[1:], len(sets)), np.diff(own, append=len(sets)))
+        partners = end - behind
+        before, total = np.cumsum(partners) - partners, int(partners.sum())
+        for first in range(0, total, _PAIRS):
+            number = np.arange(first, min(first + _PAIRS, total))
+            left = np.searchsorted(before, number, side="right") - 1
+            right = number - before[left] + behind[left]
+            fits, differing = _may_link(left, right, sizes, sketches, percent)
+            left, right = left[fits], right[fits]
+            yield left, right, sets, sizes, differing[fits] / (sizes[left] + sizes[right])
+
+
+def _by_class(entries: DataFrame) -> DataFrame:
+    return (entries.select("shingle", "class", "set_id", "size", *_SKETCH).repartition("shingle")
+            .sortWithinPartitions("shingle", "class", "set_id"))
+
+
+def closest_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """For each set ``b`` at most one set ``a``: of those in its lists but not in its class the one of the closest sketch."""
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right, sets, _, share in _between_classes(batches, percent):
+            one, other, share = np.append(left, right), np.append(right, left), np.append(share, share)
+            order = np.lexsort((sets[other], share, sets[one]))
+            best = order[np.flatnonzero(np.diff(sets[one][order], prepend=sets[one][order][:1] - 1))]
+            yield pa.RecordBatch.from_arrays([pa.array(sets[other[best]]), pa.array(sets[one[best]]), pa.array(share[best])], ["a", "b", "share"])
+
+    return _closest(_by_class(entries).mapInArrow(pair, "a bigint, b bigint, share double"))
+
 
+def _closest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("b").agg(F.min(F.struct("share", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+
+
+def meeting_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets ``a < b`` of different classes that meet in a list and may be linked, as far as their sizes,
+    sketches and number of meetings tell.
+    """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles, group, sets, sizes, n in _runs(batches):
-            place = np.arange(len(sets))
-            starts, lengths = _lists((shingles,))
-            end = np.repeat(starts + lengths, lengths)
-            # A set meets those behind the last set of its own class, up to the end of the list.
-            own = np.flatnonzero(np.concatenate([[True], (np.diff(shingles) != 0) | (np.diff(group) != 0)]))
-            behind = np.repeat(np.append(own[1:], len(sets)), np.diff(own, append=len(sets)))
-            partners = end - behind
-            if with_leader:
-                partners[(n >= LONG_LIST) & (place != np.repeat(starts, lengths))] = 0
-            cuts = np.searchsorted(np.cumsum(partners), np.arange(_PAIRS, partners.sum() + _PAIRS, _PAIRS))
-            for first, last in zip([0, *cuts[:-1] + 1], cuts + 1, strict=True):
-                some = partners[first:last]
-                left = np.repeat(place[first:last], some)
-                right = np.arange(len(left)) - np.repeat(np.cumsum(some) - some, some) + behind[left]
-                fits = 100 * np.minimum(sizes[left], sizes[right]) >= percent * np.maximum(sizes[left], sizes[right])
-                yield from _met(left[fits], right[fits], sets, sizes, names)
-
-    ordered = entries.select("shingle", "class", "set_id", "size", "n").repartition("shingle").sortWithinPartitions("shingle", "class", "set_id")
-    pairs = ordered.mapInArrow(
-        pair, "a bigint, b bigint, size_a int, size_b int, met bigint")
-    met = pairs.groupBy("a", "b", "size_a", "size_b").agg(F.sum("met").alias("met"))
+        for left, right, sets, sizes, _ in _between_classes(batches, percent):
+            swap = sets[left] > sets[right]
+            yield from _met(np.where(swap, right, left), np.where(swap, left, right), sets, sizes)
+
+    met = (_by_class(entries).mapInArrow(pair, "a bigint, b bigint, size_a int, size_b int, met bigint")
+           .groupBy("a", "b", "size_a", "size_b").agg(F.sum("met").alias("met")))
     # Shingles beyond both prefixes' common part number at most this; the rest must have met in lists.
     rest = lambda size: F.ceil(F.col(size) * percent / 100) - 1
     required = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
-    return met.where(F.col("met") + F.greatest(rest("size_a"), rest("size_b")) >= required) if not with_leader else met
+    return met.where(F.col("met") + F.greatest(rest("size_a"), rest("size_b")) >= required).select("a", "b")
 
 
-def _met(left: np.ndarray, right: np.ndarray, sets: np.ndarray, sizes: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+def _met(left: np.ndarray, right: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pairs of places as pairs of sets, each with the number of times it occurs."""
     if len(left):
-        swap = sets[left] > sets[right]
-        left, right = np.where(swap, right, left), np.where(swap, left, right)
         a, b = sets[left], sets[right]
         order = np.lexsort((b, a))
         new = np.flatnonzero(np.concatenate([[True], (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)]))
         one = order[new]
         yield pa.RecordBatch.from_arrays([pa.array(a[one]), pa.array(b[one]), pa.array(sizes[left[one]]), pa.array(sizes[right[one]]),
-                                          pa.array(np.diff(new, append=len(a)))], names)
+                                          pa.array(np.diff(new, append=len(a)))], ["a", "b", "size_a", "size_b", "met"])
 
 
 def sets_again(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``set_id, shingles`` of the documents in ``wanted`` (``id``), whose texts are found by a map of bits.
+    """``set_id, shingles`` and sketch of the documents in ``wanted`` (``id, set_id``), whose texts are found by a map of bits.
 
     The map has a fixed size.  With very many documents it lets others through too, which the joins then drop.
     """
@@ -209,10 +271,13 @@ def sets_again(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
             slots = batch.column(2).to_numpy()
             chosen = batch.filter(pa.array(shared.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1 == 1))
             for ids, sets in _sets(chosen, words):
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
+                words_of = np.array([sketch(s) for s in sets], np.int64).reshape(-1, len(_SKETCH))
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                                                  *map(pa.array, words_of.T.copy())], ["id", "shingles", *_SKETCH])
 
-    found = documents.select("id", "text", slot.alias("slot")).where(F.col("id").isNotNull()).mapInArrow(again, "id bigint, shingles binary")
-    return found.join(wanted, "id").select("set_id", "shingles")
+    found = documents.select("id", "text", slot.alias("slot")).where(F.col("id").isNotNull()).mapInArrow(
+        again, "id bigint, shingles binary, " + ", ".join(f"{s} bigint" for s in _SKETCH))
+    return found.join(wanted, "id").select("set_id", "shingles", *_SKETCH)
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -249,25 +314,20 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     entries = store(shared_entries(list_entries(given, (shingles[order], times[order]), words, percent)), "lists")
     wanted = (rows.groupBy("set_id").agg(F.min("id").alias("id")).join(entries.select("set_id").distinct(), "set_id"))
-    classes = None
-    links = None
-    for with_leader in (True, False):
-        if classes is None:
-            classed = entries.withColumn("class", F.col("set_id"))
-        else:
-            classed = entries.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
-            mixed_lists = classed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("shingle")
-            classed = classed.join(mixed_lists, "shingle")
-        pairs = meeting_pairs(classed.select("shingle", "set_id", "size", "n", "class"), percent, with_leader)
-        if with_leader:     # one partner each, the one met most, is enough to gather most groups
-            best = pairs.groupBy(F.col("b")).agg(F.max(F.struct("met", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
-            pairs = best
-        pairs = store(pairs, "candidates")
-        needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id"))).distinct()
-        found = linked_pairs(pairs, store(sets_again(given, wanted.join(needed, "set_id").select("set_id", "id"), words), "needed-sets"), percent)
-        links = store(found if links is None else links.unionByName(found), "links")
+    sets = store(sets_again(given, wanted.select("set_id", "id"), words), "shared-sets")
+    entries = store(entries.join(sets.drop("shingles"), "set_id"), "sketched-lists")
+    classed, links = entries.withColumn("class", F.col("set_id")), None
+    for candidates in (leader_pairs, closest_pairs, meeting_pairs):
+        found = store(linked_pairs(store(candidates(classed, percent), "candidates"), sets, percent), "links")
+        links = found if links is None else links.unionByName(found)
         stars = component_stars(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         classes = stars.select(F.col("src").alias("set_id"), F.col("dst").alias("class"))
+        if candidates is not meeting_pairs:
+            # Lists within one class can show no new link.  The others are stored, since a skewed join by
+            # shingle would be split and its parts then pass for whole lists.
+            classed = entries.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
+            several = classed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+            classed = store(classed.join(several.select("shingle"), "shingle"), "open-lists")
     grouped = rows.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
     least = grouped.where("class is not null").groupBy("class").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("members")).where("members > 1")
     return grouped.join(least, "class", "left").select(
