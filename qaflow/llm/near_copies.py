@@ -9,7 +9,8 @@ settled by binary search of one sorted set in the other.
 
 Documents with equal sets are compared as one.  Every set has a sketch, the parity of the
 number of shingles in each of 512 slots, so two sets differ in at least as many shingles as
-their sketches do in bits.  Two rounds of comparisons with one likely partner each gather
+their sketches do in bits.  Entries of sets that are far from all others of their list are
+dropped.  Two rounds of comparisons with one likely partner each gather
 the groups.  Only documents that this leaves in different groups are then compared with each
 other, and of those only the ones whose sketches allow a link.
 """
@@ -150,31 +151,48 @@ def shared_entries(entries: DataFrame) -> DataFrame:
             .mapInArrow(keep, "shingle bigint, set_id bigint, size int"))
 
 
-def leader_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """For each set ``b`` at most one set ``a`` of another class that it may be linked with, the one of the closest sketch.
+def likely_entries(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries of sets that, by their sketches, may be linked with another set of the same list.
 
-    In every list the first set leads those whose sketches are close to its own, the first of the others leads
-    again, and so on.  ``entries`` has ``shingle, set_id, size, class`` and the columns of the sketch.
+    In every list the first set leads: all others are compared with it.  The first one that is not close to a leader
+    leads next, and so on.  Sets that found a leader carry it as ``leader``, with the ``share`` of differing bits.  Sets that
+    had no turn after ``_LEADERS`` leaders are kept.  ``entries`` has ``shingle, set_id, size`` and the columns of the sketch.
     """
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles, sets, sizes, classes, *sketches in _runs(batches):
-            left = np.arange(len(sets))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _runs(batches):
+            shingles, sets, sizes, *sketches = columns
+            starts, lengths = _lists((shingles,))
+            list_of, members = np.repeat(np.arange(len(starts)), lengths), np.arange(len(sets))
+            waiting, likely = np.ones(len(sets), bool), np.zeros(len(sets), bool)
+            leader, share = np.full(len(sets), -1), np.zeros(len(sets))
             for _ in range(_LEADERS):
-                starts, lengths = _lists((shingles[left],))
-                left = left[np.repeat(lengths > 1, lengths)]
+                left = np.flatnonzero(waiting)
                 if not len(left):
                     break
-                starts, lengths = _lists((shingles[left],))
-                leader = np.repeat(left[starts], lengths)
-                fits, differing = _may_link(leader, left, sizes, sketches, percent)
-                new = fits & (classes[leader] != classes[left])
-                share = differing[new] / (sizes[leader[new]] + sizes[left[new]])
-                yield pa.RecordBatch.from_arrays([pa.array(sets[leader[new]]), pa.array(sets[left[new]]), pa.array(share)], ["a", "b", "share"])
-                left = left[~fits]
+                open_lists, first = np.unique(list_of[left], return_index=True)
+                leads = np.full(len(starts), -1)
+                leads[open_lists] = left[first]
+                members = members[leads[list_of[members]] >= 0]
+                own = leads[list_of[members]]
+                fits, differing = _may_link(own, members, sizes, sketches, percent)
+                fits &= own != members
+                near, by = members[fits], own[fits]
+                likely[near] = likely[by] = True
+                new = waiting[near] & (near != by)
+                leader[near[new]] = by[new]
+                share[near[new]] = differing[fits][new] / (sizes[near[new]] + sizes[by[new]])
+                waiting[near] = waiting[left[first]] = False
+            kept = np.flatnonzero(likely | waiting)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[kept]) for c in columns[:3]), pa.array(sets[leader[kept]], mask=leader[kept] < 0),
+                                              pa.array(share[kept])], ["shingle", "set_id", "size", "leader", "share"])
+
+    return (entries.select("shingle", "set_id", "size", *_SKETCH).repartition("shingle").sortWithinPartitions("shingle", "set_id")
+            .mapInArrow(keep, "shingle bigint, set_id bigint, size int, leader bigint, share double"))
+
 
-    ordered = (entries.select("shingle", "set_id", "size", "class", *_SKETCH).repartition("shingle")
-               .sortWithinPartitions("shingle", "set_id"))
-    return _closest(ordered.mapInArrow(pair, "a bigint, b bigint, share double"))
+def leader_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """For each set ``b`` that found leaders the closest of them, ``a``."""
+    return _closest(entries.where("leader is not null").select(F.col("leader").alias("a"), F.col("set_id").alias("b"), "share"))
 
 
 def _may_link(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -315,8 +333,9 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     entries = store(shared_entries(list_entries(given, (shingles[order], times[order]), words, percent)), "lists")
     wanted = (rows.groupBy("set_id").agg(F.min("id").alias("id")).join(entries.select("set_id").distinct(), "set_id"))
     sets = store(sets_again(given, wanted.select("set_id", "id"), words), "shared-sets")
-    entries = store(entries.join(sets.drop("shingles"), "set_id"), "sketched-lists")
-    classed, links = entries.withColumn("class", F.col("set_id")), None
+    sketches = sets.drop("shingles")    # joined where needed: they are wide beside a list's entries
+    entries = store(likely_entries(entries.join(sketches, "set_id"), percent), "likely-lists")
+    classed, links = entries, None
     for candidates in (leader_pairs, closest_pairs, meeting_pairs):
         found = store(linked_pairs(store(candidates(classed, percent), "candidates"), sets, percent), "links")
         links = found if links is None else links.unionByName(found)
@@ -327,7 +346,7 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
             # shingle would be split and its parts then pass for whole lists.
             classed = entries.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
             several = classed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-            classed = store(classed.join(several.select("shingle"), "shingle"), "open-lists")
+            classed = store(classed.join(several.select("shingle"), "shingle"), "open-lists").join(sketches, "set_id")
     grouped = rows.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
     least = grouped.where("class is not null").groupBy("class").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("members")).where("members > 1")
     return grouped.join(least, "class", "left").select(
