@@ -14,6 +14,7 @@ import pytest
 from qaflow.plans import consolidate as cons
 from qaflow.plans import dataset_files as dfj
 from qaflow.plans import jobs
+from qaflow.sinks.csv_text import write_csv_per_key
 from qaflow.sources import files, tables
 
 
@@ -127,3 +128,21 @@ def test_dataset_is_loaded_with_all_columns_in_any_order(spark, tmp_path):
     assert [tuple(x) for x in got[5].other_columns] == [("", "0"), ("Note", 'a\n "b" '), ("note", " c ")]
     assert got[5].tags == ["x", "y"] and got[5].creation_time.timestamp() == 86400 and got[5].title is None and got[5].score is None
     assert [tuple(x) for x in got[None].other_columns] == [("", "1"), ("Note", None), ("note", None)]
+
+
+def test_each_key_gets_one_file_after_a_join_by_that_key(spark, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Above what the tables really hold, below what is expected of them: the join turns into a broadcast while it runs.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    try:
+        items = spark.range(40_000, numPartitions=4).selectExpr("concat('run ', id % 5) AS run_id", "id + 1 AS seq", "repeat(id, 20) AS value")
+        heads = items.groupBy("run_id").agg(F.min("value").alias("head"))
+        lines = items.join(heads, "run_id").select("run_id", "seq", F.concat_ws(",", "head", "value").alias("value"))
+        lines = heads.select("run_id", F.lit(0).cast("bigint").alias("seq"), F.col("head").alias("value")).unionByName(lines)
+        parts = write_csv_per_key(spark, lines, "run_id", "seq", str(tmp_path / "staging"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {key: len(files) for key, files in parts.items()} == {f"run {i}": 1 for i in range(5)}
+    for key, (path,) in parts.items():
+        values = [r.value.rpartition(",")[2] for r in spark.read.text(path).collect()]
+        assert values[1:] == [str(i) * 20 for i in range(int(key[-1]), 40_000, 5)]
