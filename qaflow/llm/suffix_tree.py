@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qaflow.llm.hashing import TEXT_END, in_portions, joined, word_hashes
@@ -31,7 +31,8 @@ from qaflow.llm.text import crc32_remainder, read_documents, store, utf8
 DEPTH = 5
 SHORT = 2                     # bytes of the contexts that every task knows
 _SHORT_CODE = ((1 << 8 * SHORT) - 1 << 8 * (DEPTH + 1 - SHORT)) | 255      # the bits of a code that a short context and the next byte take
-_BLOCK = 8 << 20              # bytes of the texts that are scored together
+_BLOCK = 32 << 20             # bytes of the texts that are scored together
+_KEYS = 2_000_000             # different words and codes of these texts, about
 _ROWS = 1 << 18               # codes that are looked at together
 _SMOOTHING = 4.0
 _END_WORD = np.uint64(0)      # stands for the end of a text among the hashes of words
@@ -52,35 +53,72 @@ def gram_codes(data: np.ndarray) -> np.ndarray:
     return codes
 
 
+class Counts:
+    """Counts by 64-bit key, added up from many portions in memory for little more than the distinct keys."""
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.distinct = self.waiting = 0
+
+    def add(self, keys: np.ndarray, counted: np.ndarray) -> None:
+        """Count each of the keys where ``counted`` is true; the others become known, if only with 0."""
+        found, n = np.unique(keys[counted], return_counts=True)
+        others = np.unique(keys[~counted])
+        self.parts += [(found, n), (others, np.zeros(len(others), np.int64))]
+        self.waiting += len(found) + len(others)
+        if self.waiting >= max(_ROWS, self.distinct):
+            self.merged()
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys and their counts."""
+        if self.waiting:
+            keys, n = map(np.concatenate, zip(*self.parts, strict=True))
+            keys, n = _by_key(keys, n)
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            self.parts = [(keys[first], np.add.reduceat(n, first))]
+            self.distinct, self.waiting = len(first), 0
+        return self.parts[0]
+
+
 def count_blocks(documents: DataFrame) -> DataFrame:
     """Blocks of documents as rows of three kinds, from ``doc_id, text, learn``.
 
     Documents carry their number of words and their text as ``joined`` gives it; words carry their hash and
-    grams their code, both with their count in training texts, which can be 0.
+    grams their code, both with their count in training texts, which can be 0.  A block ends with the task, or when it
+    has _BLOCK bytes or _KEYS different words and codes: the larger it is, the fewer of them repeat in other blocks.
     """
     names = ["block", "kind", "key", "n", "text"]
     kinds = ("bigint", "string", "bigint", "bigint", "binary")
 
+    def rows_of(block: int, kind: str, key: pa.Array, n: np.ndarray, text: pa.Array | None = None) -> pa.RecordBatch:
+        rows = len(n)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(rows, block)), pa.array([kind] * rows, pa.string()), key, pa.array(n),
+                                           text or pa.nulls(rows, pa.binary())], names)
+
+    def counted(block: int, words: Counts, grams: Counts) -> Iterator[pa.RecordBatch]:
+        for kind, counts in (("word", words), ("gram", grams)):
+            keys, n = counts.merged()
+            for i in range(0, len(keys), _ROWS):
+                yield rows_of(block, kind, pa.array(keys[i:i + _ROWS]), n[i:i + _ROWS])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        block, size, words, grams = TaskContext.get().partitionId() << 32, 0, Counts(), Counts()
         for batch in batches:
             texts, learn = list(utf8(batch.column(1))), batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for a, b in in_portions(texts, _BLOCK):
+            for a, b in in_portions(texts):
                 data = joined(texts[a:b])
                 hashes, sizes = word_hashes(data)
-                words, place = np.unique(np.concatenate([hashes, np.full(b - a, _END_WORD)]), return_inverse=True)
-                trained = np.bincount(place, np.concatenate([np.repeat(learn[a:b], sizes), learn[a:b]]), len(words)).astype(np.int64)
+                words.add(np.concatenate([hashes, np.full(b - a, _END_WORD)]).view(np.int64), np.concatenate([np.repeat(learn[a:b], sizes), learn[a:b]]))
                 ends = np.flatnonzero(data == TEXT_END) + 1
-                codes = np.sort(gram_codes(data) << 1 | np.repeat(learn[a:b], np.diff(ends, prepend=0)))
-                first = np.flatnonzero(np.diff(codes >> 1, prepend=-1))
+                grams.add(gram_codes(data), np.repeat(learn[a:b], np.diff(ends, prepend=0)))
                 held = pa.array([data[i:j].tobytes() for i, j in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)], pa.binary())
-                for kind, key, n, text in (("document", batch.column(0)[a:b], sizes + 1, held),
-                                           ("word", pa.array(words.view(np.int64)), trained, None),
-                                           ("gram", pa.array(codes[first] >> 1), np.add.reduceat(codes & 1, first), None)):
-                    rows = len(n)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(rows, block)), pa.array([kind] * rows), key, pa.array(n), text or pa.nulls(rows, pa.binary())], names)
-                block += 1
+                yield rows_of(block, "document", batch.column(0)[a:b], sizes + 1, held)
+                size += len(data)
+                if size >= _BLOCK or words.distinct + grams.distinct >= _KEYS:
+                    yield from counted(block, words, grams)
+                    block, size, words, grams = block + 1, 0, Counts(), Counts()
+        if size:
+            yield from counted(block, words, grams)
 
     return documents.mapInArrow(count, ", ".join(f"{n} {t}" for n, t in zip(names, kinds, strict=True)))
 
@@ -186,46 +224,62 @@ def score_texts(documents: DataFrame, learn, id_col: str = "doc_id", text_col: s
     rows = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                             F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = store(count_blocks(rows), "counted-blocks")
-    words, grams = (blocks.where(F.col("kind") == kind).select("block", "kind", "key", "n") for kind in ("word", "gram"))
-    totals = store(words.where("n > 0").groupBy("key").agg(F.sum("n").alias("total")), "word-counts")
-    tokens, distinct = totals.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
+    words, grams = (blocks.where(F.col("kind") == kind).select("block", "key", "n") for kind in ("word", "gram"))
+    # A word has one row for each block, so that even the most frequent one has few.
+    same_word = Window.partitionBy("key")
+    totals = store(words.select("block", "key", F.sum("n").over(same_word).alias("total"), (F.min("block").over(same_word) == F.col("block")).alias("first"))
+                   .where("total > 0"), "word-counts")
+    tokens, distinct = totals.where("first").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
     table, *short = grow_tree(store(grams.groupBy("key").agg(F.sum("n").alias("n")), "gram-counts"))
     shared = rows.sparkSession.sparkContext.broadcast(short)
-    told = (words.join(totals, "key").select("block", "kind", "key", F.col("total").cast("double").alias("value"))
-            .unionByName(grams.join(table, "key").select("block", "kind", "key", F.col("value").cast("double"))))
+    told = (totals.select("block", F.lit(True).alias("is_word"), "key", F.col("total").cast("double").alias("value"))
+            .unionByName(grams.select("block", "key").join(table, "key").select("block", F.lit(False).alias("is_word"), "key", F.col("value").cast("double"))))
 
     def score(texts: pa.Table, told: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(texts.column("text").to_pylist()), np.uint8)
-        of_words = told.column("kind").to_numpy() == "word"
+        of_words = told.column("is_word").to_numpy()
         keys, values = told.column("key").to_numpy(), told.column("value").to_numpy()
+        word_counts, gram_logs = _by_key(keys[of_words], values[of_words]), _by_key(keys[~of_words], values[~of_words])
+        held = texts.column("text").to_pylist()
+        scored = [portion(held[a:b], word_counts, gram_logs) for a, b in in_portions(held)]
+        n_known, base, log_p = map(np.concatenate, zip(*scored, strict=True))
+        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": texts.column("n_tokens"), "n_known": pa.array(n_known),
+                         "train_tokens": pa.array(np.full(len(held), tokens, np.int64)), "base_score": pa.array(base), "score": pa.array(log_p)})
+
+    def portion(texts: list[bytes], word_counts: tuple, gram_logs: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Known words, word score and tree score of some texts."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
         hashes, sizes = word_hashes(data)
         ends = np.flatnonzero(data == TEXT_END) + 1
-        count = _looked_up(np.append(hashes, _END_WORD).view(np.int64), keys[of_words], values[of_words])
+        count = _looked_up(np.append(hashes, _END_WORD).view(np.int64), *word_counts)
         logs = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
         text_of, rows = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
         codes = gram_codes(data)
-        log_p = _looked_up(codes, keys[~of_words], values[~of_words], np.nan)
+        log_p = _looked_up(codes, *gram_logs, np.nan)
         others = np.flatnonzero(np.isnan(log_p))
         log_p[others] = shared.value[1][np.searchsorted(shared.value[0], codes[others] & _SHORT_CODE)]
-        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": texts.column("n_tokens"),
-                         "n_known": pa.array(np.bincount(text_of, count[:-1] > 0, rows).astype(np.int64) + int(count[-1] > 0)),
-                         "train_tokens": pa.array(np.full(rows, tokens, np.int64)),
-                         "base_score": pa.array(np.bincount(text_of, logs[:-1], rows) + logs[-1]),
-                         "score": pa.array(np.add.reduceat(log_p, np.concatenate([[0], ends[:-1]])))})
+        return (np.bincount(text_of, count[:-1] > 0, rows).astype(np.int64) + int(count[-1] > 0), np.bincount(text_of, logs[:-1], rows) + logs[-1],
+                np.add.reduceat(log_p, np.concatenate([[0], ends[:-1]])))
 
     texts = blocks.where("kind = 'document'").select(F.col("block").alias("of_block"), F.col("key").alias("doc_id"), F.col("n").alias("n_tokens"), "text")
     return (texts.groupBy("of_block").cogroup(told.groupBy("block")).applyInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))
 
 
+def _by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def _looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: float = 0.0) -> np.ndarray:
-    """The value of each wanted key."""
+    """The value of each wanted key, from sorted ``keys``."""
     if not len(keys):
         return np.full(len(wanted), missing)
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], missing)
+    order = np.argsort(wanted)      # sorted ones are found several times faster
+    ascending = wanted[order]
+    place = np.minimum(np.searchsorted(keys, ascending), len(keys) - 1)
+    found = np.empty(len(wanted))
+    found[order] = np.where(keys[place] == ascending, values[place], missing)
+    return found
 
 
 def held_out(id_col: str = "doc_id"):

@@ -214,6 +214,20 @@ def test_suffix_tree_scores_against_plain_counts(documents):
         assert got[i].score == pytest.approx(sum(log10(probability(text[at - 5:at], text[at])) for at in range(5, len(text))))
 
 
+def test_a_task_counts_its_words_and_grams_once(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")     # so that the task gets many batches
+    try:
+        texts = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("one two one").alias("text"), (F.col("id") < 30).alias("learn")).coalesce(1)
+        rows = suffix_tree.count_blocks(texts).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len({r.block for r in rows}) == 1
+    assert sorted(r.n for r in rows if r.kind == "word") == [30, 30, 60]        # the end, "two" and "one"
+    grams = [r for r in rows if r.kind == "gram"]
+    assert len({r.key for r in grams}) == len(grams) and sum(r.n for r in grams) == 30 * 12
+
+
 def test_suffix_tree_gives_a_distribution(spark):
     seen = {97: 90, 98: 60, 10: 1}
     grams = [(int.from_bytes(b"edcba") << 8 | s, seen.get(s, 0)) for s in range(256)] + [(int.from_bytes(b"edxyz") << 8 | 99, 400)]
