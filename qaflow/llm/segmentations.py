@@ -35,6 +35,8 @@ from qaflow.llm.text import read_documents, strings
 
 _WORDS = re.compile("▁*[^▁]+|▁+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_WORD = 2 ** 64 - 1
+_FIRST_BITS = 18     # of a hash, that find it in the table of pieces
 _SAMPLE = np.uint64(0xD1B54A32D192ED03)
 _RAREST = 1e-5       # spellings of a word that together are rarer, once the others are barred, are drawn only if the text lacks others
 _FAR = 60.0
@@ -43,10 +45,21 @@ _SCALE = 20.0        # for each character, so that the weights of long words sta
 
 def uniform(*keys: np.ndarray | int) -> np.ndarray:
     """Numbers between 0 and 1 (both excluded) that depend on the keys only."""
-    h = np.zeros(1, np.uint64)
+    h: int | np.ndarray = 0
     for key in keys:
-        h = mixed(h * _STEP + np.asarray(key).astype(np.uint64) + np.uint64(1))
-    return _unit_interval(h)
+        if isinstance(key, int) and isinstance(h, int):
+            h = _mixed_int(h * int(_STEP) + key + 1)
+        else:
+            h = mixed(np.array(h, np.uint64, ndmin=1) * _STEP + np.asarray(key).astype(np.uint64) + np.uint64(1))
+    return _unit_interval(np.array(h, np.uint64, ndmin=1))
+
+
+def _mixed_int(x: int) -> int:
+    """``mixed`` of one number, which is faster without an array."""
+    x &= _WORD
+    x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & _WORD
+    x = (x ^ x >> 27) * 0x94D049BB133111EB & _WORD
+    return x ^ x >> 31
 
 
 def _unit_interval(h: np.ndarray) -> np.ndarray:
@@ -66,8 +79,8 @@ class Vocabulary:
         return SentencePieceProcessor(model_proto=self.model)
 
     @cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted hashes of all beginnings of pieces, and the id of the piece that each is, or -1."""
+    def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes of all beginnings of pieces, the id of the piece that each is, or -1, and where hashes with the same first bits begin."""
         pieces = {i: self.processor.id_to_piece(i) for i in range(self.first_piece, self.processor.get_piece_size())}
         self.longest = max(map(len, pieces.values()))
         hashes, names = np.zeros(len(pieces), np.uint64), np.array(list(pieces))
@@ -81,7 +94,9 @@ class Vocabulary:
         found, place = np.unique(np.concatenate(beginnings), return_inverse=True)
         piece = np.full(len(found), -1)
         np.maximum.at(piece, place, np.concatenate(ids))
-        return found, piece
+        # The highest number closes the hashes, so that a search always ends.
+        found, piece = np.append(found, np.uint64(_WORD)), np.append(piece, -1)
+        return found, piece, np.searchsorted(found, np.arange(1 << _FIRST_BITS, dtype=np.uint64) << np.uint64(64 - _FIRST_BITS))
 
     def spellings(self) -> list[bytes]:
         """What each id stands for in a text: nothing for the three control pieces, then the bytes, then the pieces."""
@@ -100,38 +115,46 @@ class Lattice:
     """All spellings of some words: at each character, the pieces that begin there and their probabilities."""
 
     def __init__(self, words: list[str], vocabulary: Vocabulary):
-        hashes, ids = vocabulary.table
+        hashes, ids, begins = vocabulary.table
         text = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         end = np.repeat(np.cumsum(sizes), sizes)
         self.first, self.size = np.cumsum(sizes) - sizes, sizes
-        self.piece = np.full((len(text), vocabulary.longest), -1, np.int32)
-        weight = np.zeros((len(text), vocabulary.longest))
-        at, h = np.arange(len(text)), np.zeros(len(text), np.uint64)
+        at, h, pieces = np.arange(len(text)), np.zeros(len(text), np.uint64), []
         for length in range(1, vocabulary.longest + 1):
             inside = at + length <= end[at]
             at, h = at[inside], h[inside]
             h = _longer(h, text[at + length - 1].astype(np.uint64))
-            place = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
+            place = begins[h >> np.uint64(64 - _FIRST_BITS)]
+            further = np.flatnonzero(hashes[place] < h)
+            while len(further):
+                place[further] += 1
+                further = further[hashes[place[further]] < h[further]]
             begun = hashes[place] == h          # where no piece begins so, no longer one does
             at, h, found = at[begun], h[begun], ids[place[begun]]
             whole = found >= 0
-            self.piece[at[whole], length - 1] = found[whole]
-            weight[at[whole], length - 1] = _SCALE ** length / (found[whole] - vocabulary.first_piece + 10)
+            pieces.append((at[whole], found[whole]))
+        longest = max((length for length, (places, _) in enumerate(pieces, 1) if len(places)), default=1)
+        self.piece = np.full((len(text), longest), -1, np.int32)
+        weight = np.zeros((len(text), longest))
+        for length, (places, found) in enumerate(pieces[:longest], 1):
+            self.piece[places, length - 1] = found
+            weight[places, length - 1] = _SCALE ** length / (found - vocabulary.first_piece + 10)
         unknown = self.piece[:, 0] < 0           # spelled by its bytes
         self.piece[unknown, 0] = -2 - text[unknown].astype(np.int32)
         weight[unknown, 0] = _SCALE / (np.count_nonzero(ids >= 0) + 10)
-        mass = np.ones(len(text) + vocabulary.longest)          # of the spellings from a character to its word's end
+        mass = np.ones(len(text) + longest)          # of the spellings from a character to its word's end
+        behind = np.lib.stride_tricks.sliding_window_view(mass, longest)
+        rows, left = self.first + sizes, sizes
         for back in range(1, int(sizes.max(initial=0)) + 1):
-            rows = (self.first + sizes)[sizes >= back] - back
-            reach = np.minimum(back, vocabulary.longest)
-            follow = mass[rows[:, None] + 1 + np.arange(reach)]
+            rows, left = rows[left >= back] - 1, left[left >= back]
+            own, reach = weight[rows], min(back, longest)
+            follow = behind[rows + 1, :reach]
             follow[:, back - 1:] = 1.0           # the piece ends the word
-            weight[rows, :reach] *= follow
-            total = weight[rows].sum(axis=1)
-            weight[rows] /= total[:, None]
+            own[:, :reach] *= follow
             # Long words are rescaled as they grow; only ratios count within a word.
-            mass[rows] = total
+            mass[rows] = total = own.sum(axis=1)
+            weight[rows] = own / total[:, None]
         self.probability = weight
         self.upto = np.cumsum(weight, axis=1)
         self.upto[self.upto > 1 - 1e-12] = 2.0       # so that the last piece is taken whatever the rounding
@@ -142,14 +165,21 @@ class Lattice:
         live = np.arange(len(words))
         log_p, owners, pieces = np.zeros(len(words)), [], []
         own = keys + np.array([sample], np.uint64) * _SAMPLE - at.astype(np.uint64) * _STEP     # so that only the place within the word counts
+        upto, piece, probability = self.upto.ravel(), self.piece.ravel(), self.probability.ravel()
         while len(live):
-            u = _unit_interval(mixed(own[live] + at[live].astype(np.uint64) * _STEP))
-            length = (self.upto[at[live]] > u[:, None]).argmax(axis=1)
+            u = _unit_interval(mixed(own + at.astype(np.uint64) * _STEP))
+            first = at * self.upto.shape[1]
+            chosen = first.copy()
+            further = np.flatnonzero(upto[chosen] <= u)
+            while len(further):                 # few pieces are long
+                chosen[further] += 1
+                further = further[upto[chosen[further]] <= u[further]]
             owners.append(live)
-            pieces.append(self.piece[at[live], length])
-            log_p[live] += np.log(self.probability[at[live], length])
-            at[live] += length + 1
-            live = live[at[live] < stop[live]]
+            pieces.append(piece[chosen])
+            log_p[live] += np.log(probability[chosen])
+            at = at + chosen - first + 1
+            more = at < stop
+            at, stop, own, live = at[more], stop[more], own[more], live[more]
         owner = np.concatenate(owners) if owners else np.zeros(0, np.int64)
         order = np.argsort(owner, kind="stable")
         flat = np.concatenate(pieces)[order] if pieces else np.zeros(0, np.int32)
@@ -313,7 +343,7 @@ def sample_segmentations(documents: DataFrame, k: int = 2, model_file: str | Non
         vocabulary = Vocabulary(shared.value)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), strings(batch.column(1))
-            for a, b in in_portions(texts, 3 << 20):
+            for a, b in in_portions(texts):
                 rows = [row for text, (doc_id, found, next_one) in zip(texts[a:b], _portion(ids[a:b], texts[a:b], vocabulary, k), strict=True)
                         for row in _rows(doc_id, found, next_one, text)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)

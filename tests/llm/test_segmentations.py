@@ -27,3 +27,10 @@ def test_all_spellings_come_out(spark, text):
         for r in segmentations.sample_segmentations(table, k).collect():
             found.setdefault(r.doc_id, []).append(tuple(r.ids))
         assert len(found) == 40 and all(len(set(ids)) == len(ids) == min(k, len(every)) and set(ids) <= every for ids in found.values())
+
+
+def test_a_lattice_is_as_wide_as_its_longest_piece():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        vocabulary = segmentations.Vocabulary(file.read())
+    lattice = segmentations.Lattice(["▁of", "a"], vocabulary)
+    assert vocabulary.longest > 3 and lattice.piece.shape == lattice.probability.shape == (4, 3)
