@@ -11,8 +11,9 @@ Documents with equal sets are compared as one.  Every set has a sketch, the pari
 number of shingles in each of 512 slots, so two sets differ in at least as many shingles as
 their sketches do in bits.  Entries of sets that are far from all others of their list are
 dropped.  Two rounds of comparisons with one likely partner each gather
-the groups.  Only documents that this leaves in different groups are then compared with each
-other, and of those only the ones whose sketches allow a link.
+the groups; they pass over pairs that a second sketch, of a sample of the shingles, shows to be hardly linked.
+Only documents that this leaves in different groups are then compared with each other, and of those all whose
+first sketches allow a link.  Whole sets are large, so each round works out anew those that its pairs need, and none are stored.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _PAIRS = 1_000_000          # about as many are held at a time
 _LEADERS = 64               # of a list, that its sets are compared with in one round
 _BITS = 1 << 26             # of the map of documents whose sets are needed again
 _SKETCH = [f"s{i}" for i in range(8)]   # columns of 64 bits that hold a set's sketch
+_SAMPLED = [f"t{i}" for i in range(8)]  # the same for one in ``_SAMPLE`` of its shingles, which tells large sets apart
+_SAMPLE = 8
 
 
 def required_overlap(a, b, percent: int = LEAST_PERCENT):
@@ -272,10 +275,10 @@ def _met(left: np.ndarray, right: np.ndarray, sets: np.ndarray, sizes: np.ndarra
                                           pa.array(np.diff(new, append=len(a)))], ["a", "b", "size_a", "size_b", "met"])
 
 
-def sets_again(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``set_id, shingles`` and sketch of the documents in ``wanted`` (``id, set_id``), whose texts are found by a map of bits.
+def sets_again(documents: DataFrame, wanted: DataFrame, words: int, sketched: bool = False) -> DataFrame:
+    """The rows of ``wanted`` (with ``id, set_id``) with the ``shingles`` of that document's set, or its two sketches instead.
 
-    The map has a fixed size.  With very many documents it lets others through too, which the joins then drop.
+    Texts are found by a map of bits of a fixed size.  With very many documents it lets others through too, which the join then drops.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(_BITS))
     bits = np.zeros(_BITS // 8, np.uint8)
@@ -289,30 +292,46 @@ def sets_again(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
             slots = batch.column(2).to_numpy()
             chosen = batch.filter(pa.array(shared.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1 == 1))
             for ids, sets in _sets(chosen, words):
-                words_of = np.array([sketch(s) for s in sets], np.int64).reshape(-1, len(_SKETCH))
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                                                  *map(pa.array, words_of.T.copy())], ["id", "shingles", *_SKETCH])
-
+                if sketched:
+                    both = [np.append(sketch(s), sketch(s[s % np.uint64(_SAMPLE) == 0])) for s in sets]
+                    found = map(pa.array, np.array(both, np.int64).reshape(-1, len(names)).T.copy())
+                else:
+                    found = [pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(_set_id, sets), pa.int64()), *found],
+                                                 ["id", "set_id", *names])
+
+    names = _SKETCH + _SAMPLED if sketched else ["shingles"]
     found = documents.select("id", "text", slot.alias("slot")).where(F.col("id").isNotNull()).mapInArrow(
-        again, "id bigint, shingles binary, " + ", ".join(f"{s} bigint" for s in _SKETCH))
-    return found.join(wanted, "id").select("set_id", "shingles", *_SKETCH)
+        again, ", ".join(["id bigint", "set_id bigint", *(f"{name} {'bigint' if sketched else 'binary'}" for name in names)]))
+    return found.join(wanted, ["id", "set_id"])
+
 
+def usual_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sampled sketches differ in no more bits than is usual for linked sets: nearly all links, and few others."""
+    of = lambda name: sketches.select(F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), *(F.col(t).alias(f"{name}_{t}") for t in _SAMPLED))
+    differing = sum((F.bit_count(F.col(f"a_{t}").bitwiseXOR(F.col(f"b_{t}"))) for t in _SAMPLED), F.lit(0))
+    # Shingles that only one of two barely linked sets holds turn a random bit each.
+    single, bits = (F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent) / _SAMPLE, 64 * len(_SAMPLED)
+    usual = bits / 2 * (1 - F.exp(-2 * single / bits))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(differing <= usual + 3 * F.sqrt(usual + 1)).select("a", "b")
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets really overlap enough."""
+
+def linked_pairs(pairs: DataFrame, documents: DataFrame, listed: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose sets really overlap enough; ``listed`` names a document for every set."""
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                small, large = sorted((np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)), key=len)
+            for one, other in zip(batch.column(2), batch.column(3), strict=True):
+                small, large = sorted((np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)), key=len)
                 place = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 common = int(np.count_nonzero(large[place] == small))
                 kept.append(100 * common >= percent * (len(small) + len(large) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    of = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    return (pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_shingles", "b_shingles")
-            .mapInArrow(settle, "a bigint, b bigint"))
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id")).join(listed, "set_id")
+    both = sets_again(documents, ends, words).groupBy("a", "b").agg(F.collect_list("shingles").alias("both"))
+    # The sets of a pair differ, so the least and the greatest are both of them, even if a document is given twice.
+    return both.select("a", "b", F.array_min("both"), F.array_max("both")).mapInArrow(settle, "a bigint, b bigint")
 
 
 def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -331,13 +350,16 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     rows = described.where("size is not null")
 
     entries = store(shared_entries(list_entries(given, (shingles[order], times[order]), words, percent)), "lists")
-    wanted = (rows.groupBy("set_id").agg(F.min("id").alias("id")).join(entries.select("set_id").distinct(), "set_id"))
-    sets = store(sets_again(given, wanted.select("set_id", "id"), words), "shared-sets")
-    sketches = sets.drop("shingles")    # joined where needed: they are wide beside a list's entries
+    listed = store(rows.groupBy("set_id").agg(F.min("id").alias("id"), F.min("size").alias("size")).join(entries.select("set_id").distinct(), "set_id"), "listed-sets")
+    described = store(sets_again(given, listed, words, sketched=True), "sketches")
+    sketches = described.select("set_id", *_SKETCH)     # joined where needed: they are wide beside a list's entries
     entries = store(likely_entries(entries.join(sketches, "set_id"), percent), "likely-lists")
     classed, links = entries, None
     for candidates in (leader_pairs, closest_pairs, meeting_pairs):
-        found = store(linked_pairs(store(candidates(classed, percent), "candidates"), sets, percent), "links")
+        pairs = candidates(classed, percent)
+        if candidates is not meeting_pairs:
+            pairs = usual_pairs(pairs, described, percent)
+        found = store(linked_pairs(store(pairs, "candidates"), given, listed, words, percent), "links")
         links = found if links is None else links.unionByName(found)
         stars = component_stars(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
         classes = stars.select(F.col("src").alias("set_id"), F.col("dst").alias("class"))

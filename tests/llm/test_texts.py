@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qaflow.llm import copies, hashing, html_text, language, licenses, near_copies, packing, quality, segmentations, suffix_tree
+from qaflow.llm.text import store
 
 # Made up for the tests, as are all texts below.
 WORDS = "the river runs past a small house where two old friends mend nets and talk about rain".split()
@@ -92,6 +93,15 @@ def test_near_copies_against_all_pairs(documents, empty, spark):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_near_copies_store_no_whole_sets(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(near_copies, "store", lambda df, label: stored.append(df) or store(df, label))
+    words = [" ".join(f"w{i + s}" for i in range(400)) for s in (0, 1, 2)]
+    got = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(words)), "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert stored and not [df.columns for df in stored if "binary" in dict(df.dtypes).values()]
+
+
 def test_packing_keeps_every_token_and_fills_sequences(documents, empty):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
