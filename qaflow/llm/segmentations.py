@@ -314,9 +314,15 @@ def draw_distinct(lattice: Lattice, words: np.ndarray, keys: np.ndarray, drawn:
 
 def _with_bytes(ids: np.ndarray) -> np.ndarray:
     """Characters outside the vocabulary as the ids of their UTF-8 bytes, which follow the three control pieces."""
-    if (ids >= 0).all():
+    unknown = np.flatnonzero(ids < 0)
+    if not len(unknown):
         return ids
-    return np.array([i for x in ids.tolist() for i in ([x] if x >= 0 else [3 + byte for byte in chr(-2 - x).encode()])], np.int32)
+    characters = [chr(-2 - x).encode() for x in ids[unknown].tolist()]
+    sizes = np.ones(len(ids), np.int64)
+    sizes[unknown] = list(map(len, characters))
+    spelled = np.repeat(ids, sizes)
+    spelled[spelled < 0] = 3 + np.frombuffer(b"".join(characters), np.uint8).astype(np.int32)
+    return spelled
 
 
 def _read_model(model_file: str | None) -> bytes:

@@ -7,6 +7,8 @@ import os
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import numpy as np
+
 from qaflow.llm import segmentations
 
 
@@ -34,3 +36,11 @@ def test_a_lattice_is_as_wide_as_its_longest_piece():
         vocabulary = segmentations.Vocabulary(file.read())
     lattice = segmentations.Lattice(["▁of", "a"], vocabulary)
     assert vocabulary.longest > 3 and lattice.piece.shape == lattice.probability.shape == (4, 3)
+
+
+def test_characters_outside_the_vocabulary_are_spelled_by_their_bytes():
+    # Made-up ids: two pieces, and two characters that stand for themselves.
+    ids = np.array([300, -2 - ord("é"), 5, -2 - ord("\U0001f600")], np.int32)
+    spelled = segmentations._with_bytes(ids)
+    assert spelled.dtype == np.int32
+    assert spelled.tolist() == [300, *(3 + b for b in "é".encode()), 5, *(3 + b for b in "\U0001f600".encode())]
