@@ -5,7 +5,8 @@ document's shingles are put in one order, rare before frequent, and only the fir
 them (its prefix) go into inverted lists: linked documents always meet in one.  The
 lists are merged by counting how often each pair meets.  The frequent shingles' long
 lists are never merged: a pair whose count can still reach the required overlap is
-settled by binary search of one sorted set in the other.
+settled by binary search of one sorted set in the other.  Shingles that the same sets
+share have equal lists, which are kept as one with the number of its shingles.
 
 Documents with equal sets are compared as one.  Every set has a sketch, the parity of the
 number of shingles in each of 512 slots, so two sets differ in at least as many shingles as
@@ -13,12 +14,14 @@ their sketches do in bits.  Entries of sets that are far from all others of thei
 dropped.  Two rounds of comparisons with one likely partner each gather
 the groups; they pass over pairs that a second sketch, of a sample of the shingles, shows to be hardly linked.
 Only documents that this leaves in different groups are then compared with each other, and of those all whose
-first sketches allow a link.  Whole sets are large, so each round works out anew those that its pairs need, and none are stored.
+sketches allow a link.  A large group has many such pairs that just miss a link, so here and in the second round a sketch of
+4096 slots decides as well, before a pair leaves its list.  Whole sets are large, so each round works out anew those that its pairs
+need, and none are stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +35,13 @@ from qaflow.operators.graph import component_stars
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 75          # 100 * intersection >= LEAST_PERCENT * union
 FREQUENT = 100_000          # shingles that the order knows as frequent; it bounds a broadcast, not the result
-_PAIRS = 1_000_000          # about as many are held at a time
+_PAIRS = 250_000            # about as many are held at a time
 _LEADERS = 64               # of a list, that its sets are compared with in one round
 _BITS = 1 << 26             # of the map of documents whose sets are needed again
 _SKETCH = [f"s{i}" for i in range(8)]   # columns of 64 bits that hold a set's sketch
 _SAMPLED = [f"t{i}" for i in range(8)]  # the same for one in ``_SAMPLE`` of its shingles, which tells large sets apart
 _SAMPLE = 8
+_OUTLINE = 4096             # slots of the finer sketch, the column ``outline``
 
 
 def required_overlap(a, b, percent: int = LEAST_PERCENT):
@@ -50,16 +54,26 @@ def prefix_size(n, percent: int = LEAST_PERCENT):
     return n - -(-percent * n // 100) + 1
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles in each slot, as 64-bit words."""
-    odd = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=64 * len(_SKETCH)) & 1
+def sketch(shingles: np.ndarray, slots: int = 64 * len(_SKETCH)) -> np.ndarray:
+    """The parity of the number of shingles in each slot, as 64-bit words; ``slots`` is a power of two."""
+    odd = np.bincount((shingles >> np.uint64(65 - slots.bit_length())).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    ids, texts = batch.column(0).to_pylist(), list(utf8(batch.column(1)))
-    for a, b in in_portions(texts):
-        yield ids[a:b], shingle_sets(texts[a:b], words)
+    for first in range(0, batch.num_rows, 500):
+        some = batch.slice(first, 500)
+        ids, texts = some.column(0).to_pylist(), list(utf8(some.column(1)))
+        for a, b in in_portions(texts):
+            yield ids[a:b], shingle_sets(texts[a:b], words)
+
+
+def _frequent(sets: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles that at least three of the sorted sets hold, with their counts; one range of hashes is held at a time."""
+    bounds = np.arange(1, 8, dtype=np.uint64) << np.uint64(61)
+    for parts in zip(*(np.split(s, np.searchsorted(s, bounds)) for s in sets), strict=True):
+        shingles, counts = np.unique(np.concatenate(parts), return_counts=True)
+        yield shingles[counts >= 3], counts[counts >= 3]
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -81,11 +95,8 @@ def describe_sets(documents: DataFrame, words: int) -> DataFrame:
                 set_ids += own
                 all_sets.update(zip(own, sets, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64())], names)
-            if all_sets:
-                shingles, counts = np.unique(np.concatenate(list(all_sets.values())), return_counts=True)
-                often = counts >= 3
-                yield pa.RecordBatch.from_arrays([pa.array(counts[often]), pa.nulls(int(often.sum()), pa.int64()),
-                                                  pa.array(shingles[often].view(np.int64))], names)
+            for shingles, counts in _frequent(all_sets.values()):
+                yield pa.RecordBatch.from_arrays([pa.array(counts), pa.nulls(len(counts), pa.int64()), pa.array(shingles.view(np.int64))], names)
 
     return documents.mapInArrow(describe, "id bigint, size bigint, set_id bigint")
 
@@ -124,7 +135,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]
     """Columns of whole lists, from batches sorted by their first column."""
     held: list[np.ndarray] | None = None
     for batch in batches:
-        columns = [c.to_numpy() for c in batch.columns]
+        columns = [c.flatten().to_numpy().reshape(len(c), _OUTLINE // 64) if pa.types.is_list(c.type) else c.to_numpy() for c in batch.columns]
         held = columns if held is None else [np.concatenate(x) for x in zip(held, columns, strict=True)]
         last = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
         if last:
@@ -141,17 +152,29 @@ def _lists(columns: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_entries(entries: DataFrame) -> DataFrame:
-    """The entries of lists that hold at least two different sets, each once."""
+    """``list, set_id, size, times``: the lists that hold at least two different sets, each set once.
+
+    A list is named by a hash of its sets, so that equal lists become one; ``times`` counts them.  Should different lists get
+    one name, their union only brings more sets together.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _runs(batches):
             new = np.concatenate([[True], (np.diff(columns[0]) != 0) | (np.diff(columns[1]) != 0)])
-            columns = tuple(c[new] for c in columns)
-            _, lengths = _lists(columns)
-            length = np.repeat(lengths, lengths)
-            yield pa.RecordBatch.from_arrays([pa.array(c[length > 1]) for c in columns], ["shingle", "set_id", "size"])
+            shingles, sets, sizes = (c[new] for c in columns)
+            starts, lengths = _lists((shingles,))
+            names = np.add.reduceat(mixed(sets.view(np.uint64)), starts).view(np.int64)
+            shared = np.flatnonzero(lengths > 1)
+            _, first, times = np.unique(names[shared], return_index=True, return_counts=True)
+            count = np.zeros(len(starts), np.int64)
+            count[shared[first]] = times
+            count = np.repeat(count, lengths)
+            kept = count > 0
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (np.repeat(names, lengths), sets, sizes, count)],
+                                             ["list", "set_id", "size", "times"])
 
     return (entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-            .mapInArrow(keep, "shingle bigint, set_id bigint, size int"))
+            .mapInArrow(keep, "list bigint, set_id bigint, size int, times bigint")
+            .groupBy("list", "set_id").agg(F.min("size").alias("size"), F.sum("times").alias("times")))
 
 
 def likely_entries(entries: DataFrame, percent: int) -> DataFrame:
@@ -159,12 +182,12 @@ def likely_entries(entries: DataFrame, percent: int) -> DataFrame:
 
     In every list the first set leads: all others are compared with it.  The first one that is not close to a leader
     leads next, and so on.  Sets that found a leader carry it as ``leader``, with the ``share`` of differing bits.  Sets that
-    had no turn after ``_LEADERS`` leaders are kept.  ``entries`` has ``shingle, set_id, size`` and the columns of the sketch.
+    had no turn after ``_LEADERS`` leaders are kept.  ``entries`` has ``list, set_id, size, times`` and the columns of the sketch.
     """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _runs(batches):
-            shingles, sets, sizes, *sketches = columns
-            starts, lengths = _lists((shingles,))
+            names, sets, sizes, _, *sketches = columns
+            starts, lengths = _lists((names,))
             list_of, members = np.repeat(np.arange(len(starts)), lengths), np.arange(len(sets))
             waiting, likely = np.ones(len(sets), bool), np.zeros(len(sets), bool)
             leader, share = np.full(len(sets), -1), np.zeros(len(sets))
@@ -186,11 +209,11 @@ def likely_entries(entries: DataFrame, percent: int) -> DataFrame:
                 share[near[new]] = differing[fits][new] / (sizes[near[new]] + sizes[by[new]])
                 waiting[near] = waiting[left[first]] = False
             kept = np.flatnonzero(likely | waiting)
-            yield pa.RecordBatch.from_arrays([*(pa.array(c[kept]) for c in columns[:3]), pa.array(sets[leader[kept]], mask=leader[kept] < 0),
-                                              pa.array(share[kept])], ["shingle", "set_id", "size", "leader", "share"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[kept]) for c in columns[:4]), pa.array(sets[leader[kept]], mask=leader[kept] < 0),
+                                              pa.array(share[kept])], ["list", "set_id", "size", "times", "leader", "share"])
 
-    return (entries.select("shingle", "set_id", "size", *_SKETCH).repartition("shingle").sortWithinPartitions("shingle", "set_id")
-            .mapInArrow(keep, "shingle bigint, set_id bigint, size int, leader bigint, share double"))
+    return (entries.select("list", "set_id", "size", "times", *_SKETCH).repartition("list").sortWithinPartitions("list", "set_id")
+            .mapInArrow(keep, "list bigint, set_id bigint, size int, times bigint, leader bigint, share double"))
 
 
 def leader_pairs(entries: DataFrame, percent: int) -> DataFrame:
@@ -208,12 +231,13 @@ def _may_link(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, sketches:
 
 
 def _between_classes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Places of pairs of different classes in a list whose sizes and sketches allow a link, with the sets, sizes and share of differing bits."""
-    for shingles, group, sets, sizes, *sketches in _runs(batches):
-        starts, lengths = _lists((shingles,))
+    """Places of pairs of different classes in a list whose sizes and sketches allow a link, with the sets, sizes, times and share of differing bits."""
+    for names, group, sets, sizes, times, outlines, *sketches in _runs(batches):
+        starts, lengths = _lists((names,))
+        fine = list(np.ascontiguousarray(outlines.T))
         end = np.repeat(starts + lengths, lengths)
         # A set meets those behind the last set of its own class, up to the end of the list.
-        own = np.flatnonzero(np.concatenate([[True], (np.diff(shingles) != 0) | (np.diff(group) != 0)]))
+        own = np.flatnonzero(np.concatenate([[True], (np.diff(names) != 0) | (np.diff(group) != 0)]))
         behind = np.repeat(np.append(own[1:], len(sets)), np.diff(own, append=len(sets)))
         partners = end - behind
         before, total = np.cumsum(partners) - partners, int(partners.sum())
@@ -221,20 +245,22 @@ def _between_classes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterato
             number = np.arange(first, min(first + _PAIRS, total))
             left = np.searchsorted(before, number, side="right") - 1
             right = number - before[left] + behind[left]
-            fits, differing = _may_link(left, right, sizes, sketches, percent)
+            fits, _ = _may_link(left, right, sizes, sketches, percent)
+            left, right = left[fits], right[fits]
+            fits, differing = _may_link(left, right, sizes, fine, percent)
             left, right = left[fits], right[fits]
-            yield left, right, sets, sizes, differing[fits] / (sizes[left] + sizes[right])
+            yield left, right, sets, sizes, times, differing[fits] / (sizes[left] + sizes[right])
 
 
 def _by_class(entries: DataFrame) -> DataFrame:
-    return (entries.select("shingle", "class", "set_id", "size", *_SKETCH).repartition("shingle")
-            .sortWithinPartitions("shingle", "class", "set_id"))
+    return (entries.select("list", "class", "set_id", "size", "times", "outline", *_SKETCH).repartition("list")
+            .sortWithinPartitions("list", "class", "set_id"))
 
 
 def closest_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """For each set ``b`` at most one set ``a``: of those in its lists but not in its class the one of the closest sketch."""
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right, sets, _, share in _between_classes(batches, percent):
+        for left, right, sets, _, _, share in _between_classes(batches, percent):
             one, other, share = np.append(left, right), np.append(right, left), np.append(share, share)
             order = np.lexsort((sets[other], share, sets[one]))
             best = order[np.flatnonzero(np.diff(sets[one][order], prepend=sets[one][order][:1] - 1))]
@@ -252,9 +278,9 @@ def meeting_pairs(entries: DataFrame, percent: int) -> DataFrame:
     sketches and number of meetings tell.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right, sets, sizes, _ in _between_classes(batches, percent):
+        for left, right, sets, sizes, times, _ in _between_classes(batches, percent):
             swap = sets[left] > sets[right]
-            yield from _met(np.where(swap, right, left), np.where(swap, left, right), sets, sizes)
+            yield from _met(np.where(swap, right, left), np.where(swap, left, right), sets, sizes, times)
 
     met = (_by_class(entries).mapInArrow(pair, "a bigint, b bigint, size_a int, size_b int, met bigint")
            .groupBy("a", "b", "size_a", "size_b").agg(F.sum("met").alias("met")))
@@ -264,19 +290,19 @@ def meeting_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return met.where(F.col("met") + F.greatest(rest("size_a"), rest("size_b")) >= required).select("a", "b")
 
 
-def _met(left: np.ndarray, right: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pairs of places as pairs of sets, each with the number of times it occurs."""
+def _met(left: np.ndarray, right: np.ndarray, sets: np.ndarray, sizes: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pairs of places as pairs of sets, each with the number of shingles in whose lists they meet."""
     if len(left):
         a, b = sets[left], sets[right]
         order = np.lexsort((b, a))
         new = np.flatnonzero(np.concatenate([[True], (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)]))
         one = order[new]
         yield pa.RecordBatch.from_arrays([pa.array(a[one]), pa.array(b[one]), pa.array(sizes[left[one]]), pa.array(sizes[right[one]]),
-                                          pa.array(np.diff(new, append=len(a)))], ["a", "b", "size_a", "size_b", "met"])
+                                          pa.array(np.add.reduceat(np.maximum(times[left], times[right])[order], new))], ["a", "b", "size_a", "size_b", "met"])
 
 
 def sets_again(documents: DataFrame, wanted: DataFrame, words: int, sketched: bool = False) -> DataFrame:
-    """The rows of ``wanted`` (with ``id, set_id``) with the ``shingles`` of that document's set, or its two sketches instead.
+    """The rows of ``wanted`` (with ``id, set_id``) with the ``shingles`` of that document's set, or its sketches instead.
 
     Texts are found by a map of bits of a fixed size.  With very many documents it lets others through too, which the join then drops.
     """
@@ -294,15 +320,17 @@ def sets_again(documents: DataFrame, wanted: DataFrame, words: int, sketched: bo
             for ids, sets in _sets(chosen, words):
                 if sketched:
                     both = [np.append(sketch(s), sketch(s[s % np.uint64(_SAMPLE) == 0])) for s in sets]
-                    found = map(pa.array, np.array(both, np.int64).reshape(-1, len(names)).T.copy())
+                    outlines = np.concatenate([sketch(s, _OUTLINE) for s in sets])
+                    found = [*map(pa.array, np.array(both, np.int64).T.copy()),
+                             pa.FixedSizeListArray.from_arrays(pa.array(outlines), _OUTLINE // 64).cast(pa.list_(pa.int64()))]
                 else:
                     found = [pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(_set_id, sets), pa.int64()), *found],
-                                                 ["id", "set_id", *names])
+                                                 ["id", "set_id", *columns])
 
-    names = _SKETCH + _SAMPLED if sketched else ["shingles"]
+    columns = dict.fromkeys(_SKETCH + _SAMPLED, "bigint") | {"outline": "array<bigint>"} if sketched else {"shingles": "binary"}
     found = documents.select("id", "text", slot.alias("slot")).where(F.col("id").isNotNull()).mapInArrow(
-        again, ", ".join(["id bigint", "set_id bigint", *(f"{name} {'bigint' if sketched else 'binary'}" for name in names)]))
+        again, ", ".join(["id bigint", "set_id bigint", *map(" ".join, columns.items())]))
     return found.join(wanted, ["id", "set_id"])
 
 
@@ -352,7 +380,8 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     entries = store(shared_entries(list_entries(given, (shingles[order], times[order]), words, percent)), "lists")
     listed = store(rows.groupBy("set_id").agg(F.min("id").alias("id"), F.min("size").alias("size")).join(entries.select("set_id").distinct(), "set_id"), "listed-sets")
     described = store(sets_again(given, listed, words, sketched=True), "sketches")
-    sketches = described.select("set_id", *_SKETCH)     # joined where needed: they are wide beside a list's entries
+    # Joined where needed, since they are wide beside a list's entries, and never broadcast: no executor holds them all.
+    sketches = described.select("set_id", *_SKETCH, "outline").hint("merge")
     entries = store(likely_entries(entries.join(sketches, "set_id"), percent), "likely-lists")
     classed, links = entries, None
     for candidates in (leader_pairs, closest_pairs, meeting_pairs):
@@ -365,10 +394,10 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
         classes = stars.select(F.col("src").alias("set_id"), F.col("dst").alias("class"))
         if candidates is not meeting_pairs:
             # Lists within one class can show no new link.  The others are stored, since a skewed join by
-            # shingle would be split and its parts then pass for whole lists.
+            # list would be split and its parts then pass for whole lists.
             classed = entries.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
-            several = classed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-            classed = store(classed.join(several.select("shingle"), "shingle"), "open-lists").join(sketches, "set_id")
+            several = classed.groupBy("list").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+            classed = store(classed.join(several.select("list"), "list"), "open-lists").join(sketches, "set_id")
     grouped = rows.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
     least = grouped.where("class is not null").groupBy("class").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("members")).where("members > 1")
     return grouped.join(least, "class", "left").select(

@@ -102,6 +102,26 @@ def test_near_copies_store_no_whole_sets(spark, monkeypatch):
     assert stored and not [df.columns for df in stored if "binary" in dict(df.dtypes).values()]
 
 
+def test_near_copies_keep_equal_lists_as_one(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(near_copies, "store", lambda df, label: stored.setdefault(label, []).append(store(df, label)) or stored[label][-1])
+    words = [" ".join(f"w{i + s}" for i in range(400)) for s in (0, 1, 2)]
+    near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(words)), "doc_id bigint, text string")).collect()
+    assert 0 < stored["lists"][0].count() <= 9     # three pairs and one triple of sets, whatever the number of shingles
+
+
+def test_pairs_that_just_miss_a_link_do_not_leave_their_list(spark):
+    # Invented shingles: 40 sets with 335 in common and 65 of their own, and one that differs from the first in 10.
+    draw = np.random.default_rng(3).integers(0, 2 ** 64, 335 + 41 * 65, dtype=np.uint64)
+    sets = [np.append(draw[:335], draw[335 + 65 * i:400 + 65 * i]) for i in range(40)]
+    sets.append(np.append(sets[0][:-10], draw[-10:]))
+    names = [f"s{i}" for i in range(8)]
+    rows = [(7, i, i, 400, 100, near_copies.sketch(s, 4096).tolist(), *near_copies.sketch(s).tolist()) for i, s in enumerate(sets)]
+    entries = spark.createDataFrame(rows, "list bigint, class bigint, set_id bigint, size int, times bigint, outline array<bigint>, "
+                                    + ", ".join(f"{name} bigint" for name in names))
+    assert [tuple(r) for r in near_copies.meeting_pairs(entries, 75).collect()] == [(0, 40)]
+
+
 def test_packing_keeps_every_token_and_fills_sequences(documents, empty):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
