@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -110,6 +111,19 @@ def test_near_copies_keep_equal_lists_as_one(spark, monkeypatch):
     assert 0 < stored["lists"][0].count() <= 9     # three pairs and one triple of sets, whatever the number of shingles
 
 
+def test_counting_frequent_shingles_takes_less_memory_than_the_sets():
+    draw = np.random.default_rng(5).integers(0, 2 ** 64, 100_000, dtype=np.uint64)
+    sets = [np.sort(draw[i * 50:i * 50 + 4_000]) for i in range(1_900)]
+    tracemalloc.start()
+    found = list(near_copies._frequent(sets))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    assert np.array_equal(np.concatenate([f[0] for f in found]), shingles[counts >= 3])
+    assert np.array_equal(np.concatenate([f[1] for f in found]), counts[counts >= 3])
+    assert peak < sum(s.nbytes for s in sets)
+
+
 def test_pairs_that_just_miss_a_link_do_not_leave_their_list(spark):
     # Invented shingles: 40 sets with 335 in common and 65 of their own, and one that differs from the first in 10.
     draw = np.random.default_rng(3).integers(0, 2 ** 64, 335 + 41 * 65, dtype=np.uint64)
